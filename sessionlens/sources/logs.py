@@ -18,6 +18,7 @@ never depends on which columns a caller selects afterwards.
 from __future__ import annotations
 
 import os
+from urllib.parse import urlparse
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,12 +40,20 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     or ``\\r\\n``; a final line break does not start an extra line.
     """
     root = path.rstrip("/")
-    prefix = _qualified(root) + "/"
     files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    full = F.col("_metadata.file_path")
-    relative = F.when(
-        full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 30)
-    ).otherwise(full)
+    return file_lines(files, root)
+
+
+def file_lines(files: DataFrame, root: str) -> DataFrame:
+    """Explode whole-file rows (``value`` plus the file's path) into numbered lines.
+
+    Works on batch and streaming reads of ``text(..., wholetext=True)``.
+    """
+    # Spark reports a file as a URI ("file:/x", "file:///x", "hdfs://nn/x");
+    # drop the scheme, the authority and the root folder to keep a relative name.
+    root_prefix = r"\A[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?\Q" + _root_path(root) + r"\E/"
+    full = F.input_file_name()
+    relative = F.regexp_replace(full, root_prefix, "")
     body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
         F.split(body, r"\r?\n", -1)
@@ -54,11 +63,13 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _qualified(root: str) -> str:
-    """The form Spark reports for files under a folder: a URI with a scheme."""
+def _root_path(root: str) -> str:
+    """The path part of a folder given as a plain path or a URI, without a final slash."""
     if "://" in root or root.startswith("file:"):
-        return root
-    return "file:" + os.path.abspath(root)
+        path = urlparse(root).path
+    else:
+        path = os.path.abspath(root)
+    return path.rstrip("/")
 
 
 def scan_log(lines: DataFrame, *, line: str = "line") -> DataFrame:
