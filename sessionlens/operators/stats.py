@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.stats import STATS, summary
@@ -145,3 +145,53 @@ def approx_median_stats(
             F.percentile_approx("_sl_m", 0.5, accuracy).alias("approx_median_ms"),
         )
     )
+
+
+def positional_median(
+    df: DataFrame,
+    *,
+    group: str,
+    order: Sequence[str],
+    measure: str,
+    out: str = "median",
+) -> DataFrame:
+    """Per group, the median taken by position in arrival order, not by rank.
+
+    Rows of a group are taken in ``order`` (which should identify a row within
+    its group). For n rows the value at position (n + 1) / 2 is the median
+    when n is odd, and the mean of positions n / 2 and n / 2 + 1 when it is
+    even, whatever the values: 9, 1, 5 gives 1. This reproduces summaries
+    computed by walking a group in the order its rows arrive.
+
+    Plan: a range-partitioned sort on (group, order) spreads even a group
+    holding most rows over many tasks; each row's position is its offset in
+    its partition plus the number of the group's rows in earlier partitions,
+    taken from a per-(group, partition) count table that holds at most one
+    row per group and partition.
+    """
+    pid, rid, cnt, first, off, n, pos = (
+        "_sl_pid", "_sl_rid", "_sl_cnt", "_sl_first", "_sl_off", "_sl_n", "_sl_pos",
+    )
+    ordered = (
+        df.select(group, *order, measure)
+        .repartitionByRange(group, *order)
+        .sortWithinPartitions(group, *order)
+        .withColumn(pid, F.spark_partition_id())
+        .withColumn(rid, F.monotonically_increasing_id())
+    )
+    spans = ordered.groupBy(group, pid).agg(F.count(F.lit(1)).alias(cnt), F.min(rid).alias(first))
+    before = Window.partitionBy(group).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(
+        F.col(group).alias("_sl_g"),
+        F.col(pid).alias("_sl_p"),
+        F.col(first),
+        F.coalesce(F.sum(cnt).over(before), F.lit(0)).alias(off),
+        F.sum(cnt).over(Window.partitionBy(group)).alias(n),
+    )
+    ranked = ordered.join(
+        spans, ordered[group].eqNullSafe(spans["_sl_g"]) & (ordered[pid] == spans["_sl_p"])
+    ).withColumn(pos, F.col(off) + (F.col(rid) - F.col(first)) + 1)
+    middle = F.when(
+        F.col(n) % 2 == 1, F.col(pos) == (F.col(n) + 1) / 2
+    ).otherwise((F.col(pos) == F.col(n) / 2) | (F.col(pos) == F.col(n) / 2 + 1))
+    return ranked.where(middle).groupBy(group).agg(F.avg(measure).alias(out))

@@ -29,6 +29,7 @@ from sessionlens.operators.stats import (
     bucketed_stats as bucketed_stats_op,
     group_stats,
     int_median_report,
+    positional_median,
     session_report,
     time_bucket as time_bucket_op,
 )
@@ -400,3 +401,22 @@ def sort_within_group(
         out="pos",
         hot_min_rows=hot_min_rows,
     )
+
+
+def session_stats_positional_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The session report with the median taken by arrival position in each
+    bucket instead of by rank.
+
+    Sessions arrive grouped by sid in key order and by start time within a
+    sid, the order in which a reducer sessionizing sorted keys emits them.
+    The middle position's value (or the mean of the two middle ones) is the
+    median, whether or not the values are sorted.
+    """
+    s = query_sessions(spark, base_dir).withColumn(
+        "bucket_ms", bucket_floor("duration_ms", DEFAULT_WIDTH_MS)
+    )
+    report = session_report(s, stats=("count", "average", "variance", "min", "max"))
+    median = positional_median(s, group="bucket_ms", order=["sid", "start_ms"], measure="event_count")
+    return report.join(median, on="bucket_ms").select(
+        "bucket_ms", "count", "average", "variance", "median", "min", "max"
+    )
