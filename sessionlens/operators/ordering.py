@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlens.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, HOT, mark_hot
+from sessionlens.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, split_hot
 
 _SLICE = "_sl_slice"
 _LPOS = "_sl_lpos"
@@ -47,14 +47,14 @@ def number_within_group(
     ``slice_by`` must not decrease along ``order`` and must not be null; it
     is only evaluated on rows of hot keys.
     """
-    marked = mark_hot(df, key, min_rows=hot_min_rows, max_keys=max_hot_keys)
-    cols = [c for c in df.columns]
+    ordinary, heavy = split_hot(df, key, min_rows=hot_min_rows, max_keys=max_hot_keys)
+    cols = list(df.columns)
 
-    plain = marked.where(~F.col(HOT)).withColumn(
+    plain = ordinary.withColumn(
         out, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
     )
 
-    hot = marked.where(F.col(HOT)).withColumn(_SLICE, slice_by)
+    hot = heavy.withColumn(_SLICE, slice_by)
     local = hot.withColumn(
         _LPOS, F.row_number().over(Window.partitionBy(key, _SLICE).orderBy(*order))
     )
@@ -87,14 +87,14 @@ def previous_in_group(
     The first row of a key gets null. ``order`` should identify rows uniquely
     within a key so that "previous" is well defined.
     """
-    marked = mark_hot(df, key, min_rows=hot_min_rows, max_keys=max_hot_keys)
-    cols = [c for c in df.columns]
+    ordinary, heavy = split_hot(df, key, min_rows=hot_min_rows, max_keys=max_hot_keys)
+    cols = list(df.columns)
 
-    plain = marked.where(~F.col(HOT)).withColumn(
+    plain = ordinary.withColumn(
         out, F.lag(value).over(Window.partitionBy(key).orderBy(*order))
     )
 
-    hot = marked.where(F.col(HOT)).withColumn(_SLICE, slice_by)
+    hot = heavy.withColumn(_SLICE, slice_by)
     ws = Window.partitionBy(key, _SLICE).orderBy(*order)
     local = hot.withColumn(_LOCALPREV, F.lag(value).over(ws)).withColumn(
         _LPOS, F.row_number().over(ws)

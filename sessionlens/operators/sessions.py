@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.times import floor_div, millis, require_positive
-from sessionlens.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, HOT, mark_hot
+from sessionlens.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, split_hot
 
 DEFAULT_GAP_MS = 60_000
 DEFAULT_HOT_SLICE_MS = 60_000
@@ -121,9 +121,9 @@ def sessionize(
     """
     require_positive("gap_ms", gap_ms)
     require_positive("hot_slice_ms", hot_slice_ms)
-    ev = mark_hot(_events(df, key, time), key, min_rows=hot_min_rows, max_keys=max_hot_keys)
-    plain = _plain_sessions(ev.where(~F.col(HOT)).drop(HOT), key, gap_ms)
-    sliced = _sliced_sessions(ev.where(F.col(HOT)).drop(HOT), key, gap_ms, hot_slice_ms)
+    ordinary, hot = split_hot(_events(df, key, time), key, min_rows=hot_min_rows, max_keys=max_hot_keys)
+    plain = _plain_sessions(ordinary, key, gap_ms)
+    sliced = _sliced_sessions(hot, key, gap_ms, hot_slice_ms)
     cols = [
         F.col(key),
         F.col(_S).alias("start_ms"),
@@ -157,13 +157,12 @@ def event_gaps(
     time of each slice), so no task holds all of a hot key's rows.
     """
     require_positive("hot_slice_ms", hot_slice_ms)
-    ev = mark_hot(_events(df, key, time), key, min_rows=hot_min_rows, max_keys=max_hot_keys)
+    plain, heavy = split_hot(_events(df, key, time), key, min_rows=hot_min_rows, max_keys=max_hot_keys)
 
-    plain = ev.where(~F.col(HOT))
     w = Window.partitionBy(key).orderBy(_T)
     plain_gaps = _gaps(plain.select(key, _T, F.lag(_T).over(w).alias(_PREV)), key, _T)
 
-    hot = ev.where(F.col(HOT)).withColumn(_SLICE, floor_div(_T, hot_slice_ms))
+    hot = heavy.withColumn(_SLICE, floor_div(_T, hot_slice_ms))
     ws = Window.partitionBy(key, _SLICE).orderBy(_T)
     inner = _gaps(hot.select(key, _T, F.lag(_T).over(ws).alias(_PREV)), key, _T)
     slices = hot.groupBy(key, _SLICE).agg(F.min(_T).alias(_S), F.max(_T).alias(_E))

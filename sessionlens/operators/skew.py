@@ -10,13 +10,15 @@ a second, small step that stitches the slices together.
 
 A key is hot when a Bernoulli sample estimates it at ``min_rows`` rows or
 more. Sampling only steers the plan; results never depend on it, because the
-sliced path and the plain path compute the same thing. The hot-key table is
-capped at ``max_keys`` rows by a top-k, so broadcasting it has a proven size
-bound; keys beyond the cap take the plain, exact path.
+sliced path and the plain path compute the same thing. The hot-key list is
+capped at ``max_keys`` by a top-k, so it has a proven size bound; keys beyond
+the cap take the plain, exact path.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,21 @@ from pyspark.sql import functions as F
 SAMPLE_HITS = 256
 DEFAULT_MIN_ROWS = 1_000_000
 DEFAULT_MAX_KEYS = 1_000
-HOT = "_sl_hot"
-_HOT_KEY = "_sl_hot_key"
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys to slice: at most ``max_keys`` values, plus whether the null key is hot."""
+
+    values: tuple
+    null_is_hot: bool = False
+
+    def condition(self, key: str) -> Column:
+        """True on rows of a hot key (never null)."""
+        hit = F.col(key).isin(list(self.values)) if self.values else F.lit(False)
+        if self.null_is_hot:
+            hit = hit | F.col(key).isNull()
+        return F.coalesce(hit, F.lit(False))
 
 
 def hot_keys(
@@ -35,43 +50,43 @@ def hot_keys(
     min_rows: int = DEFAULT_MIN_ROWS,
     max_keys: int = DEFAULT_MAX_KEYS,
     seed: int = 7,
-) -> DataFrame:
-    """At most ``max_keys`` keys estimated to hold ``min_rows`` rows or more.
+) -> HotKeys:
+    """Keys estimated from a sample to hold ``min_rows`` rows or more.
 
-    Returns ``(_sl_hot_key, _sl_hot)``; the null key can be hot too.
+    Runs one small job: a Bernoulli sample of the key column, counted per
+    key, of which the top ``max_keys`` are brought to the driver. That bound
+    makes the list safe to hold and to ship inside the plan as a literal set.
     """
     if min_rows < 1 or max_keys < 1:
         raise ValueError("min_rows and max_keys must be at least 1")
     fraction = min(1.0, SAMPLE_HITS / min_rows)
     needed = max(1, int(fraction * min_rows) // 2)
     sample = df.select(key) if fraction >= 1.0 else df.select(key).sample(fraction=fraction, seed=seed)
-    return (
+    top = (
         sample.groupBy(key)
         .count()
         .where(F.col("count") >= needed)
         .orderBy(F.desc("count"))
         .limit(max_keys)
-        .select(F.col(key).alias(_HOT_KEY), F.lit(True).alias(HOT))
+        .collect()
     )
+    values = tuple(r[0] for r in top if r[0] is not None)
+    return HotKeys(values, any(r[0] is None for r in top))
 
 
-def mark_hot(
+def split_hot(
     df: DataFrame,
     key: str,
     *,
     min_rows: int = DEFAULT_MIN_ROWS,
     max_keys: int = DEFAULT_MAX_KEYS,
-) -> DataFrame:
-    """Add a boolean column ``_sl_hot``: true for rows of a hot key.
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those of ordinary keys and those of hot keys.
 
-    The hot-key table joins through a broadcast hash join (it has at most
-    ``max_keys`` rows), so the large side keeps its partitioning and is not
-    shuffled. Keys compare null-safely.
+    The split is a filter on a literal set of at most ``max_keys`` keys (a
+    hash lookup in generated code), so neither half is shuffled by it. When
+    no key is hot the optimizer removes the hot half from the plan.
     """
     hot = hot_keys(df, key, min_rows=min_rows, max_keys=max_keys)
-    joined = df.join(F.broadcast(hot), df[key].eqNullSafe(hot[_HOT_KEY]), "left")
-    return joined.drop(_HOT_KEY).withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
-
-
-def is_hot() -> Column:
-    return F.col(HOT)
+    is_hot = hot.condition(key)
+    return df.where(~is_hot), df.where(is_hot)

@@ -1,8 +1,9 @@
 """The physical plans have the shape the design relies on.
 
 The flagship reads only the columns it needs, evaluates no Python, and
-shuffles the events once for ordinary keys; hot keys join a broadcast table
-of bounded size.
+shuffles the events once by key, then the partially aggregated statistics
+once by bucket. With hot keys present, their rows take a second branch cut
+into time slices.
 """
 
 from __future__ import annotations
@@ -21,8 +22,21 @@ def test_flagship_prunes_columns_and_stays_in_the_jvm(spark, data_root):
     assert "words" not in text.split("ReadSchema")[1].split("\n")[0]
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in text
-    assert "BroadcastExchange" in text
-    assert "TakeOrderedAndProject" in text
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "Exchange hashpartitioning(sid" in text and "Exchange hashpartitioning(bucket_ms" in text
+    assert "partial_percentile" in text
+
+
+def test_hot_keys_are_sliced_by_time(spark):
+    from sessionlens.operators.sessions import sessionize
+
+    rows = [("hot", t * 1000) for t in range(300)] + [("cold", 5)]
+    df = spark.createDataFrame(rows, "sid string, time long")
+    text = plan_text(sessionize(df, hot_min_rows=100))
+    assert "Exchange hashpartitioning(sid#" in text
+    assert "_sl_slice" in text
+    got = {r.sid: (r.event_count, r.duration_ms) for r in sessionize(df, hot_min_rows=100).collect()}
+    assert got == {"hot": (300, 299000), "cold": (1, 0)}
 
 
 def test_filters_reach_the_scan(spark, data_root):
