@@ -8,6 +8,7 @@ from sessionlens.functions.lines import (
     field,
     n_fields,
     parsed_time,
+    split_fields,
     time_is_valid,
 )
 from sessionlens.functions.stats import STATS, exact_variance, statistic, summary
@@ -38,6 +39,7 @@ __all__ = [
     "n_fields",
     "parsed_time",
     "require_positive",
+    "split_fields",
     "statistic",
     "summary",
     "time_is_valid",

@@ -23,18 +23,23 @@ REASON_FIELD_COUNT = "field_count"
 REASON_BAD_TIME = "bad_time"
 
 
-def _fields(line: Column) -> Column:
+def split_fields(line: Column) -> Column:
+    """The line split at every tab, keeping empty fields: an array of strings."""
     return F.split(line, "\t", -1)
 
 
-def n_fields(line: Column) -> Column:
+def n_fields(line: Column, *, fields: Column | None = None) -> Column:
     """Number of tab-separated fields: the number of tabs plus one."""
-    return F.size(_fields(line)).cast("int")
+    return F.size(split_fields(line) if fields is None else fields).cast("int")
 
 
-def field(line: Column, position: int) -> Column:
-    """Field ``position`` (1-based) as text, verbatim; empty or absent is null."""
-    return F.nullif(F.get(_fields(line), position - 1), F.lit(""))
+def field(line: Column, position: int, *, fields: Column | None = None) -> Column:
+    """Field ``position`` (1-based) as text, verbatim; empty or absent is null.
+
+    Pass ``fields`` (the result of ``split_fields``) to reuse one split.
+    """
+    arr = split_fields(line) if fields is None else fields
+    return F.nullif(F.get(arr, position - 1), F.lit(""))
 
 
 def time_is_valid(time_text: Column) -> Column:
@@ -50,13 +55,13 @@ def parsed_time(time_text: Column) -> Column:
     return F.when(time_is_valid(time_text), time_text.try_cast("long"))
 
 
-def bad_reason(line: Column) -> Column:
+def bad_reason(line: Column, *, fields: Column | None = None) -> Column:
     """Why a line cannot be loaded, or null for a good line.
 
     ``field_count`` when the line does not have exactly three fields,
     otherwise ``bad_time`` when its second field is not a valid time.
     """
     return (
-        F.when(n_fields(line) != 3, F.lit(REASON_FIELD_COUNT))
-        .when(~time_is_valid(field(line, 2)), F.lit(REASON_BAD_TIME))
+        F.when(n_fields(line, fields=fields) != 3, F.lit(REASON_FIELD_COUNT))
+        .when(~time_is_valid(field(line, 2, fields=fields)), F.lit(REASON_BAD_TIME))
     )

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.functions.lines import bad_reason, field, n_fields, parsed_time
+from sessionlens.functions.lines import bad_reason, field, n_fields, parsed_time, split_fields
 
 POLICIES = ("fail", "drop", "null")
 LINE_COLUMNS = ("file", "line_no", "line")
@@ -72,6 +72,14 @@ def _root_path(root: str) -> str:
     return path.rstrip("/")
 
 
+_FIELDS = "_sl_fields"
+
+
+def _with_fields(lines: DataFrame, line: str) -> DataFrame:
+    """Split each line once; later expressions read the fields from the array."""
+    return lines.withColumn(_FIELDS, split_fields(F.col(line)))
+
+
 def scan_log(lines: DataFrame, *, line: str = "line") -> DataFrame:
     """Text fields of each line, untyped: ``..., sid, time, words, n_fields``.
 
@@ -80,21 +88,21 @@ def scan_log(lines: DataFrame, *, line: str = "line") -> DataFrame:
     tabs plus one. Other columns of ``lines`` (such as ``file, line_no``) are
     kept in front.
     """
-    text = F.col(line)
+    text, arr = F.col(line), F.col(_FIELDS)
     keep = [c for c in lines.columns if c != line]
-    return lines.select(
+    return _with_fields(lines, line).select(
         *keep,
-        field(text, 1).alias("sid"),
-        field(text, 2).alias("time"),
-        field(text, 3).alias("words"),
-        n_fields(text).alias("n_fields"),
+        field(text, 1, fields=arr).alias("sid"),
+        field(text, 2, fields=arr).alias("time"),
+        field(text, 3, fields=arr).alias("words"),
+        n_fields(text, fields=arr).alias("n_fields"),
     )
 
 
-def _fail_message(lines: DataFrame, line: str) -> Column:
+def _fail_message(lines: DataFrame, line: str, reason: Column) -> Column:
     where = [F.col(c).cast("string") for c in ("file", "line_no") if c in lines.columns]
     place = F.concat_ws(":", *where) if where else F.col(line)
-    return F.concat(F.lit("bad log line "), place, F.lit(" ("), bad_reason(F.col(line)), F.lit(")"))
+    return F.concat(F.lit("bad log line "), place, F.lit(" ("), reason, F.lit(")"))
 
 
 def parse_log(lines: DataFrame, *, on_error: str = "fail", line: str = "line") -> DataFrame:
@@ -106,20 +114,23 @@ def parse_log(lines: DataFrame, *, on_error: str = "fail", line: str = "line") -
     """
     if on_error not in POLICIES:
         raise ValueError(f"on_error must be one of {POLICIES}, got {on_error!r}")
-    text = F.col(line)
+    text, arr = F.col(line), F.col(_FIELDS)
     keep = [c for c in lines.columns if c != line]
     typed = [
-        field(text, 1).alias("sid"),
-        parsed_time(field(text, 2)).alias("time"),
-        field(text, 3).alias("words"),
+        field(text, 1, fields=arr).alias("sid"),
+        parsed_time(field(text, 2, fields=arr)).alias("time"),
+        field(text, 3, fields=arr).alias("words"),
     ]
-    is_bad = bad_reason(text).isNotNull()
+    reason = bad_reason(text, fields=arr)
+    split = _with_fields(lines, line)
     if on_error == "null":
-        return lines.select(*keep, *typed, is_bad.alias("bad"))
+        return split.select(*keep, *typed, reason.isNotNull().alias("bad"))
     if on_error == "drop":
-        return lines.where(~is_bad).select(*keep, *typed)
-    checked = lines.where(
-        F.when(is_bad, F.raise_error(_fail_message(lines, line))).otherwise(F.lit(True))
+        return split.where(reason.isNull()).select(*keep, *typed)
+    checked = split.where(
+        F.when(reason.isNotNull(), F.raise_error(_fail_message(lines, line, reason))).otherwise(
+            F.lit(True)
+        )
     )
     return checked.select(*keep, *typed)
 
@@ -129,8 +140,12 @@ def bad_lines(lines: DataFrame, *, line: str = "line") -> DataFrame:
 
     Together with ``parse_log(on_error="drop")`` this holds every line once.
     """
-    reason = bad_reason(F.col(line))
-    return lines.where(reason.isNotNull()).select(*lines.columns, reason.alias("reason"))
+    reason = bad_reason(F.col(line), fields=F.col(_FIELDS))
+    return (
+        _with_fields(lines, line)
+        .where(reason.isNotNull())
+        .select(*lines.columns, reason.alias("reason"))
+    )
 
 
 def tsv_lines(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
