@@ -420,3 +420,42 @@ def session_stats_positional_median(spark: SparkSession, base_dir: str) -> DataF
     return report.join(median, on="bucket_ms").select(
         "bucket_ms", "count", "average", "variance", "median", "min", "max"
     )
+
+
+# --- log quality ---------------------------------------------------------------
+
+TOP_SIDS_LIMIT = 100
+
+TOP_SIDS_SQL = f"""WITH c AS (SELECT sid, count(*) AS queries FROM query_log GROUP BY sid),
+t AS (SELECT sum(queries) AS total FROM c)
+SELECT sid, queries, queries::DOUBLE / total AS share
+FROM c, t ORDER BY queries DESC, sid ASC NULLS FIRST LIMIT {TOP_SIDS_LIMIT}"""
+
+
+def top_sids(spark: SparkSession, base_dir: str, limit: int = TOP_SIDS_LIMIT) -> DataFrame:
+    """The ``limit`` session ids with the most rows, and their share of all rows.
+
+    A broken client that shares one id across users shows up at the top with
+    a large share; such keys are what the sessionizer's hot-key path is for.
+    The null sid counts as one id. Ties are broken by sid, nulls first.
+    """
+    log = query_log(spark, base_dir)
+    counts = log.groupBy("sid").agg(F.count(F.lit(1)).alias("queries"))
+    total = log.agg(F.count(F.lit(1))).scalar()
+    top = counts.orderBy(F.desc("queries"), F.asc_nulls_first("sid")).limit(limit)
+    return top.select("sid", "queries", (F.col("queries") / total).alias("share"))
+
+
+DUPLICATE_ROWS_SQL = """SELECT sid, time, words, count(*) AS copies FROM query_log
+GROUP BY sid, time, words HAVING count(*) > 1"""
+
+
+def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log rows that occur more than once (double submits, re-sent batches),
+    with how many copies there are; nulls compare equal."""
+    return (
+        query_log(spark, base_dir)
+        .groupBy("sid", "time", "words")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )

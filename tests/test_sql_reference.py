@@ -39,6 +39,8 @@ QUERIES = [
     (reports, "group_rows"),
     (reports, "project_bag"),
     (reports, "sort_within_group"),
+    (reports, "top_sids"),
+    (reports, "duplicate_rows"),
     (logs, "log_scan"),
     (logs, "typed_log_scan"),
     (logs, "typed_log_scan_nulls"),
