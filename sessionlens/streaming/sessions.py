@@ -91,14 +91,16 @@ def start_stream_sessionize(
     *,
     gap_ms: int = DEFAULT_GAP_MS,
     delay_ms: int = DEFAULT_DELAY_MS,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Sessionize good lines of arriving log files into a parquet sessions table.
 
     Bad lines are dropped. Output: ``sid, start_ms, end_ms, event_count,
-    duration_ms``, appended once per closed session.
+    duration_ms``, appended once per closed session. Which lines are late
+    depends on how files are grouped into batches: ``max_files_per_trigger=1``
+    makes every file its own batch, the default takes all that has arrived.
     """
     lines = read_log_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     good = parse_log(lines, on_error="drop")
@@ -192,6 +194,7 @@ def run_session_stats_stream(
     gap_ms: int = DEFAULT_GAP_MS,
     width_ms: int = DEFAULT_WIDTH_MS,
     delay_ms: int = DEFAULT_DELAY_MS,
+    max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> tuple[SessionStatsStream, list[StreamingQuery]]:
@@ -210,6 +213,7 @@ def run_session_stats_stream(
         layout.sessions_checkpoint,
         gap_ms=gap_ms,
         delay_ms=delay_ms,
+        max_files_per_trigger=max_files_per_trigger,
         available_now=available_now,
         processing_time=processing_time,
     )

@@ -46,7 +46,8 @@ def test_stream_sessions_and_report_across_restarts(spark, scratch):
         arrive(src, i, rows)
         drain(
             start_stream_sessionize(
-                spark, src, f"{work}/sessions", f"{work}/cp", available_now=True, delay_ms=10_000
+                spark, src, f"{work}/sessions", f"{work}/cp", available_now=True, delay_ms=10_000,
+                max_files_per_trigger=1,
             )
         )
     sessions = spark.read.parquet(f"{work}/sessions").select("sid", "event_count", "duration_ms")
@@ -63,7 +64,9 @@ def test_stream_job_in_one_run(spark, scratch):
     src = os.path.join(scratch, "in")
     for i, rows in enumerate(BATCHES):
         arrive(src, i, rows)
-    layout, _ = run_session_stats_stream(spark, src, os.path.join(scratch, "job"), available_now=True)
+    layout, _ = run_session_stats_stream(
+        spark, src, os.path.join(scratch, "job"), max_files_per_trigger=1, available_now=True
+    )
     assert [r[:2] for r in rows_of(spark.read.parquet(layout.report_dir).collect())] == [(0, 3), (60000, 1)]
 
 
