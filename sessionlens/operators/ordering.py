@@ -21,15 +21,35 @@ _SLICE = "_sl_slice"
 _LPOS = "_sl_lpos"
 _CNT = "_sl_cnt"
 _OFF = "_sl_off"
-_OKEY = "_sl_okey"
 _OSLICE = "_sl_oslice"
 _LAST = "_sl_lastv"
 _PREVSLICE = "_sl_prev_slice_v"
 _LOCALPREV = "_sl_local_prev"
+_K = "_sl_k"
+_KNULL = "_sl_knull"
+_OK = "_sl_ok"
+_OKNULL = "_sl_oknull"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, key: str) -> Column:
-    return left[key].eqNullSafe(right[_OKEY]) & (left[_SLICE] == right[_OSLICE])
+def _surrogate(df: DataFrame, key: str) -> DataFrame:
+    """Add a non-null stand-in for the key plus a null flag.
+
+    Windows, aggregates and joins of the hot branch all use the same plain
+    columns ``(_sl_k, _sl_knull, _sl_slice)``, so the join that carries values
+    across slices lines up with the partitioning of the window before it and
+    does not shuffle the hot rows a second time. (A null-safe join on the key
+    would be planned on rewritten keys and force that second shuffle.)
+    """
+    default = F.lit(0).cast(df.schema[key].dataType)
+    return df.withColumn(_K, F.coalesce(F.col(key), default)).withColumn(_KNULL, F.col(key).isNull())
+
+
+def _on(left: DataFrame, right: DataFrame) -> Column:
+    return (
+        (left[_K] == right[_OK])
+        & (left[_KNULL] == right[_OKNULL])
+        & (left[_SLICE] == right[_OSLICE])
+    )
 
 
 def number_within_group(
@@ -54,18 +74,21 @@ def number_within_group(
         out, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
     )
 
-    hot = heavy.withColumn(_SLICE, slice_by)
+    hot = _surrogate(heavy.withColumn(_SLICE, slice_by), key)
     local = hot.withColumn(
-        _LPOS, F.row_number().over(Window.partitionBy(key, _SLICE).orderBy(*order))
+        _LPOS, F.row_number().over(Window.partitionBy(_K, _KNULL, _SLICE).orderBy(*order))
+    )
+    counts = hot.groupBy(_K, _KNULL, _SLICE).agg(F.count(F.lit(1)).alias(_CNT))
+    before = Window.partitionBy(_K, _KNULL).orderBy(_SLICE).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    counts = hot.groupBy(key, _SLICE).agg(F.count(F.lit(1)).alias(_CNT))
-    before = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        F.col(key).alias(_OKEY),
+        F.col(_K).alias(_OK),
+        F.col(_KNULL).alias(_OKNULL),
         F.col(_SLICE).alias(_OSLICE),
         F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias(_OFF),
     )
-    numbered = local.join(offsets, _null_safe_on(local, offsets, key)).withColumn(
+    numbered = local.join(offsets, _on(local, offsets)).withColumn(
         out, (F.col(_OFF) + F.col(_LPOS)).cast("long")
     )
     return plain.select(*cols, out).unionByName(numbered.select(*cols, out))
@@ -94,21 +117,22 @@ def previous_in_group(
         out, F.lag(value).over(Window.partitionBy(key).orderBy(*order))
     )
 
-    hot = heavy.withColumn(_SLICE, slice_by)
-    ws = Window.partitionBy(key, _SLICE).orderBy(*order)
+    hot = _surrogate(heavy.withColumn(_SLICE, slice_by), key)
+    ws = Window.partitionBy(_K, _KNULL, _SLICE).orderBy(*order)
     local = hot.withColumn(_LOCALPREV, F.lag(value).over(ws)).withColumn(
         _LPOS, F.row_number().over(ws)
     )
-    slices = hot.groupBy(key, _SLICE).agg(
+    slices = hot.groupBy(_K, _KNULL, _SLICE).agg(
         F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias(_LAST)
     )
-    wk = Window.partitionBy(key).orderBy(_SLICE)
+    wk = Window.partitionBy(_K, _KNULL).orderBy(_SLICE)
     carried = slices.select(
-        F.col(key).alias(_OKEY),
+        F.col(_K).alias(_OK),
+        F.col(_KNULL).alias(_OKNULL),
         F.col(_SLICE).alias(_OSLICE),
         F.lag(_LAST).over(wk).alias(_PREVSLICE),
     )
-    joined = local.join(carried, _null_safe_on(local, carried, key)).withColumn(
+    joined = local.join(carried, _on(local, carried)).withColumn(
         out, F.when(F.col(_LPOS) == 1, F.col(_PREVSLICE)).otherwise(F.col(_LOCALPREV))
     )
     return plain.select(*cols, out).unionByName(joined.select(*cols, out))

@@ -8,8 +8,9 @@ differently: their rows are cut into contiguous slices of the ordering, the
 slices are processed in parallel, and only a few boundary rows per slice take
 a second, small step that stitches the slices together.
 
-A key is hot when a Bernoulli sample estimates it at ``min_rows`` rows or
-more. Sampling only steers the plan; results never depend on it, because the
+A key is hot when a Bernoulli sample estimates it at half of ``min_rows``
+rows or more; the margin keeps keys right at the threshold from slipping
+through on sampling noise. Sampling only steers the plan; results never depend on it, because the
 sliced path and the plain path compute the same thing. The hot-key list is
 capped at ``max_keys`` by a top-k, so it has a proven size bound; keys beyond
 the cap take the plain, exact path.
@@ -51,7 +52,7 @@ def hot_keys(
     max_keys: int = DEFAULT_MAX_KEYS,
     seed: int = 7,
 ) -> HotKeys:
-    """Keys estimated from a sample to hold ``min_rows`` rows or more.
+    """Keys estimated from a sample to hold about ``min_rows`` rows or more.
 
     Runs one small job: a Bernoulli sample of the key column, counted per
     key, of which the top ``max_keys`` are brought to the driver. That bound

@@ -46,9 +46,20 @@ def query_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "query_log")
 
 
-def query_sessions(spark: SparkSession, base_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
-    """Sessions of the search log: ``sid, start_ms, end_ms, event_count, duration_ms``."""
-    return sessionize_op(query_log(spark, base_dir), key="sid", time="time", gap_ms=gap_ms)
+def query_sessions(
+    spark: SparkSession,
+    base_dir: str,
+    gap_ms: int = DEFAULT_GAP_MS,
+    hot_min_rows: int = DEFAULT_MIN_ROWS,
+) -> DataFrame:
+    """Sessions of the search log: ``sid, start_ms, end_ms, event_count, duration_ms``.
+
+    Sids estimated to hold ``hot_min_rows`` rows or more are sessionized in
+    time slices (see ``operators.sessions``); the result is the same.
+    """
+    return sessionize_op(
+        query_log(spark, base_dir), key="sid", time="time", gap_ms=gap_ms, hot_min_rows=hot_min_rows
+    )
 
 
 # --- sessions ---------------------------------------------------------------
@@ -56,10 +67,15 @@ def query_sessions(spark: SparkSession, base_dir: str, gap_ms: int = DEFAULT_GAP
 SESSIONIZE_SQL = f"WITH {sessions_cte('SELECT sid, time FROM query_log', 'sid', 'time', DEFAULT_GAP_MS)}\nSELECT * FROM sessions"
 
 
-def sessionize(spark: SparkSession, base_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+def sessionize(
+    spark: SparkSession,
+    base_dir: str,
+    gap_ms: int = DEFAULT_GAP_MS,
+    hot_min_rows: int = DEFAULT_MIN_ROWS,
+) -> DataFrame:
     """One row per search session, with its first and last time, size and length."""
     require_positive("gap_ms", gap_ms)
-    return query_sessions(spark, base_dir, gap_ms)
+    return query_sessions(spark, base_dir, gap_ms, hot_min_rows)
 
 
 FLATTEN_BAG_SQL = f"""WITH {sessions_cte('SELECT sid, time FROM query_log', 'sid', 'time', DEFAULT_GAP_MS)}
@@ -268,10 +284,15 @@ GAP_HISTOGRAM_SQL = """WITH g AS (
 SELECT gap - gap % 10000 AS gap_bucket_ms, count(*) AS gaps FROM g WHERE gap IS NOT NULL GROUP BY 1"""
 
 
-def gap_histogram(spark: SparkSession, base_dir: str, width_ms: int = DEFAULT_WIDTH_MS) -> DataFrame:
+def gap_histogram(
+    spark: SparkSession,
+    base_dir: str,
+    width_ms: int = DEFAULT_WIDTH_MS,
+    hot_min_rows: int = DEFAULT_MIN_ROWS,
+) -> DataFrame:
     """How many times a sid's consecutive searches are 0-10 s, 10-20 s, ... apart:
     the evidence for choosing the session gap."""
-    gaps = event_gaps(query_log(spark, base_dir), key="sid", time="time")
+    gaps = event_gaps(query_log(spark, base_dir), key="sid", time="time", hot_min_rows=hot_min_rows)
     return (
         gaps.select(bucket_floor("gap_ms", width_ms).alias("gap_bucket_ms"))
         .groupBy("gap_bucket_ms")
