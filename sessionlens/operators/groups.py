@@ -1,8 +1,8 @@
 """Grouping into collections, collections back into rows, and tagged merges.
 
-Collections (``group_rows``, ``cogroup``) hold every row of a key in one
-array, so they suit keys of bounded size (a log file, a user's week); a key
-with millions of rows makes one very large row. The other operators here are
+``group_rows`` pages a heavy key's collection over several rows of bounded
+size. ``cogroup`` holds every row of a key in one array per side, so it
+suits keys of bounded size such as log files. The other operators here are
 row-wise or use ordinary aggregates and scale with the data.
 """
 
@@ -15,21 +15,61 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionlens.functions.stats import summary
+from sessionlens.functions.times import floor_div
+from sessionlens.operators.ordering import number_within_group
+from sessionlens.operators.skew import DEFAULT_MIN_ROWS
 
 _SALT = "_sl_salt"
 _SKEY = "_sl_skey"
+_POS = "_sl_pos"
+_PAGE = "_sl_page"
 DEFAULT_SALTS = 32
+DEFAULT_MAX_ITEMS = 1_000_000
 
 
-def group_rows(df: DataFrame, *, key: str, fields: Sequence[str], out: str = "events") -> DataFrame:
+def group_rows(
+    df: DataFrame,
+    *,
+    key: str,
+    fields: Sequence[str],
+    out: str = "events",
+    max_items: int | None = DEFAULT_MAX_ITEMS,
+    hot_min_rows: int = DEFAULT_MIN_ROWS,
+) -> DataFrame:
     """One row per key with ``out``: every row's ``fields`` as a sorted array of structs.
 
     Repeated rows and nulls are kept. The array is ordered by the fields in
-    turn, ascending with nulls first (strings compare as binary). Rows of a
-    key are combined map-side before the shuffle.
+    turn, ascending with nulls first (strings compare as binary).
+
+    A key with more than ``max_items`` rows gives several rows, each holding
+    the next ``max_items`` elements in that order, so no single array, task
+    or group has to hold all rows of a very heavy key; sorting the rows of a
+    key by their first element and concatenating them gives the whole
+    collection. Positions come from ``number_within_group``, which slices
+    heavy keys by ``fields[0]``. With ``max_items=None`` every key gives one
+    row, built by a map-side combined ``collect_list``.
     """
     item = F.struct(*[F.col(f) for f in fields])
-    return df.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias(out))
+    if max_items is None:
+        return df.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias(out))
+    if max_items < 1:
+        raise ValueError("max_items must be at least 1")
+    rows = df.select(key, *fields)
+    first = rows.schema[fields[0]].dataType
+    if isinstance(first, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        slicer = F.coalesce(floor_div(F.col(fields[0]).cast("long"), 60_000), F.lit(-(1 << 63)))
+    else:
+        slicer = F.coalesce(F.col(fields[0]).cast("string"), F.lit(""))
+    numbered = number_within_group(
+        rows,
+        key=key,
+        order=[F.col(f).asc_nulls_first() for f in fields],
+        slice_by=slicer,
+        out=_POS,
+        hot_min_rows=hot_min_rows,
+    )
+    paged = numbered.withColumn(_PAGE, F.call_function("div", F.col(_POS) - 1, F.lit(max_items)))
+    return paged.groupBy(key, _PAGE).agg(F.sort_array(F.collect_list(item)).alias(out)).drop(_PAGE)
 
 
 def project_bag(df: DataFrame, *, bag: str, field: str, out: str, drop_nulls: bool = False) -> DataFrame:

@@ -249,3 +249,18 @@ def test_events_time_is_truncated_wall_clock_millis(spark):
     df = spark.sql("SELECT 1L AS user_id, TIMESTAMP_NTZ'2024-01-01 00:00:00.0019' AS ts")
     assert events_as_log(df).first().time == 1704067200001
     assert df.withColumn("x", F.lit(1)).count() == 1
+
+
+@pytest.mark.parametrize("hot", [{}, {"hot_min_rows": 1}])
+def test_heavy_key_collections_are_paged_in_order(spark, hot):
+    rows = [("a", t % 7 if t % 5 else None, f"w{t % 3}") for t in range(40)] + [("b", 1, "x"), (None, 2, None)]
+    df = spark.createDataFrame(rows, "sid string, time long, words string")
+    whole = {r.sid: [tuple(e) for e in r.events] for r in group_rows(df, key="sid", fields=["time", "words"], max_items=None).collect()}
+    pages = group_rows(df, key="sid", fields=["time", "words"], max_items=6, **hot).collect()
+    assert max(len(p.events) for p in pages) == 6
+    rebuilt: dict = {}
+    order = lambda e: (e[0] is not None, e[0] or 0, e[1] is not None, e[1] or "")
+    for p in sorted(pages, key=lambda p: (str(p.sid), order(tuple(p.events[0])))):
+        rebuilt.setdefault(p.sid, []).extend(tuple(e) for e in p.events)
+    assert rebuilt == whole
+    assert sum(1 for p in pages if p.sid == "a") == 7
