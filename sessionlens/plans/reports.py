@@ -35,7 +35,7 @@ from sessionlens.operators.stats import (
 )
 from sessionlens.plans.sessions_sql import report_sql, sessions_cte, stat_sql
 from sessionlens.sources.logs import read_tsv_lines, write_tsv
-from sessionlens.sources.tables import read_table, scratch_path
+from sessionlens.sources.tables import checkpoint_root, read_table, scratch_path
 
 WIDE_GAP_MS = 6 * MS_PER_HOUR
 WIDE_WIDTH_MS = MS_PER_HOUR
@@ -433,8 +433,14 @@ def session_stats_positional_median(spark: SparkSession, base_dir: str) -> DataF
     The middle position's value (or the mean of the two middle ones) is the
     median, whether or not the values are sorted.
     """
-    s = query_sessions(spark, base_dir).withColumn(
-        "bucket_ms", bucket_floor("duration_ms", DEFAULT_WIDTH_MS)
+    # The sessions feed three passes (the report, the range partitioner's
+    # sample and the positional pick), so they are written once to the shared
+    # checkpoint folder instead of being sessionized three times.
+    checkpoint_root(spark)
+    s = (
+        query_sessions(spark, base_dir)
+        .withColumn("bucket_ms", bucket_floor("duration_ms", DEFAULT_WIDTH_MS))
+        .checkpoint()
     )
     report = session_report(s, stats=("count", "average", "variance", "min", "max"))
     median = positional_median(s, group="bucket_ms", order=["sid", "start_ms"], measure="event_count")

@@ -28,13 +28,13 @@ def events_as_log(events: DataFrame) -> DataFrame:
     return events.select("user_id", millis(events, "ts").alias("time"))
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the session's shared checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, set up in local mode if missing.
 
     Jobs that must materialise output (sinks, quarantine tables, streaming
-    checkpoints) write under ``spark.checkpoint.dir``, which a cluster points
-    at shared storage. Only a local-mode session without that setting gets a
-    machine-local temporary folder.
+    checkpoints, ``DataFrame.checkpoint``) write under ``spark.checkpoint.dir``,
+    which a cluster points at shared storage. Only a local-mode session without
+    that setting gets a machine-local temporary folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
@@ -43,5 +43,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         import tempfile
 
         base = tempfile.mkdtemp(prefix="sessionlens-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return base
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder name under the session's shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
