@@ -35,6 +35,7 @@ def check_time_order(
     order: Sequence[str],
     time: str,
     slice_by: Column | None = None,
+    coarser_slices: Sequence[Column] = (),
     prev: str = "prev_time",
     raise_on_problem: bool = False,
     hot_min_rows: int = DEFAULT_MIN_ROWS,
@@ -48,6 +49,8 @@ def check_time_order(
 
     ``slice_by`` cuts a hot key's arrival order into parallel slices; it must
     not decrease along ``order`` (the default is the first order column).
+    ``coarser_slices`` group those slices in turn (see
+    ``ordering.previous_in_group``).
     """
     rows = df.where(F.col(time).isNotNull())
     slicer = slice_by if slice_by is not None else F.col(order[0])
@@ -57,6 +60,7 @@ def check_time_order(
         order=order,
         value=time,
         slice_by=slicer,
+        coarser_slices=coarser_slices,
         out=prev,
         hot_min_rows=hot_min_rows,
         max_hot_keys=max_hot_keys,

@@ -29,6 +29,9 @@ _K = "_sl_k"
 _KNULL = "_sl_knull"
 _OK = "_sl_ok"
 _OKNULL = "_sl_oknull"
+_SKEY = "_sl_skey"
+_UPSLICE = "_sl_up_slice"
+_UPLAST = "_sl_up_last"
 
 
 def _surrogate(df: DataFrame, key: str) -> DataFrame:
@@ -101,6 +104,7 @@ def previous_in_group(
     order: Sequence[str],
     value: str,
     slice_by: Column,
+    coarser_slices: Sequence[Column] = (),
     out: str = "prev",
     hot_min_rows: int = DEFAULT_MIN_ROWS,
     max_hot_keys: int = DEFAULT_MAX_KEYS,
@@ -109,6 +113,14 @@ def previous_in_group(
 
     The first row of a key gets null. ``order`` should identify rows uniquely
     within a key so that "previous" is well defined.
+
+    For a hot key, each slice's first row takes its previous value from a
+    summary with one row per slice (the slice's last value). That summary is
+    itself a look-back over slices, so when ``coarser_slices`` are given
+    (each constant within a finer slice and non-decreasing along ``order``,
+    such as a file's hour for files) it goes through this function again,
+    sliced by the next coarser column. A key spread over very many slices
+    then never puts all of them in one task.
     """
     ordinary, heavy = split_hot(df, key, min_rows=hot_min_rows, max_keys=max_hot_keys)
     cols = list(df.columns)
@@ -117,21 +129,53 @@ def previous_in_group(
         out, F.lag(value).over(Window.partitionBy(key).orderBy(*order))
     )
 
+    coarse = [f"_sl_coarse{i}" for i in range(len(coarser_slices))]
     hot = _surrogate(heavy.withColumn(_SLICE, slice_by), key)
+    hot = hot.withColumns(dict(zip(coarse, coarser_slices)))
     ws = Window.partitionBy(_K, _KNULL, _SLICE).orderBy(*order)
     local = hot.withColumn(_LOCALPREV, F.lag(value).over(ws)).withColumn(
         _LPOS, F.row_number().over(ws)
     )
     slices = hot.groupBy(_K, _KNULL, _SLICE).agg(
-        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias(_LAST)
-    )
-    wk = Window.partitionBy(_K, _KNULL).orderBy(_SLICE)
-    carried = slices.select(
-        F.col(_K).alias(_OK),
-        F.col(_KNULL).alias(_OKNULL),
-        F.col(_SLICE).alias(_OSLICE),
-        F.lag(_LAST).over(wk).alias(_PREVSLICE),
+        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias(_LAST),
+        *[F.min(c).alias(c) for c in coarse],
     )
+    if coarse:
+        # The summary gets its own column names, so the inner call's working
+        # columns never overwrite the ones this level joins on.
+        up = [f"_sl_up_c{i}" for i in range(len(coarse))]
+        summary = slices.select(
+            F.when(~F.col(_KNULL), F.col(_K)).alias(_SKEY),
+            F.col(_SLICE).alias(_UPSLICE),
+            F.col(_LAST).alias(_UPLAST),
+            *[F.col(c).alias(u) for c, u in zip(coarse, up)],
+        )
+        stepped = previous_in_group(
+            summary,
+            key=_SKEY,
+            order=[_UPSLICE],
+            value=_UPLAST,
+            slice_by=F.col(up[0]),
+            coarser_slices=[F.col(u) for u in up[1:]],
+            out=_PREVSLICE,
+            hot_min_rows=hot_min_rows,
+            max_hot_keys=max_hot_keys,
+        )
+        default = F.lit(0).cast(df.schema[key].dataType)
+        carried = stepped.select(
+            F.coalesce(F.col(_SKEY), default).alias(_OK),
+            F.col(_SKEY).isNull().alias(_OKNULL),
+            F.col(_UPSLICE).alias(_OSLICE),
+            F.col(_PREVSLICE),
+        )
+    else:
+        wk = Window.partitionBy(_K, _KNULL).orderBy(_SLICE)
+        carried = slices.select(
+            F.col(_K).alias(_OK),
+            F.col(_KNULL).alias(_OKNULL),
+            F.col(_SLICE).alias(_OSLICE),
+            F.lag(_LAST).over(wk).alias(_PREVSLICE),
+        )
     joined = local.join(carried, _on(local, carried)).withColumn(
         out, F.when(F.col(_LPOS) == 1, F.col(_PREVSLICE)).otherwise(F.col(_LOCALPREV))
     )

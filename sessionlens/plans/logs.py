@@ -109,6 +109,9 @@ def check_time_order(
         order=["file", "line_no"],
         time="time",
         slice_by=F.col("file"),
+        # File names start with their UTC hour (YYYY-MM-DD/HH/...), so the hour
+        # groups a hot sid's files in arrival order.
+        coarser_slices=[F.substring("file", 1, 13)],
         prev="prev_time",
         raise_on_problem=raise_on_problem,
         hot_min_rows=hot_min_rows,

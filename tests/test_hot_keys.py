@@ -32,3 +32,32 @@ def test_hot_path_matches_reference_sql(spark, data_root, module, name, kw):
     df = getattr(module, name)(spark, folder, **kw)
     rel = duck_on(folder).sql(getattr(module, name.upper() + "_SQL"))
     assert rows_of(df.collect()) == rows_of(rel.fetchall())
+
+
+def test_check_time_order_with_nested_slices(spark):
+    from sessionlens.operators.checks import check_time_order
+
+    # Arrival order made up for the test: files within hours, times mostly rising.
+    rows = []
+    for h in range(3):
+        for f in range(4):
+            for n in range(5):
+                t = h * 1000 + f * 100 + n * 10 - (7 if (f + n) % 4 == 0 else 0)
+                rows.append((f"2025-06-02/0{h}/host-{f}.tsv", n + 1, "hot" if n % 2 else None, t))
+    rows += [("2025-06-02/00/host-0.tsv", 9, "cold", 5), ("2025-06-02/01/host-0.tsv", 1, "cold", 3)]
+    df = spark.createDataFrame(rows, "file string, line_no long, sid string, time long")
+
+    def brute():
+        last, found = {}, []
+        for file, line_no, sid, t in sorted(rows, key=lambda r: (r[0], r[1])):
+            if sid in last and t < last[sid]:
+                found.append((file, line_no, sid, t, last[sid]))
+            last[sid] = t
+        return sorted(found, key=repr)
+
+    for hot in (10**6, 1):
+        got = check_time_order(
+            df, key="sid", order=["file", "line_no"], time="time",
+            slice_by=df["file"], coarser_slices=[df["file"].substr(1, 13)], hot_min_rows=hot,
+        )
+        assert rows_of(got.collect()) == brute()
