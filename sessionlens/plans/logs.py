@@ -8,7 +8,7 @@ streams, so batch, job and stream agree on which lines are good.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.operators.checks import check_group_counts as check_group_counts_op
@@ -175,3 +175,55 @@ def log_sessionize(spark: SparkSession, base_dir: str, gap_ms: int = DEFAULT_GAP
     sessionizer must reproduce for on-time data."""
     good = parse_log(log_lines(spark, base_dir), on_error="drop")
     return sessionize_op(good, key="sid", time="time", gap_ms=gap_ms)
+
+
+LATE_LINES_SQL = f"""WITH {PARSED_LINES_CTE},
+files AS (SELECT DISTINCT file FROM log_lines),
+maxes AS (SELECT f.file, max(g.time) AS m FROM files f LEFT JOIN good g USING (file) GROUP BY f.file),
+marks AS (SELECT file, max(m) OVER (ORDER BY file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 - 10000 AS watermark_ms FROM maxes)
+SELECT g.file, g.line_no, g.sid, g.time, marks.watermark_ms
+FROM good g JOIN marks USING (file) WHERE g.time + 60000 <= marks.watermark_ms"""
+
+
+def late_lines(
+    spark: SparkSession,
+    base_dir: str,
+    gap_ms: int = DEFAULT_GAP_MS,
+    delay_ms: int = 10_000,
+) -> DataFrame:
+    """Good log lines that a stream reading one file per batch, in file-name
+    order, would drop as late: those whose time plus the gap is at or behind
+    the watermark, the largest time of all earlier files minus ``delay_ms``.
+    Use it to size the delay, or to explain where streamed sessions differ
+    from batch ones.
+
+    The watermark is a running maximum over files in name order. It is
+    computed in two levels so that no task holds every file: per UTC hour
+    (the first 13 characters of a file name, ``YYYY-MM-DD/HH``) and then per
+    file within its hour.
+    """
+    good = parse_log(log_lines(spark, base_dir), on_error="drop")
+    files = log_lines(spark, base_dir).select("file").distinct()
+    per_file = files.join(good.groupBy("file").agg(F.max("time").alias("_sl_m")), "file", "left")
+    per_file = per_file.withColumn("_sl_hour", F.substring("file", 1, 13))
+    hours = per_file.groupBy("_sl_hour").agg(F.max("_sl_m").alias("_sl_hm"))
+    before_hour = hours.select(
+        "_sl_hour",
+        F.max("_sl_hm")
+        .over(Window.orderBy("_sl_hour").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_sl_prior_hours"),
+    )
+    within = Window.partitionBy("_sl_hour").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_file.withColumn("_sl_prior_files", F.max("_sl_m").over(within)).join(
+        before_hour, "_sl_hour"
+    )
+    marks = marks.select(
+        "file",
+        (F.greatest("_sl_prior_hours", "_sl_prior_files") - F.lit(delay_ms)).alias("watermark_ms"),
+    )
+    return (
+        good.join(marks, "file")
+        .where(F.col("time") + F.lit(gap_ms) <= F.col("watermark_ms"))
+        .select("file", "line_no", "sid", "time", "watermark_ms")
+    )

@@ -49,6 +49,7 @@ QUERIES = [
     (logs, "check_group_counts"),
     (logs, "cogroup"),
     (logs, "log_sessionize"),
+    (logs, "late_lines"),
     (shared, "events_sessionize"),
     (shared, "events_session_stats"),
     (shared, "events_session_stats_wide"),
