@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from helpers import rows_of
 from sessionlens.functions.stats import summary
 from sessionlens.functions.times import bucket_floor
 from sessionlens.operators.checks import check_group_counts, check_time_order

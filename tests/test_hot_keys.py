@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_on, rows_of
+from helpers import duck_on, rows_of
 from sessionlens.operators.skew import hot_keys
 from sessionlens.plans import logs, reports
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import rows_of
+from helpers import rows_of
 from sessionlens.plans.jobs import run_int_median_job, run_session_stats_job
 from sessionlens.sources.logs import read_log_files, read_tsv_lines, tsv_lines, write_tsv
 

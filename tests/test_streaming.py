@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from conftest import rows_of
+from helpers import rows_of
 from sessionlens.streaming.logs import read_ingested, start_log_ingest
 from sessionlens.streaming.sessions import run_session_stats_stream, start_stream_bucket_stats, start_stream_sessionize
 
