@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.operators.ordering import previous_in_group
-from sessionlens.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS
+from sessionlens.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, HotKeys
 
 
 def _maybe_raise(df: DataFrame, raise_on_problem: bool, message: Column, always: Column) -> DataFrame:
@@ -40,6 +40,7 @@ def check_time_order(
     raise_on_problem: bool = False,
     hot_min_rows: int = DEFAULT_MIN_ROWS,
     max_hot_keys: int = DEFAULT_MAX_KEYS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Rows whose ``time`` is earlier than that of the previous row of the same key.
 
@@ -64,6 +65,7 @@ def check_time_order(
         out=prev,
         hot_min_rows=hot_min_rows,
         max_hot_keys=max_hot_keys,
+        hot=hot,
     )
     found = with_prev.where(F.col(time) < F.col(prev))
     message = F.concat(

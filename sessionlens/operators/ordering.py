@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlens.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, split_hot
+from sessionlens.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, HotKeys, split_hot
 
 _SLICE = "_sl_slice"
 _LPOS = "_sl_lpos"
@@ -108,6 +108,7 @@ def previous_in_group(
     out: str = "prev",
     hot_min_rows: int = DEFAULT_MIN_ROWS,
     max_hot_keys: int = DEFAULT_MAX_KEYS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Append ``out``: ``value`` of the previous row of the same key in ``order``.
 
@@ -122,7 +123,7 @@ def previous_in_group(
     sliced by the next coarser column. A key spread over very many slices
     then never puts all of them in one task.
     """
-    ordinary, heavy = split_hot(df, key, min_rows=hot_min_rows, max_keys=max_hot_keys)
+    ordinary, heavy = split_hot(df, key, min_rows=hot_min_rows, max_keys=max_hot_keys, hot=hot)
     cols = list(df.columns)
 
     plain = ordinary.withColumn(

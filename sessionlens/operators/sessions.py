@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.times import floor_div, millis, require_positive
-from sessionlens.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, split_hot
+from sessionlens.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, HotKeys, split_hot
 
 DEFAULT_GAP_MS = 60_000
 DEFAULT_HOT_SLICE_MS = 60_000
@@ -111,19 +111,23 @@ def sessionize(
     hot_min_rows: int = DEFAULT_MIN_ROWS,
     hot_slice_ms: int = DEFAULT_HOT_SLICE_MS,
     max_hot_keys: int = DEFAULT_MAX_KEYS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per session: ``key, start_ms, end_ms, event_count, duration_ms``.
 
     ``time`` may be a long in milliseconds or a timestamp (see
     ``functions.times.millis``). ``start_ms`` and ``end_ms`` are the first and
     last event times, ``duration_ms`` their difference. The result does not
-    depend on input order or partitioning.
+    depend on input order or partitioning. ``hot`` passes hot keys estimated
+    elsewhere (see ``skew.hot_keys``); by default they are estimated from ``df``.
     """
     require_positive("gap_ms", gap_ms)
     require_positive("hot_slice_ms", hot_slice_ms)
-    ordinary, hot = split_hot(_events(df, key, time), key, min_rows=hot_min_rows, max_keys=max_hot_keys)
+    ordinary, heavy = split_hot(
+        _events(df, key, time), key, min_rows=hot_min_rows, max_keys=max_hot_keys, hot=hot
+    )
     plain = _plain_sessions(ordinary, key, gap_ms)
-    sliced = _sliced_sessions(hot, key, gap_ms, hot_slice_ms)
+    sliced = _sliced_sessions(heavy, key, gap_ms, hot_slice_ms)
     cols = [
         F.col(key),
         F.col(_S).alias("start_ms"),

@@ -51,18 +51,24 @@ def hot_keys(
     min_rows: int = DEFAULT_MIN_ROWS,
     max_keys: int = DEFAULT_MAX_KEYS,
     seed: int = 7,
+    key_expr: Column | None = None,
 ) -> HotKeys:
     """Keys estimated from a sample to hold about ``min_rows`` rows or more.
 
-    Runs one small job: a Bernoulli sample of the key column, counted per
-    key, of which the top ``max_keys`` are brought to the driver. That bound
-    makes the list safe to hold and to ship inside the plan as a literal set.
+    Runs one small job: a Bernoulli sample of the rows, counted per key, of
+    which the top ``max_keys`` are brought to the driver. That bound makes
+    the list safe to hold and to ship inside the plan as a literal set.
+
+    ``key_expr`` computes the key from the sampled rows of ``df`` (for
+    example the first field of a raw log line), so only the sample pays for
+    it, not every row.
     """
     if min_rows < 1 or max_keys < 1:
         raise ValueError("min_rows and max_keys must be at least 1")
     fraction = min(1.0, SAMPLE_HITS / min_rows)
     needed = max(1, int(fraction * min_rows) // 2)
-    sample = df.select(key) if fraction >= 1.0 else df.select(key).sample(fraction=fraction, seed=seed)
+    rows = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=seed)
+    sample = rows.select((F.col(key) if key_expr is None else key_expr).alias(key))
     top = (
         sample.groupBy(key)
         .count()
@@ -81,13 +87,16 @@ def split_hot(
     *,
     min_rows: int = DEFAULT_MIN_ROWS,
     max_keys: int = DEFAULT_MAX_KEYS,
+    hot: HotKeys | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into those of ordinary keys and those of hot keys.
 
     The split is a filter on a literal set of at most ``max_keys`` keys (a
     hash lookup in generated code), so neither half is shuffled by it. When
-    no key is hot the optimizer removes the hot half from the plan.
+    no key is hot the optimizer removes the hot half from the plan. ``hot``
+    passes keys estimated elsewhere, for example from the raw input.
     """
-    hot = hot_keys(df, key, min_rows=min_rows, max_keys=max_keys)
+    if hot is None:
+        hot = hot_keys(df, key, min_rows=min_rows, max_keys=max_keys)
     is_hot = hot.condition(key)
     return df.where(~is_hot), df.where(is_hot)

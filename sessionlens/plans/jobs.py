@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from sessionlens.functions.times import MS_PER_SECOND, require_positive
 from sessionlens.operators.sessions import DEFAULT_GAP_MS, sessionize
 from sessionlens.operators.stats import DEFAULT_WIDTH_MS, int_median_report, session_report
-from sessionlens.sources.logs import bad_lines, parse_log, read_log_files, write_tsv
+from sessionlens.sources.logs import bad_lines, line_hot_keys, parse_log, read_log_files, write_tsv
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -68,7 +68,8 @@ def _run(
     schema: T.StructType,
 ) -> DataFrame:
     lines = read_log_files(spark, input_path)
-    sessions = sessionize(parse_log(lines, on_error="drop"), key="sid", time="time", gap_ms=gap_ms)
+    good = parse_log(lines, on_error="drop")
+    sessions = sessionize(good, key="sid", time="time", gap_ms=gap_ms, hot=line_hot_keys(lines))
     report = build(sessions).orderBy("bucket_ms")
     write_tsv(report, output_path, schema.fieldNames())
     bad_lines(lines).write.mode("errorifexists").parquet(

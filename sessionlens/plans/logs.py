@@ -18,7 +18,7 @@ from sessionlens.operators.sessions import DEFAULT_GAP_MS
 from sessionlens.operators.sessions import sessionize as sessionize_op
 from sessionlens.operators.skew import DEFAULT_MIN_ROWS
 from sessionlens.plans.sessions_sql import sessions_cte
-from sessionlens.sources.logs import bad_lines, parse_log, scan_log
+from sessionlens.sources.logs import bad_lines, line_hot_keys, parse_log, scan_log
 from sessionlens.sources.tables import read_table, scratch_path
 
 # DuckDB: each log line split at every tab, with its fields and time check.
@@ -100,9 +100,8 @@ def check_time_order(
 ) -> DataFrame:
     """Good log lines whose time is earlier than the previous good line of the
     same sid in arrival order (file name, then line number)."""
-    good = parse_log(log_lines(spark, base_dir), on_error="drop").select(
-        "file", "line_no", "sid", "time"
-    )
+    lines = log_lines(spark, base_dir)
+    good = parse_log(lines, on_error="drop").select("file", "line_no", "sid", "time")
     return check_time_order_op(
         good,
         key="sid",
@@ -115,6 +114,7 @@ def check_time_order(
         prev="prev_time",
         raise_on_problem=raise_on_problem,
         hot_min_rows=hot_min_rows,
+        hot=line_hot_keys(lines, min_rows=hot_min_rows),
     )
 
 
@@ -173,8 +173,9 @@ SELECT * FROM sessions"""
 def log_sessionize(spark: SparkSession, base_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Batch sessions of the good raw log lines: the result a streaming
     sessionizer must reproduce for on-time data."""
-    good = parse_log(log_lines(spark, base_dir), on_error="drop")
-    return sessionize_op(good, key="sid", time="time", gap_ms=gap_ms)
+    lines = log_lines(spark, base_dir)
+    good = parse_log(lines, on_error="drop")
+    return sessionize_op(good, key="sid", time="time", gap_ms=gap_ms, hot=line_hot_keys(lines))
 
 
 LATE_LINES_SQL = f"""WITH {PARSED_LINES_CTE},

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.lines import bad_reason, field, n_fields, parsed_time, split_fields
+from sessionlens.operators.skew import DEFAULT_MIN_ROWS, HotKeys, hot_keys
 
 POLICIES = ("fail", "drop", "null")
 LINE_COLUMNS = ("file", "line_no", "line")
@@ -148,6 +149,16 @@ def bad_lines(lines: DataFrame, *, line: str = "line") -> DataFrame:
     )
 
 
+def line_hot_keys(lines: DataFrame, *, line: str = "line", min_rows: int = DEFAULT_MIN_ROWS) -> HotKeys:
+    """Hot sids of raw log lines, estimated from a sample of the raw lines.
+
+    Only the sampled lines are split, so the estimate costs a scan of the
+    line column, not a parse of every line. Bad lines count too, which only
+    makes the estimate a little higher.
+    """
+    return hot_keys(lines, "sid", key_expr=field(F.col(line), 1), min_rows=min_rows)
+
+
 def tsv_lines(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One ``line`` per row: the columns as text joined by single tabs.
 
