@@ -28,8 +28,6 @@ from sessionlens.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, HotKe
 DEFAULT_GAP_MS = 60_000
 DEFAULT_HOT_SLICE_MS = 60_000
 
-SESSION_COLUMNS = ("start_ms", "end_ms", "event_count", "duration_ms")
-
 _T = "_sl_t"
 _SLICE = "_sl_slice"
 _PREV = "_sl_prev"

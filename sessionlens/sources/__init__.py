@@ -1 +1 @@
-"""sources"""
+"""Reading tables and log files, writing text, and shared scratch folders."""

@@ -28,7 +28,6 @@ from sessionlens.functions.lines import bad_reason, field, n_fields, parsed_time
 from sessionlens.operators.skew import DEFAULT_MIN_ROWS, HotKeys, hot_keys
 
 POLICIES = ("fail", "drop", "null")
-LINE_COLUMNS = ("file", "line_no", "line")
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
