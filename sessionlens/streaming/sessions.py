@@ -92,6 +92,7 @@ def start_stream_sessionize(
     gap_ms: int = DEFAULT_GAP_MS,
     delay_ms: int = DEFAULT_DELAY_MS,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -101,6 +102,9 @@ def start_stream_sessionize(
     duration_ms``, appended once per closed session. Which lines are late
     depends on how files are grouped into batches: ``max_files_per_trigger=1``
     makes every file its own batch, the default takes all that has arrived.
+    ``state_partitions`` fixes the number of state partitions when the query
+    first starts (the checkpoint keeps it); by default the session's
+    ``spark.sql.shuffle.partitions`` is used.
     """
     lines = read_log_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     good = parse_log(lines, on_error="drop")
@@ -114,21 +118,32 @@ def start_stream_sessionize(
     # With a single stateful operator, late events are judged against the
     # batch's own watermark rather than the previous batch's. A query keeps
     # the settings it started with, so the session's value is restored after.
-    with _session_conf(spark, SINGLE_STATEFUL_OPERATOR, "false"):
+    with _session_conf(spark, {SINGLE_STATEFUL_OPERATOR: "false", **_partitions(state_partitions)}):
         return apply_trigger(writer, available_now, processing_time).start()
 
 
+def _partitions(state_partitions: int | None) -> dict[str, str]:
+    if state_partitions is None:
+        return {}
+    if state_partitions < 1:
+        raise ValueError("state_partitions must be at least 1")
+    return {"spark.sql.shuffle.partitions": str(state_partitions)}
+
+
 @contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def _session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply settings while a query starts, then restore the session's values."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def start_stream_bucket_stats(
@@ -138,6 +153,7 @@ def start_stream_bucket_stats(
     checkpoint_dir: str,
     *,
     width_ms: int = DEFAULT_WIDTH_MS,
+    state_partitions: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -160,7 +176,8 @@ def start_stream_bucket_stats(
         .foreachBatch(write_report)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return apply_trigger(writer, available_now, processing_time).start()
+    with _session_conf(spark, _partitions(state_partitions)):
+        return apply_trigger(writer, available_now, processing_time).start()
 
 
 @dataclass
@@ -195,6 +212,7 @@ def run_session_stats_stream(
     width_ms: int = DEFAULT_WIDTH_MS,
     delay_ms: int = DEFAULT_DELAY_MS,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> tuple[SessionStatsStream, list[StreamingQuery]]:
@@ -214,6 +232,7 @@ def run_session_stats_stream(
         gap_ms=gap_ms,
         delay_ms=delay_ms,
         max_files_per_trigger=max_files_per_trigger,
+        state_partitions=state_partitions,
         available_now=available_now,
         processing_time=processing_time,
     )
@@ -227,6 +246,7 @@ def run_session_stats_stream(
         layout.report_dir,
         layout.report_checkpoint,
         width_ms=width_ms,
+        state_partitions=state_partitions,
         available_now=available_now,
         processing_time=processing_time,
     )
