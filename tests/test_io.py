@@ -67,3 +67,12 @@ def test_text_sink_keeps_text_verbatim(spark, scratch):
     )
     with pytest.raises(Exception, match="already exists"):
         write_tsv(df, out)
+
+
+def test_fail_policy_raises_on_the_sample_log(spark, data_root):
+    from sessionlens.plans import logs
+
+    with pytest.raises(Exception, match="bad log line"):
+        logs.typed_log_scan(spark, f"{data_root}/sf0.001", on_error="fail").select("sid").collect()
+    with pytest.raises(Exception, match="group count check failed"):
+        logs.check_group_counts(spark, f"{data_root}/sf0.01", raise_on_problem=True).collect()
