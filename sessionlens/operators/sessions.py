@@ -151,6 +151,7 @@ def event_gaps(
     hot_min_rows: int = DEFAULT_MIN_ROWS,
     hot_slice_ms: int = DEFAULT_HOT_SLICE_MS,
     max_hot_keys: int = DEFAULT_MAX_KEYS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per event but a key's first: ``key, gap_ms`` to the previous event.
 
@@ -159,7 +160,9 @@ def event_gaps(
     time of each slice), so no task holds all of a hot key's rows.
     """
     require_positive("hot_slice_ms", hot_slice_ms)
-    plain, heavy = split_hot(_events(df, key, time), key, min_rows=hot_min_rows, max_keys=max_hot_keys)
+    plain, heavy = split_hot(
+        _events(df, key, time), key, min_rows=hot_min_rows, max_keys=max_hot_keys, hot=hot
+    )
 
     w = Window.partitionBy(key).orderBy(_T)
     plain_gaps = _gaps(plain.select(key, _T, F.lag(_T).over(w).alias(_PREV)), key, _T)
