@@ -78,11 +78,11 @@ def number_within_group(
         out, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
     )
 
-    hot = _surrogate(heavy.withColumn(_SLICE, slice_by), key)
-    local = hot.withColumn(
+    sliced = _surrogate(heavy.withColumn(_SLICE, slice_by), key)
+    local = sliced.withColumn(
         _LPOS, F.row_number().over(Window.partitionBy(_K, _KNULL, _SLICE).orderBy(*order))
     )
-    counts = hot.groupBy(_K, _KNULL, _SLICE).agg(F.count(F.lit(1)).alias(_CNT))
+    counts = sliced.groupBy(_K, _KNULL, _SLICE).agg(F.count(F.lit(1)).alias(_CNT))
     before = Window.partitionBy(_K, _KNULL).orderBy(_SLICE).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -132,13 +132,13 @@ def previous_in_group(
     )
 
     coarse = [f"_sl_coarse{i}" for i in range(len(coarser_slices))]
-    hot = _surrogate(heavy.withColumn(_SLICE, slice_by), key)
-    hot = hot.withColumns(dict(zip(coarse, coarser_slices)))
+    sliced = _surrogate(heavy.withColumn(_SLICE, slice_by), key)
+    sliced = sliced.withColumns(dict(zip(coarse, coarser_slices)))
     ws = Window.partitionBy(_K, _KNULL, _SLICE).orderBy(*order)
-    local = hot.withColumn(_LOCALPREV, F.lag(value).over(ws)).withColumn(
+    local = sliced.withColumn(_LOCALPREV, F.lag(value).over(ws)).withColumn(
         _LPOS, F.row_number().over(ws)
     )
-    slices = hot.groupBy(_K, _KNULL, _SLICE).agg(
+    slices = sliced.groupBy(_K, _KNULL, _SLICE).agg(
         F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias(_LAST),
         *[F.min(c).alias(c) for c in coarse],
     )

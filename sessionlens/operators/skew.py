@@ -10,8 +10,9 @@ a second, small step that stitches the slices together.
 
 A key is hot when a Bernoulli sample estimates it at half of ``min_rows``
 rows or more; the margin keeps keys right at the threshold from slipping
-through on sampling noise. Sampling only steers the plan; results never depend on it, because the
-sliced path and the plain path compute the same thing. The hot-key list is
+through on sampling noise. Sampling only steers the plan; results never
+depend on it, because the sliced path and the plain path compute the same
+thing. The hot-key list is
 capped at ``max_keys`` by a top-k, so it has a proven size bound; keys beyond
 the cap take the plain, exact path.
 """
