@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from sessionlens.plans import reports
 
 
@@ -43,3 +45,15 @@ def test_positional_median_report_against_direct_version(spark, data_root):
         assert (got[bucket]["count"], got[bucket].average, got[bucket].variance, got[bucket]["min"], got[bucket]["max"]) == (
             exact[bucket]["count"], exact[bucket].average, exact[bucket].variance, exact[bucket]["min"], exact[bucket]["max"]
         )
+
+
+def test_bag_round_trip_on_sessions(spark, data_root):
+    from sessionlens.operators.groups import flatten_bag, group_rows
+
+    folder = f"{data_root}/sf0.01"
+    sessions = reports.query_sessions(spark, folder).select(
+        "sid", F.col("event_count").alias("record_count"), F.col("duration_ms").alias("session_time")
+    )
+    bags = group_rows(sessions, key="sid", fields=["record_count", "session_time"], out="bag", max_items=50)
+    flat = flatten_bag(bags, bag="bag").collect()
+    assert sorted(tuple(r) for r in flat) == sorted(tuple(r) for r in reports.flatten_bag(spark, folder).collect())
