@@ -70,3 +70,36 @@ def test_report_laws(spark, rows):
     gaps = event_gaps(df, hot_min_rows=1, hot_slice_ms=3_001).count()
     with_time = [(k, t) for k, t in rows if t is not None]
     assert gaps == len(with_time) - len({k for k, _ in with_time})
+
+
+SEQ_ROWS = st.lists(
+    st.tuples(KEYS, st.integers(0, 60), st.one_of(st.none(), st.integers(-50, 50))),
+    min_size=0,
+    max_size=40,
+    unique_by=lambda r: (r[0], r[1]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=SEQ_ROWS)
+def test_ordered_scans_match_direct_version(spark, rows):
+    from pyspark.sql import functions as F
+
+    from sessionlens.operators.ordering import number_within_group, previous_in_group
+
+    df = spark.createDataFrame(rows, "sid string, seq long, v long").repartition(3)
+    by_key = defaultdict(list)
+    for k, seq, v in sorted(rows, key=lambda r: r[1]):
+        by_key[k].append((seq, v))
+    prev = {(k, s): (vals[i - 1][1] if i else None) for k, vals in by_key.items() for i, (s, _) in enumerate(vals)}
+    pos = {(k, s): i + 1 for k, vals in by_key.items() for i, (s, _) in enumerate(vals)}
+    for hot in (10**6, 1):
+        got = previous_in_group(
+            df, key="sid", order=["seq"], value="v", slice_by=F.floor(F.col("seq") / 10),
+            coarser_slices=[F.floor(F.col("seq") / 30)], hot_min_rows=hot,
+        ).collect()
+        assert {(r.sid, r.seq): r.prev for r in got} == prev
+        numbered = number_within_group(
+            df, key="sid", order=[F.col("seq")], slice_by=F.floor(F.col("seq") / 7), hot_min_rows=hot
+        ).collect()
+        assert {(r.sid, r.seq): r.pos for r in numbered} == pos
