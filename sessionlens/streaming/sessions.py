@@ -93,6 +93,7 @@ def start_stream_sessionize(
     delay_ms: int = DEFAULT_DELAY_MS,
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
+    output_partitions: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -104,11 +105,15 @@ def start_stream_sessionize(
     makes every file its own batch, the default takes all that has arrived.
     ``state_partitions`` fixes the number of state partitions when the query
     first starts (the checkpoint keeps it); by default the session's
-    ``spark.sql.shuffle.partitions`` is used.
+    ``spark.sql.shuffle.partitions`` is used. ``output_partitions`` sets how
+    many files each micro-batch appends (one per state partition otherwise),
+    which keeps small batches from leaving many small files.
     """
     lines = read_log_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     good = parse_log(lines, on_error="drop")
     sessions = stream_sessions(good, gap_ms=gap_ms, delay_ms=delay_ms)
+    if output_partitions is not None:
+        sessions = sessions.repartition(output_partitions)
     writer = (
         sessions.writeStream.format("parquet")
         .outputMode("append")
@@ -213,6 +218,7 @@ def run_session_stats_stream(
     delay_ms: int = DEFAULT_DELAY_MS,
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
+    output_partitions: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> tuple[SessionStatsStream, list[StreamingQuery]]:
@@ -233,6 +239,7 @@ def run_session_stats_stream(
         delay_ms=delay_ms,
         max_files_per_trigger=max_files_per_trigger,
         state_partitions=state_partitions,
+        output_partitions=output_partitions,
         available_now=available_now,
         processing_time=processing_time,
     )
