@@ -65,9 +65,17 @@ def test_stream_job_in_one_run(spark, scratch):
     for i, rows in enumerate(BATCHES):
         arrive(src, i, rows)
     layout, _ = run_session_stats_stream(
-        spark, src, os.path.join(scratch, "job"), max_files_per_trigger=1, available_now=True
+        spark,
+        src,
+        os.path.join(scratch, "job"),
+        max_files_per_trigger=1,
+        state_partitions=2,
+        output_partitions=1,
+        available_now=True,
     )
     assert [r[:2] for r in rows_of(spark.read.parquet(layout.report_dir).collect())] == [(0, 3), (60000, 1)]
+    written = [f for f in os.listdir(layout.sessions_dir) if f.endswith(".parquet")]
+    assert 0 < len(written) <= len(BATCHES) + 1
 
 
 def test_ingest_is_exactly_once_across_a_restart(spark, scratch):
