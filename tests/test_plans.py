@@ -23,6 +23,7 @@ def test_flagship_prunes_columns_and_stays_in_the_jvm(spark, data_root):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in text
     assert text.count("Exchange hashpartitioning") == 2
+    assert "Join" not in text
     assert "Exchange hashpartitioning(sid" in text and "Exchange hashpartitioning(bucket_ms" in text
     assert "partial_percentile" in text
 
