@@ -205,9 +205,16 @@ def late_lines(
     file within its hour.
     """
     good = parse_log(log_lines(spark, base_dir), on_error="drop")
-    files = log_lines(spark, base_dir).select("file").distinct()
-    per_file = files.join(good.groupBy("file").agg(F.max("time").alias("_sl_m")), "file", "left")
-    per_file = per_file.withColumn("_sl_hour", F.substring("file", 1, 13))
+    # One shuffle by file serves both uses of the per-file maximum: the
+    # watermark (from one row per file) and the late filter (on every line).
+    # Files without a good line never move the watermark and have nothing to
+    # flag, so they can be left out.
+    lines = good.withColumn("_sl_m", F.max("time").over(Window.partitionBy("file")))
+    per_file = (
+        lines.groupBy("file")
+        .agg(F.max("_sl_m").alias("_sl_m"))
+        .withColumn("_sl_hour", F.substring("file", 1, 13))
+    )
     hours = per_file.groupBy("_sl_hour").agg(F.max("_sl_m").alias("_sl_hm"))
     before_hour = hours.select(
         "_sl_hour",
@@ -220,11 +227,11 @@ def late_lines(
         before_hour, "_sl_hour"
     )
     marks = marks.select(
-        "file",
+        F.col("file").alias("_sl_file"),
         (F.greatest("_sl_prior_hours", "_sl_prior_files") - F.lit(delay_ms)).alias("watermark_ms"),
     )
     return (
-        good.join(marks, "file")
+        lines.join(marks, lines["file"] == marks["_sl_file"])
         .where(F.col("time") + F.lit(gap_ms) <= F.col("watermark_ms"))
         .select("file", "line_no", "sid", "time", "watermark_ms")
     )
