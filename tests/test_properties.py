@@ -103,3 +103,33 @@ def test_ordered_scans_match_direct_version(spark, rows):
             df, key="sid", order=[F.col("seq")], slice_by=F.floor(F.col("seq") / 7), hot_min_rows=hot
         ).collect()
         assert {(r.sid, r.seq): r.pos for r in numbered} == pos
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from([0, 7, None]), st.one_of(st.none(), st.integers(-100_000, 300_000))),
+        max_size=30,
+    )
+)
+def test_numeric_keys_including_null_and_zero(spark, rows):
+    from pyspark.sql import functions as F
+
+    from sessionlens.operators.ordering import number_within_group
+
+    df = spark.createDataFrame(rows, "user_id long, time long")
+    expected = brute_sessions(rows, 60_000)
+    for kw in ({}, {"hot_min_rows": 1, "hot_slice_ms": 50_000}):
+        got = sorted((tuple(r) for r in sessionize(df, key="user_id", **kw).collect()), key=repr)
+        assert got == expected
+    # the null key and the key 0 must stay apart on the sliced path
+    numbered = number_within_group(
+        df.where(F.col("time").isNotNull()),
+        key="user_id",
+        order=[F.col("time")],
+        slice_by=F.floor(F.col("time") / 50_000),
+        hot_min_rows=1,
+    ).collect()
+    for k in (0, 7, None):
+        positions = sorted(r.pos for r in numbered if r.user_id == k)
+        assert positions == list(range(1, len(positions) + 1))
