@@ -260,3 +260,45 @@ def run_session_stats_stream(
     if available_now:
         second.awaitTermination()
     return layout, [first, second]
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m sessionlens.streaming.sessions SOURCE WORK [--trigger "1 minute"]``.
+
+    Runs the whole streaming job until stopped; ``--available-now`` drains the
+    files that have arrived and exits.
+    """
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Keep the session report of arriving log files current.")
+    parser.add_argument("source_dir")
+    parser.add_argument("work_dir")
+    parser.add_argument("--trigger", default="1 minute", help="processing-time trigger interval")
+    parser.add_argument("--available-now", action="store_true", help="process what has arrived, then stop")
+    parser.add_argument("--gap-ms", type=int, default=DEFAULT_GAP_MS)
+    parser.add_argument("--width-ms", type=int, default=DEFAULT_WIDTH_MS)
+    parser.add_argument("--delay-ms", type=int, default=DEFAULT_DELAY_MS)
+    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--state-partitions", type=int, default=None)
+    parser.add_argument("--output-partitions", type=int, default=None)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("session-stats-stream").getOrCreate()
+    _, queries = run_session_stats_stream(
+        spark,
+        args.source_dir,
+        args.work_dir,
+        gap_ms=args.gap_ms,
+        width_ms=args.width_ms,
+        delay_ms=args.delay_ms,
+        max_files_per_trigger=args.max_files_per_trigger,
+        state_partitions=args.state_partitions,
+        output_partitions=args.output_partitions,
+        available_now=args.available_now,
+        processing_time=None if args.available_now else args.trigger,
+    )
+    if not args.available_now:
+        spark.streams.awaitAnyTermination()
+
+
+if __name__ == "__main__":
+    main()
