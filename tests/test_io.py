@@ -89,3 +89,13 @@ def test_line_breaks_and_empty_files(spark, scratch):
     assert got == rows_of(
         [("a.tsv", 1, "A\t1\tx"), ("a.tsv", 2, "B\t2\ty"), ("b.tsv", 1, "C\t3\tz"), ("b.tsv", 2, ""), ("b.tsv", 3, "D\t4\tw")]
     )
+
+
+def test_job_command_line(spark, scratch):
+    from sessionlens.plans.jobs import INT_MEDIAN_REPORT_SCHEMA, main, read_report
+
+    src = os.path.join(scratch, "in")
+    write_files(src, LOG)
+    out = os.path.join(scratch, "out")
+    main([src, out, "--int-median", "--width-s", "30"])
+    assert rows_of(read_report(spark, out, INT_MEDIAN_REPORT_SCHEMA).collect()) == [(0, 3, 5 / 3, 2, 2 / 9, 1.0, 2.0)]
