@@ -17,6 +17,7 @@ from sessionlens.operators.groups import cogroup as cogroup_op
 from sessionlens.operators.sessions import DEFAULT_GAP_MS
 from sessionlens.operators.sessions import sessionize as sessionize_op
 from sessionlens.operators.skew import DEFAULT_MIN_ROWS
+from sessionlens.operators.stats import group_stats
 from sessionlens.plans.sessions_sql import sessions_cte
 from sessionlens.sources.logs import bad_lines, line_hot_keys, parse_log, scan_log
 from sessionlens.sources.tables import read_table, scratch_path
@@ -235,3 +236,42 @@ def late_lines(
         .where(F.col("time") + F.lit(gap_ms) <= F.col("watermark_ms"))
         .select("file", "line_no", "sid", "time", "watermark_ms")
     )
+
+
+DELIVERY_LAG_SQL = f"""WITH {PARSED_LINES_CTE},
+m AS (SELECT file, max(host) AS host, max(epoch_ms(hour_start)) AS hour_ms,
+             min(epoch_us(sent_at) // 1000) AS sent_ms
+      FROM log_manifest GROUP BY file),
+f AS (SELECT file, min(time) AS first_ms FROM good GROUP BY file),
+lags AS (SELECT host, hour_ms, sent_ms - first_ms AS lag_ms FROM m JOIN f USING (file))
+SELECT host, hour_ms, count(*) AS files, sum(lag_ms)::DOUBLE / count(*) AS average_ms,
+       median(lag_ms)::DOUBLE AS median_ms, min(lag_ms) AS min_ms, max(lag_ms) AS max_ms
+FROM lags GROUP BY host, hour_ms"""
+
+
+def delivery_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per host and UTC hour of its files, how long after a file's earliest
+    query its announcement was sent: files, mean, median, min and max lag in ms.
+
+    Only files that were both announced and delivered with at least one good
+    line count; re-sent identical announcements count once (the earliest).
+    Late lines pull a file's earliest query back and so show up as a longer
+    lag.
+    """
+    manifest = read_table(spark, base_dir, "log_manifest").groupBy("file").agg(
+        F.max("host").alias("host"),
+        F.max(F.unix_millis("hour_start")).alias("hour_ms"),
+        F.min(F.unix_millis("sent_at")).alias("_sl_sent"),
+    )
+    good = parse_log(log_lines(spark, base_dir), on_error="drop")
+    first = good.groupBy("file").agg(F.min("time").alias("_sl_first"))
+    lags = manifest.join(first, "file").select(
+        "host", "hour_ms", (F.col("_sl_sent") - F.col("_sl_first")).alias("lag_ms")
+    )
+    return group_stats(
+        lags,
+        by=["host", "hour_ms"],
+        measure="lag_ms",
+        stats=("count", "average", "median", "min", "max"),
+        names={"count": "files", "average": "average_ms", "median": "median_ms", "min": "min_ms", "max": "max_ms"},
+    )

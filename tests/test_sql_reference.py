@@ -50,6 +50,7 @@ QUERIES = [
     (logs, "cogroup"),
     (logs, "log_sessionize"),
     (logs, "late_lines"),
+    (logs, "delivery_lag"),
     (shared, "events_sessionize"),
     (shared, "events_session_stats"),
     (shared, "events_session_stats_wide"),
