@@ -44,3 +44,33 @@ def test_filters_reach_the_scan(spark, data_root):
     df = reports.query_log(spark, f"{data_root}/sf0.001").where("time > 0").select("sid")
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(time), GreaterThan(time,0)]" in text
+
+
+def test_hot_rows_are_shuffled_once_in_numbering(spark):
+    from pyspark.sql import functions as F
+
+    from sessionlens.operators.ordering import number_within_group
+
+    rows = [("hot", t, "w") for t in range(200)] + [(None, t, "w") for t in range(150)] + [("cold", 1, "x")]
+    df = spark.createDataFrame(rows, "sid string, time long, words string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = number_within_group(
+            df, key="sid", order=[F.col("time")], slice_by=F.floor(F.col("time") / 50), hot_min_rows=100
+        )
+        text = plan_text(numbered)
+        # The hot rows are exchanged once, by (key, null flag, slice), for the
+        # window; the join that adds slice offsets sits directly on that
+        # window, so only the small offsets table is shuffled for it.
+        lines = text.splitlines()
+        join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+        first_exchange = next(i for i in range(join + 1, len(lines)) if "Exchange" in lines[i])
+        between = lines[join + 1 : first_exchange]
+        assert between and all(any(op in line for op in ("Window", "Sort", "Project")) for line in between)
+        assert "Exchange hashpartitioning(_sl_k" in lines[first_exchange]
+        got = {(r.sid, r.time): r.pos for r in numbered.collect()}
+        assert got[("hot", 199)] == 200 and got[(None, 149)] == 150 and got[("cold", 1)] == 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
