@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm.compression import compression_score, train_compression_model
+from sessionlens.llm.decontamination import find_benchmark_passages
+from sessionlens.llm.jaccard_join import near_duplicate_classes
 from sessionlens.llm.line_dedup import drop_boilerplate_lines
 from sessionlens.llm.packing import pack_documents
 from sessionlens.llm.quality_rules import quality_report
@@ -86,3 +88,14 @@ def pack_by_words(docs: DataFrame, capacity: int = 1024) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in training sequences of 1,024 words."""
     return pack_by_words(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark passage found in a document, with its number of edits."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
