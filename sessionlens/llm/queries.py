@@ -13,6 +13,7 @@ from sessionlens.llm.jaccard_join import near_duplicate_classes
 from sessionlens.llm.line_dedup import drop_boilerplate_lines
 from sessionlens.llm.packing import pack_documents
 from sessionlens.llm.quality_rules import quality_report
+from sessionlens.llm.suffix_dedup import remove_repeated_passages
 from sessionlens.llm.tables import held_out
 from sessionlens.llm.token_counts import token_count
 from sessionlens.llm.toxicity import toxicity_score, train_toxicity_model
@@ -99,3 +100,8 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages that earlier documents hold."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("removed")
