@@ -10,7 +10,6 @@ aligned, inside the band only. No passage within the budget is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,23 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.tables import column, free_name
+from sessionlens.llm.texts import BATCH_CHARS, plain_codes
 
 Q = 10
 EDIT_RATE = 0.08
 MAX_INDEX_BYTES = 8_000_000
-BATCH_CHARS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-@lru_cache(maxsize=1)
-def _plain_codes() -> np.ndarray:
-    """Each code point, or a blank for those that are neither letter nor number."""
-    return np.array([c if chr(c).isalnum() else 32 for c in range(0x110000)], np.uint32)
-
-
 def plain(text: str) -> np.ndarray:
     """Lower-case code points with every run of other characters than letters and digits as one blank."""
-    codes = _plain_codes()[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
+    codes = plain_codes()[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != 32) | (codes[:-1] != 32)
     return codes[keep]

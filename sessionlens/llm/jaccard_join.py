@@ -18,12 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from sessionlens.llm.components import connected_components
+from sessionlens.llm.hashing import SliceHashes, distinct, mix
 from sessionlens.llm.tables import column, saved
+from sessionlens.llm.texts import plain_codes, text_groups
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -32,6 +34,7 @@ FIRST_SPLITS = 2  # tokens that two sets must share to meet in a bucket
 RECALL = 0.998
 BRUTE_FORCE = 500
 BLOCK = 1500
+MAX_BROADCAST_NODES = 300_000
 CANDIDATE, NEARLY_EQUAL = 0.6, 0.95  # shares of equal sampled tokens
 
 _RANDOM = np.random.default_rng(20_240_607)
@@ -41,42 +44,75 @@ RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**FIRST_SPLITS))
 _PATHS = np.array([_RANDOM.choice(TOKENS, FIRST_SPLITS, replace=False) for _ in range(RUNS)])
 
 
-def shingles(text: Column) -> Column:
-    """The distinct 32-bit hashes of a text's runs of five words, compared by letters and digits in lower case.
+def text_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text as sorted 32-bit hashes, and the text that each belongs to.
 
-    A text of one to four words has one shingle, all of it; one without words has none.
+    Words are runs of letters and digits, in lower case. A text of one to four words has one
+    shingle, all of it; one without words has none.
     """
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
-    return F.transform(
-        F.array(words),
-        lambda w: F.when(
-            F.size(w) > SHINGLE_WORDS,
-            F.transform(
-                F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS),
-                lambda i: F.hash(*(F.get(w, i + k) for k in range(SHINGLE_WORDS))),
-            ),
-        ).when(F.size(w) > 0, F.array(F.hash(F.array_join(w, " ")))).otherwise(F.array().cast("array<int>")),
-    )[0]
-
-
-def sampled_tokens(hashes: np.ndarray) -> np.ndarray:
-    """For each hash function the low half of the least shingle; ``hashes`` must not be empty."""
-    x = np.asarray(hashes).astype(np.uint32)
-    least = np.full(TOKENS, 0xFFFFFFFF, np.uint32)
-    for part in range(0, len(x), 4096):
-        mixed = x[part : part + 4096] * _FACTORS[:, None] + _SHIFTS[:, None]
-        least = np.minimum(least, mixed.min(1))
-    return (least ^ (least >> np.uint32(16))).astype(np.uint16)
-
-
-@F.pandas_udf(StructType([StructField("tokens", BinaryType()), StructField("paths", ArrayType(LongType()))]))
-def _signature(sets: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for batch in sets:
-        rows = [sampled_tokens(s) for s in batch]
-        paths = [
-            ((r[_PATHS].astype(np.int64) * (65_536 ** np.arange(FIRST_SPLITS))).sum(1) * 64 + np.arange(RUNS)) for r in rows
-        ]
-        yield pd.DataFrame({"tokens": [r.tobytes() for r in rows], "paths": paths})
+    lower = [(t or "").lower() for t in texts]
+    codes = plain_codes()[np.frombuffer(("\n".join(lower) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)]
+    edges = np.diff((codes != 32).view(np.int8), prepend=0)
+    start, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    text = np.searchsorted(np.cumsum([len(t) + 1 for t in lower]), start, side="right")
+    words = SliceHashes(codes).of(start, end - start)
+    runs = SliceHashes(words)
+    count = np.bincount(text, minlength=len(texts))
+    first = np.cumsum(count) - count
+    at = np.arange(len(words))
+    long = at + SHINGLE_WORDS <= (first + count)[text]
+    short = np.flatnonzero((count > 0) & (count < SHINGLE_WORDS))
+    hashes = np.concatenate([runs.of(at[long], SHINGLE_WORDS), runs.of(first[short], count[short])]) >> np.uint64(32)
+    owner = np.concatenate([text[long], short]).astype(np.uint64)
+    both = distinct(owner << np.uint64(32) | hashes)
+    return both.astype(np.uint32), (both >> np.uint64(32)).astype(np.int64)
+
+
+def set_hashes(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each set of distinct hashes; the sets start at ``begin``."""
+    return mix(np.add.reduceat(mix(hashes.astype(np.uint64) + np.uint64(1)), begin)).view(np.int64)
+
+
+def signatures(texts: list[str | None]) -> pd.DataFrame:
+    """Per text its ``node``, the hash of its whole shingle set, its sampled ``tokens`` and its ``paths``, one per run.
+
+    A sampled token is the low half of the least shingle under one hash function. Texts
+    without words have nulls.
+    """
+    hashes, owner = text_shingles(texts)
+    found, begin = np.unique(owner, return_index=True)
+    tokens = np.zeros((len(found), TOKENS), np.uint16)
+    result = pd.DataFrame({"node": None, "tokens": None, "paths": None}, index=range(len(texts)), dtype=object)
+    if not len(found):
+        return result
+    for k in range(TOKENS):
+        least = np.minimum.reduceat(hashes * _FACTORS[k] + _SHIFTS[k], begin)
+        tokens[:, k] = (least ^ (least >> np.uint32(16))).astype(np.uint16)
+    nodes = set_hashes(hashes, begin)
+    paths = (tokens[:, _PATHS].astype(np.int64) * 65_536 ** np.arange(FIRST_SPLITS)).sum(2) * 64 + np.arange(RUNS)
+    result.loc[found, "node"] = nodes
+    result.loc[found, "tokens"] = pd.Series([t.tobytes() for t in tokens], index=found)
+    result.loc[found, "paths"] = pd.Series(list(paths), index=found)
+    return result
+
+
+@F.pandas_udf(
+    StructType([StructField("node", LongType()), StructField("tokens", BinaryType()), StructField("paths", ArrayType(LongType()))])
+)
+def _signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for texts in batches:
+        yield pd.concat([signatures(g) for g in text_groups(texts)], ignore_index=True)
+
+
+@F.pandas_udf(StructType([StructField("node", LongType()), StructField("shingles", BinaryType())]))
+def _shingles(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for texts in batches:
+        rows = []
+        for group in text_groups(texts):
+            hashes, owner = text_shingles(group)
+            for one in np.split(hashes, np.searchsorted(owner, np.arange(1, len(group)))):
+                rows.append((int(set_hashes(one, np.array([0]))[0]) if len(one) else None, one.tobytes()))
+        yield pd.DataFrame(rows, columns=["node", "shingles"], dtype=object)
 
 
 def _matrix(tokens: pd.Series) -> np.ndarray:
@@ -88,28 +124,44 @@ def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((_matrix(a) == _matrix(b)).mean(1))
 
 
-def bucket_edges(tokens: np.ndarray, seed: int = 0, depth: int = 0) -> list[tuple[int, int]]:
-    """Pairs of rows that connect all candidates in a bucket.
+def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``labels`` after joining the groups of every pair ``a[i], b[i]``; a label is its group's least row."""
+    while True:
+        low = np.minimum(labels[a], labels[b])
+        if (labels[a] == low).all() and (labels[b] == low).all():
+            return labels
+        np.minimum.at(labels, labels[a], low)
+        np.minimum.at(labels, labels[b], low)
+        while (labels != labels[labels]).any():
+            labels = labels[labels]
+
+
+def bucket_groups(tokens: np.ndarray, seed: int = 0, depth: int = 0) -> np.ndarray:
+    """For each row the least row of its group, where groups connect all candidates in a bucket.
 
     A bucket above ``BRUTE_FORCE`` sets is split again on two sampled tokens, each set going
     down one path per token. A part that keeps half of the bucket is compared as it is.
     """
-    n, edges = len(tokens), []
+    n = len(tokens)
+    labels = np.arange(n)
     if n > BRUTE_FORCE and depth < 8:
         for token in np.random.default_rng([seed, depth, n]).choice(TOKENS, 2, replace=False):
             order = np.argsort(tokens[:, token], kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(tokens[order, token])) + 1):
                 if len(part) > 1:
+                    part = np.sort(part)
                     deeper = depth + 1 if len(part) < 0.5 * n else 8
-                    edges += [(int(part[i]), int(part[j])) for i, j in bucket_edges(tokens[part], seed, deeper)]
-        return edges
+                    labels = merge_labels(labels, part, part[bucket_groups(tokens[part], seed, deeper)])
+        return labels
     left = np.arange(n)
     while len(left) > 1:
         first, left = left[0], left[1:]
         alike = (tokens[left] == tokens[first]).mean(1)
-        edges += [(int(first), int(j)) for j in left[alike >= CANDIDATE]]
+        near = left[alike >= CANDIDATE]
+        if len(near):
+            labels = merge_labels(labels, np.full(len(near), first), near)
         left = left[alike < NEARLY_EQUAL]  # what is linked to those links to the first as well
-    return edges
+    return labels
 
 
 def candidate_edges(sets: DataFrame) -> DataFrame:
@@ -123,16 +175,16 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
     def compare(bucket: pd.DataFrame) -> pd.DataFrame:
         bucket = bucket.sort_values("node", ignore_index=True)
         nodes = bucket.node.to_numpy()
-        pairs = np.array(bucket_edges(_matrix(bucket.tokens)), np.int64).reshape(-1, 2)
-        return pd.DataFrame({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]}).drop_duplicates()
+        first = nodes[bucket_groups(_matrix(bucket.tokens))]
+        return pd.DataFrame({"a": first, "b": nodes})[first != nodes]
 
     rest = near.where(F.col("alike") < NEARLY_EQUAL).groupBy("path").applyInPandas(compare, "a long, b long")
     return near.where(F.col("alike") >= CANDIDATE).select(F.col("head").alias("a"), F.col("node").alias("b")).unionByName(rest)
 
 
-def similar_pairs(left: list[np.ndarray], right: list[np.ndarray] | None = None) -> np.ndarray:
-    """Boolean matrix of the sets with a Jaccard similarity of ``SIMILARITY`` or more."""
-    every = [np.asarray(s) for s in (left if right is None else left + right)]
+def similar_pairs(left: list[bytes], right: list[bytes] | None = None) -> np.ndarray:
+    """Boolean matrix of the shingle sets with a Jaccard similarity of ``SIMILARITY`` or more."""
+    every = [np.frombuffer(s, np.uint32) for s in (left if right is None else left + right)]
     sizes = np.array([len(s) for s in every])
     owner = np.repeat(np.arange(len(every)), sizes)
     codes, values = pd.factorize(np.concatenate(every))
@@ -198,10 +250,9 @@ def near_duplicate_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     alone in their class, as are documents without an id. Rows that share an id and a text are
     copies of each other.
     """
-    named = docs.select(column(doc_id).alias("doc_id"), F.array_distinct(shingles(column(text))).alias("shingles"))
-    node = F.when(F.col("doc_id").isNotNull() & (F.size("shingles") > 0), F.xxhash64(F.array_sort("shingles")))
-    signed = named.select("doc_id", node.alias("node"), _signature("shingles").alias("s"))
-    members = saved(signed.select("doc_id", "node", "s.*"), "join-members")
+    named = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
+    signed = named.select("doc_id", F.when(F.col("doc_id").isNotNull(), _signature("text")).alias("s"))
+    members = saved(signed.select("doc_id", "s.*"), "join-members")
     nodes = saved(
         members.where("node is not null").groupBy("node").agg(
             F.count("*").alias("copies"), F.min("doc_id").alias("owner"),
@@ -209,8 +260,12 @@ def near_duplicate_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str
         "join-nodes",
     )
     groups = connected_components(candidate_edges(nodes)).join(nodes.select("node", "copies", "owner"), "node")
-    whole = groups.join(named, F.col("owner") == F.col("doc_id")).where(node == F.col("node"))
-    links = group_links(whole.select("component", "node", "copies", "shingles"))
+    groups = saved(groups, "join-groups")
+    # Only candidates' texts are read again: few enough go to every executor, else the texts are shuffled.
+    few = groups.count() <= MAX_BROADCAST_NODES
+    whole = named.join(F.broadcast(groups) if few else groups, F.col("owner") == F.col("doc_id"))
+    whole = whole.select("component", "node", "copies", _shingles("text").alias("s")).where("node = s.node")
+    links = group_links(whole.select("component", "node", "copies", "s.shingles"))
     # A group compared in one task has its classes already; only blocks have to be put together.
     classes = links.select("node", F.col("a").alias("component"))
     if not links.where("high > 0").isEmpty():

@@ -27,42 +27,34 @@ import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.llm.hashing import BASE, SliceHashes, distinct, mix
 from sessionlens.llm.tables import column, saved
 from sessionlens.sources.tables import scratch_path
 
 WIDTH = 50
 GRAM = 25
-BLOCK_BYTES = 4_000_000
-SEGMENT = 4_000_000
-SHARDS_PER_GB = 32
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-SCRAMBLE = np.uint64(0xD6E8FEB86659FD93)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * SCRAMBLE
-    return x ^ (x >> np.uint64(29))
+BLOCK_BYTES = 2_000_000
+SEGMENT = 2_000_000
+SHARDS_PER_GB = 64
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``GRAM`` bytes from each position, by doubling: 25 = 16 + 8 + 1."""
-    power = BASE
     one = data.astype(np.uint64) + np.uint64(1)
     level, levels = one, {}
     for size in (1, 2, 4, 8):
-        level = level[:-size] * power + level[size:]
+        level = level[:-size] * np.uint64(pow(BASE, size, 1 << 64)) + level[size:]
         levels[2 * size] = level
-        power = power * power
-    by_8 = np.uint64(pow(int(BASE), 8, 1 << 64))
+    by_8 = np.uint64(pow(BASE, 8, 1 << 64))
     n = len(data) - GRAM + 1
-    return _mix((levels[16][:n] * by_8 + levels[8][16 : 16 + n]) * BASE + one[24 : 24 + n])
+    return mix((levels[16][:n] * by_8 + levels[8][16 : 16 + n]) * np.uint64(BASE) + one[24 : 24 + n])
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -94,24 +86,16 @@ class Block:
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.ends = np.cumsum([len(t) for t in texts])
         self.rank = np.unique(self.rows.doc_id.to_numpy(), return_inverse=True)[1]
-        # Prefix sums of byte * BASE**i give the hash of any slice.
-        n = len(self.data)
-        power = np.full(n + 1, BASE, np.uint64)
-        power[0] = 1
-        power = np.multiply.accumulate(power)
-        self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * power[:n], out=self.sums[1:])
-        power[1:] = INVERSE
-        self.back = np.multiply.accumulate(power)
         self.runs = self._find_runs()
 
     def _find_runs(self) -> Runs:
         parts = []
+        owner = np.repeat(np.arange(len(self.ends)), np.diff(self.ends, prepend=0))
         for begin in range(0, max(0, len(self.data) - WIDTH + 1), SEGMENT):
             piece = self.data[begin : begin + SEGMENT + WIDTH - 1]
             least = _least(_gram_hashes(piece), WIDTH - GRAM + 1)
             place = np.arange(begin, begin + len(least))
-            doc = np.searchsorted(self.ends, place, side="right")
+            doc = owner[begin : begin + len(least)]
             inside = place + WIDTH <= self.ends[doc]
             first = np.ones(len(least), bool)
             first[1:] = (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])
@@ -125,10 +109,9 @@ class Block:
         start, count, part, doc = (np.concatenate(x) for x in zip(*parts))
         return Runs(start, count, part, self.rank[doc])
 
-    def slices(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-        """A hash of ``length`` bytes from each ``start``."""
-        whole = (self.sums[start + length] - self.sums[start]) * self.back[start]
-        return _mix(whole + np.asarray(length).astype(np.uint64) * SCRAMBLE)
+    @cached_property
+    def hashes(self) -> SliceHashes:
+        return SliceHashes(self.data)
 
     def keys(self, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The entries to look up after ``answers`` of earlier rounds: key, document, first window, windows."""
@@ -139,13 +122,13 @@ class Block:
         start, count, doc = runs.start[chosen], runs.count[chosen], runs.doc[chosen]
         if not answers:
             return runs.part, doc, start, count
-        whole = self.slices(start, count + WIDTH - 1)
+        whole = self.hashes.of(start, count + WIDTH - 1)
         if len(answers) == 1:
             return whole, doc, start, count
         edge = ~known(whole, doc, answers[1])
         start, count, doc = start[edge], count[edge], doc[edge]
         each = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return self.slices(each, WIDTH), np.repeat(doc, count), each, np.ones(len(each), np.int64)
+        return self.hashes.of(each, WIDTH), np.repeat(doc, count), each, np.ones(len(each), np.int64)
 
     def repeats(self, answers: list[np.ndarray]) -> np.ndarray:
         """True for every byte to remove."""
@@ -203,7 +186,7 @@ def _scan_shard(anywhere: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
             if not results[-1].all():
                 family.add(batch[~results[-1]])
         if anywhere:
-            shared = np.unique(np.concatenate([b[r] for b, r in zip(batches, results)]))
+            shared = distinct(np.concatenate([b[r] for b, r in zip(batches, results)]))
             results = [np.isin(b, shared, assume_unique=True) for b in batches]
         return pd.DataFrame({
             "block": rows.block, "round": rows["round"], "shard": rows["shard"],
@@ -258,7 +241,7 @@ def remove_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: s
     def look_up(number: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         def entries(rows: pd.DataFrame, known_so_far: pd.DataFrame) -> pd.DataFrame:
             found = Block(rows).keys(_pad(_answers(known_so_far), number))[0] if len(rows) else np.zeros(0, np.uint64)
-            found = np.unique(found)
+            found = distinct(found)
             shard = (found >> shift).astype(np.int64)
             cuts = np.flatnonzero(np.diff(shard)) + 1
             parts = np.split(found, cuts) if len(found) else []

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from sessionlens.llm.texts import text_groups
+
 CHUNK = 256
-BATCH_CHARS = 2_000_000
 MAX_STATES = 100_000
 MAX_COMPARED = 12
 
@@ -268,7 +269,7 @@ def count_tokens(texts: list[str | None], spec: str) -> np.ndarray:
 def token_count(spark: SparkSession, text: Column, tokenizer_json: str) -> Column:
     """The number of tokens of each text under the tokenizer file ``tokenizer_json``, read once on the driver.
 
-    A text of any length is counted whole; a batch takes as many texts as fit ``BATCH_CHARS`` characters.
+    A text of any length is counted whole.
     """
     with open(tokenizer_json, encoding="utf-8") as file:
         spec = spark.sparkContext.broadcast(file.read())
@@ -276,15 +277,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer_json: str) -> Colum
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            group, size, done = [], 0, []
-            for text in texts:
-                if group and size + len(text or "") > BATCH_CHARS:
-                    done.append(count_tokens(group, spec.value))
-                    group, size = [], 0
-                group.append(text)
-                size += len(text or "")
-            if group:
-                done.append(count_tokens(group, spec.value))
+            done = [count_tokens(group, spec.value) for group in text_groups(texts)]
             yield pd.Series(np.concatenate(done) if done else np.zeros(0, np.int64))
 
     return count(text)
