@@ -158,6 +158,7 @@ def bucket_groups(tokens: np.ndarray, seed: int = 0, depth: int = 0) -> np.ndarr
         first, left = left[0], left[1:]
         alike = (tokens[left] == tokens[first]).mean(1)
         near = left[alike >= CANDIDATE]
+        near = near[labels[near] != labels[first]]
         if len(near):
             labels = merge_labels(labels, np.full(len(near), first), near)
         left = left[alike < NEARLY_EQUAL]  # what is linked to those links to the first as well

@@ -41,7 +41,7 @@ from sessionlens.sources.tables import scratch_path
 WIDTH = 50
 GRAM = 25
 BLOCK_BYTES = 2_000_000
-SEGMENT = 2_000_000
+SEGMENT = 262_144
 SHARDS_PER_GB = 64
 
 
@@ -90,7 +90,7 @@ class Block:
 
     def _find_runs(self) -> Runs:
         parts = []
-        owner = np.repeat(np.arange(len(self.ends)), np.diff(self.ends, prepend=0))
+        owner = np.repeat(np.arange(len(self.ends), dtype=np.int32), np.diff(self.ends, prepend=0))
         for begin in range(0, max(0, len(self.data) - WIDTH + 1), SEGMENT):
             piece = self.data[begin : begin + SEGMENT + WIDTH - 1]
             least = _least(_gram_hashes(piece), WIDTH - GRAM + 1)
