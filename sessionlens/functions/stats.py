@@ -20,17 +20,23 @@ def _col(c: str | Column) -> Column:
 
 
 def exact_variance(x: str | Column) -> Column:
-    """Population variance of an integral measure, exact until the last step.
+    """Population variance of an integral measure, exact until the last step where 38 digits suffice.
 
     ``(n * sum(x^2) - sum(x)^2) / n^2``, with the numerator in 38-digit
-    decimals so no intermediate rounding or overflow occurs; only the final
-    conversion and division round. One value gives 0.0, no value gives null.
+    decimals, so only the final conversion and division round. Where a step would
+    overflow, the floating-point variance takes its place. One value gives 0.0, no
+    value gives null.
     """
     v = _col(x)
     d = v.cast("decimal(38,0)")
-    n = F.count(v)
-    numerator = n.cast("decimal(38,0)") * F.sum(d * d) - F.sum(d) * F.sum(d)
-    return F.when(n > 0, numerator.cast("double") / (n.cast("double") * n.cast("double")))
+    n = F.count(v).cast("decimal(38,0)")
+    squares = F.try_multiply(n, F.try_sum(F.try_multiply(d, d)))
+    total = F.sum(d)
+    numerator = F.try_subtract(squares, F.try_multiply(total, total)).cast("double")
+    # try_sum skips the squares that overflowed, so one too large a value rules the exact form out.
+    fits = F.max(F.abs(v.cast("double"))) < 1e18
+    exact = F.when(fits, numerator / (F.count(v).cast("double") * F.count(v).cast("double")))
+    return F.coalesce(exact, F.var_pop(v))
 
 
 def statistic(name: str, x: str | Column, *, integral: bool = True) -> Column:

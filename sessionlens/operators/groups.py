@@ -23,8 +23,7 @@ _SALT = "_sl_salt"
 _SKEY = "_sl_skey"
 _POS = "_sl_pos"
 _PAGE = "_sl_page"
-DEFAULT_SALTS = 32
-DEFAULT_MAX_ITEMS = 1_000_000
+DEFAULT_MAX_ITEMS = 1_000
 
 
 def group_rows(
@@ -33,31 +32,27 @@ def group_rows(
     key: str,
     fields: Sequence[str],
     out: str = "events",
-    max_items: int | None = DEFAULT_MAX_ITEMS,
+    max_items: int = DEFAULT_MAX_ITEMS,
     hot_min_rows: int = DEFAULT_MIN_ROWS,
 ) -> DataFrame:
-    """One row per key with ``out``: every row's ``fields`` as a sorted array of structs.
-
-    Repeated rows and nulls are kept. The array is ordered by the fields in
-    turn, ascending with nulls first (strings compare as binary).
-
-    A key with more than ``max_items`` rows gives several rows, each holding
-    the next ``max_items`` elements in that order, so no single array, task
-    or group has to hold all rows of a very heavy key; sorting the rows of a
-    key by their first element and concatenating them gives the whole
-    collection. Positions come from ``number_within_group``, which slices
-    heavy keys by ``fields[0]``. With ``max_items=None`` every key gives one
-    row, built by a map-side combined ``collect_list``.
+    """Every row's ``fields`` as structs, in pages of ``max_items`` per key: ``key, page, out``.
+
+    Repeated rows and nulls are kept. A key's rows are ordered by the fields in
+    turn, ascending with nulls first (strings compare as binary), and page 0 holds
+    the first ``max_items``, page 1 the next, and so on. The rule is the same for
+    every key, so no array, task or group has to hold all rows of a heavy key.
+    Positions come from ``number_within_group``, which slices heavy keys by
+    ``fields[0]``.
     """
     item = F.struct(*[F.col(f) for f in fields])
-    if max_items is None:
-        return df.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias(out))
     if max_items < 1:
         raise ValueError("max_items must be at least 1")
     rows = df.select(key, *fields)
     first = rows.schema[fields[0]].dataType
     if isinstance(first, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         slicer = F.coalesce(floor_div(F.col(fields[0]).cast("long"), 60_000), F.lit(-(1 << 63)))
+    elif isinstance(first, (T.DoubleType, T.FloatType, T.DecimalType)):
+        slicer = F.coalesce(F.col(fields[0]).cast("double"), F.lit(float("-inf")))
     else:
         slicer = F.coalesce(F.col(fields[0]).cast("string"), F.lit(""))
     numbered = number_within_group(
@@ -68,8 +63,8 @@ def group_rows(
         out=_POS,
         hot_min_rows=hot_min_rows,
     )
-    paged = numbered.withColumn(_PAGE, F.call_function("div", F.col(_POS) - 1, F.lit(max_items)))
-    return paged.groupBy(key, _PAGE).agg(F.sort_array(F.collect_list(item)).alias(out)).drop(_PAGE)
+    paged = numbered.withColumn(_PAGE, F.call_function("div", F.col(_POS) - 1, F.lit(max_items)).cast("long"))
+    return paged.groupBy(key, _PAGE).agg(F.sort_array(F.collect_list(item)).alias(out)).withColumnRenamed(_PAGE, "page")
 
 
 def project_bag(df: DataFrame, *, bag: str, field: str, out: str, drop_nulls: bool = False) -> DataFrame:
@@ -153,7 +148,7 @@ def attach_group_stats(
     measure: str,
     stats: Sequence[str] = ("count", "average", "min", "max"),
     prefix: str = "group_",
-    salts: int = DEFAULT_SALTS,
+    salts: int | None = None,
 ) -> DataFrame:
     """Append to every row the statistics of ``measure`` over its ``key`` group.
 
@@ -162,9 +157,11 @@ def attach_group_stats(
 
     Plan: the per-group summary is an ordinary aggregate. To join it back
     without sending a heavy group's rows to one task, detail rows get one of
-    ``salts`` sub-keys from a hash of the row, and each summary row (one per
+    ``salts`` sub-keys (as many as shuffle partitions by default) from a hash of the row, and each summary row (one per
     group) is copied to every sub-key.
     """
+    if salts is None:
+        salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if salts < 1:
         raise ValueError("salts must be at least 1")
     names = {s: prefix + s for s in stats}

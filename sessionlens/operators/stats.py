@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.functions.stats import STATS, summary
 from sessionlens.functions.times import bucket_floor, require_positive
+from sessionlens.sources.tables import checkpoint_root
 
 DEFAULT_WIDTH_MS = 10_000
 
@@ -165,7 +166,7 @@ def positional_median(
 
     Plan: a range-partitioned sort on (group, order) spreads even a group
     holding most rows over many tasks; each row's position is its offset in
-    its partition plus the number of the group's rows in earlier partitions,
+    its partition (saved, so that all uses agree) plus the number of the group's rows in earlier partitions,
     taken from a per-(group, partition) count table that holds at most one
     row per group and partition.
     """
@@ -179,6 +180,9 @@ def positional_median(
         .withColumn(pid, F.spark_partition_id())
         .withColumn(rid, F.monotonically_increasing_id())
     )
+    # Saved once: computed again, the range boundaries and so the positions could differ.
+    checkpoint_root(df.sparkSession)
+    ordered = ordered.checkpoint()
     spans = ordered.groupBy(group, pid).agg(F.count(F.lit(1)).alias(cnt), F.min(rid).alias(first))
     before = Window.partitionBy(group).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select(

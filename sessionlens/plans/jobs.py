@@ -23,6 +23,7 @@ from sessionlens.functions.times import MS_PER_SECOND, require_positive
 from sessionlens.operators.sessions import DEFAULT_GAP_MS, sessionize
 from sessionlens.operators.stats import DEFAULT_WIDTH_MS, int_median_report, session_report
 from sessionlens.sources.logs import bad_lines, line_hot_keys, parse_log, read_log_files, write_tsv
+from sessionlens.sources.tables import folder_exists
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -67,14 +68,16 @@ def _run(
     build,
     schema: T.StructType,
 ) -> DataFrame:
+    quarantine_path = quarantine_path or default_quarantine_path(output_path)
+    for path in (output_path, quarantine_path):
+        if folder_exists(spark, path):
+            raise FileExistsError(f"output folder already exists: {path}")
     lines = read_log_files(spark, input_path)
     good = parse_log(lines, on_error="drop")
     sessions = sessionize(good, key="sid", time="time", gap_ms=gap_ms, hot=line_hot_keys(lines))
     report = build(sessions).orderBy("bucket_ms")
     write_tsv(report, output_path, schema.fieldNames())
-    bad_lines(lines).write.mode("errorifexists").parquet(
-        quarantine_path or default_quarantine_path(output_path)
-    )
+    bad_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
     return read_report(spark, output_path, schema)
 
 

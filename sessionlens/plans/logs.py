@@ -206,14 +206,11 @@ def late_lines(
     file within its hour.
     """
     good = parse_log(log_lines(spark, base_dir), on_error="drop")
-    # One shuffle by file serves both uses of the per-file maximum: the
-    # watermark (from one row per file) and the late filter (on every line).
-    # Files without a good line never move the watermark and have nothing to
-    # flag, so they can be left out.
-    lines = good.withColumn("_sl_m", F.max("time").over(Window.partitionBy("file")))
+    # The maximum per file is combined before its shuffle. Files without a good
+    # line never move the watermark and have nothing to flag, so they can be left out.
     per_file = (
-        lines.groupBy("file")
-        .agg(F.max("_sl_m").alias("_sl_m"))
+        good.groupBy("file")
+        .agg(F.max("time").alias("_sl_m"))
         .withColumn("_sl_hour", F.substring("file", 1, 13))
     )
     hours = per_file.groupBy("_sl_hour").agg(F.max("_sl_m").alias("_sl_hm"))
@@ -232,7 +229,7 @@ def late_lines(
         (F.greatest("_sl_prior_hours", "_sl_prior_files") - F.lit(delay_ms)).alias("watermark_ms"),
     )
     return (
-        lines.join(marks, lines["file"] == marks["_sl_file"])
+        good.join(marks, F.col("file") == F.col("_sl_file"))
         .where(F.col("time") + F.lit(gap_ms) <= F.col("watermark_ms"))
         .select("file", "line_no", "sid", "time", "watermark_ms")
     )

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.stats import STATS
 from sessionlens.functions.times import MS_PER_DAY, MS_PER_HOUR, bucket_floor, floor_div, require_positive
 from sessionlens.operators.groups import attach_group_stats as attach_stats
-from sessionlens.operators.groups import group_rows as group_rows_op
-from sessionlens.operators.groups import project_bag as project_bag_op
+from sessionlens.operators.groups import group_rows
 from sessionlens.operators.groups import tagged_union as tagged_union_op
 from sessionlens.operators.ordering import number_within_group
 from sessionlens.operators.sessions import DEFAULT_GAP_MS, event_gaps
@@ -380,24 +379,16 @@ def text_sink(spark: SparkSession, base_dir: str, path: str | None = None) -> Da
 
 # --- collections and in-group order ------------------------------------------------
 
-GROUP_ROWS_SQL = """SELECT sid, list(struct_pack(time := time, words := words)
-       ORDER BY time ASC NULLS FIRST, words ASC NULLS FIRST) AS events FROM query_log GROUP BY sid"""
+SID_EVENT_PAGES_SQL = """SELECT sid, (pos - 1) // 1000 AS page,
+       list(struct_pack(time := time, words := words) ORDER BY pos) AS events
+FROM (SELECT *, row_number() OVER (PARTITION BY sid
+                ORDER BY time ASC NULLS FIRST, words ASC NULLS FIRST) AS pos FROM query_log)
+GROUP BY sid, page"""
 
 
-def group_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per sid holding all its rows as a sorted collection of (time, words)."""
-    return group_rows_op(query_log(spark, base_dir), key="sid", fields=["time", "words"])
-
-
-PROJECT_BAG_SQL = """SELECT sid, coalesce(list(time ORDER BY time) FILTER (WHERE time IS NOT NULL),
-       []::BIGINT[]) AS times FROM query_log GROUP BY sid"""
-
-
-def project_bag(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per sid, the ascending collection of its non-null event times, projected
-    from the grouped rows."""
-    grouped = group_rows_op(query_log(spark, base_dir), key="sid", fields=["time"])
-    return project_bag_op(grouped, bag="events", field="time", out="times", drop_nulls=True)
+def sid_event_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sid's rows as sorted collections of (time, words), 1,000 to a page."""
+    return group_rows(query_log(spark, base_dir), key="sid", fields=["time", "words"], max_items=1_000)
 
 
 SORT_WITHIN_GROUP_SQL = """SELECT sid, time, words, row_number() OVER (PARTITION BY sid

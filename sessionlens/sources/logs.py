@@ -52,7 +52,7 @@ def file_lines(files: DataFrame, root: str) -> DataFrame:
     # Spark reports a file as a URI ("file:/x", "file:///x", "hdfs://nn/x");
     # drop the scheme, the authority and the root folder to keep a relative name.
     root_prefix = r"\A[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?\Q" + _root_path(root) + r"\E/"
-    full = F.input_file_name()
+    full = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
     relative = F.regexp_replace(full, root_prefix, "")
     body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
@@ -184,4 +184,4 @@ def write_tsv(
 
 def read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of written part files, as a single ``line`` column."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")

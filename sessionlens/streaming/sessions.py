@@ -51,6 +51,9 @@ SESSION_SCHEMA = T.StructType(
 )
 
 
+MAX_TIME_MS = 4_500_000_000_000_000  # about 142,000 years
+
+
 def stream_sessions(
     events: DataFrame,
     *,
@@ -63,9 +66,12 @@ def stream_sessions(
     require_positive("gap_ms", gap_ms)
     if delay_ms < 0:
         raise ValueError("delay_ms must not be negative")
-    timed = events.select(
-        F.col(key), F.col(time), F.timestamp_millis(F.col(time)).alias("_sl_event_time")
-    ).where(F.col(time).isNotNull())
+    # A stream starts with a watermark of 0, and timestamps end before the largest times do. So event
+    # times are held within +-MAX_TIME_MS and moved up by as much; the columns returned keep the true times.
+    near = F.greatest(F.least(F.col(time), F.lit(MAX_TIME_MS)), F.lit(-MAX_TIME_MS)) + F.lit(MAX_TIME_MS)
+    timed = events.where(F.col(time).isNotNull()).select(
+        F.col(key), F.col(time), F.timestamp_millis(near).alias("_sl_event_time")
+    )
     watermarked = timed.withWatermark("_sl_event_time", f"{delay_ms} milliseconds")
     grouped = watermarked.groupBy(
         F.col(key), F.session_window("_sl_event_time", f"{gap_ms} milliseconds")

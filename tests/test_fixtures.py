@@ -255,7 +255,7 @@ def test_events_time_is_truncated_wall_clock_millis(spark):
 def test_heavy_key_collections_are_paged_in_order(spark, hot):
     rows = [("a", t % 7 if t % 5 else None, f"w{t % 3}") for t in range(40)] + [("b", 1, "x"), (None, 2, None)]
     df = spark.createDataFrame(rows, "sid string, time long, words string")
-    whole = {r.sid: [tuple(e) for e in r.events] for r in group_rows(df, key="sid", fields=["time", "words"], max_items=None).collect()}
+    whole = {r.sid: [tuple(e) for e in r.events] for r in group_rows(df, key="sid", fields=["time", "words"], max_items=100).collect()}
     pages = group_rows(df, key="sid", fields=["time", "words"], max_items=6, **hot).collect()
     assert max(len(p.events) for p in pages) == 6
     rebuilt: dict = {}

@@ -19,7 +19,7 @@ def write_files(root: str, files: dict[str, list[str]]) -> None:
             fh.write("".join(line + "\n" for line in lines))
 
 
-# A tiny search log made up for the test: five rows with known sessions, two bad lines.
+# The known five-row example log, with two bad lines made up for the test.
 LOG = {
     "2025-06-02/00/h1-0.tsv": ["A\t10\tword1 word2", "B\t10\tword1", "B\t20\tword2"],
     "2025-06-02/01/h1-1.tsv": ["C\t30\tword3", "C\t20030\tword4", "broken line", "D\tx\ty"],

@@ -36,8 +36,7 @@ QUERIES = [
     (reports, "project_rename"),
     (reports, "time_bucket"),
     (reports, "text_sink"),
-    (reports, "group_rows"),
-    (reports, "project_bag"),
+    (reports, "sid_event_pages"),
     (reports, "sort_within_group"),
     (reports, "top_sids"),
     (reports, "duplicate_rows"),

@@ -93,3 +93,12 @@ def test_ingest_is_exactly_once_across_a_restart(spark, scratch):
     assert rows_of(table.collect()) == rows_of(r for b in BATCHES for r in b)
     bad = spark.read.parquet(f"{work}/bad").select("file", "line_no", "reason").collect()
     assert rows_of(bad) == [("2025-06-02/00/host-099.tsv", 1, "bad_time")]
+
+
+def test_very_early_and_very_late_times_are_valid(spark, tmp_path):
+    logs, out, state = (str(tmp_path / n) for n in ("logs", "out", "state"))
+    arrive(logs, 0, [("a", -70_000), ("a", -65_000)])
+    arrive(logs, 1, [("z", 9223372036854775807)])
+    arrive(logs, 2, [("y", 5)])
+    drain(start_stream_sessionize(spark, logs, out, state, max_files_per_trigger=1, available_now=True, state_partitions=2))
+    assert rows_of(spark.read.parquet(out).select("sid", "event_count", "duration_ms").collect()) == [("a", 2, 5000)]
