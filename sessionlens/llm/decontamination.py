@@ -16,13 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.llm.hashing import BASE
 from sessionlens.llm.tables import column, free_name
 from sessionlens.llm.texts import BATCH_CHARS, plain_codes
 
 Q = 10
 EDIT_RATE = 0.08
 MAX_INDEX_BYTES = 8_000_000
-MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def plain(text: str) -> np.ndarray:
@@ -37,9 +37,7 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ``Q`` characters from each position."""
     if len(codes) < Q:
         return np.zeros(0, np.uint64)
-    power = [MIX]
-    for _ in range(2):
-        power.append(power[-1] * power[-1])
+    power = [np.uint64(pow(BASE, size, 1 << 64)) for size in (1, 2, 4)]
     one = codes.astype(np.uint64)
     two = one[:-1] * power[0] + one[1:]
     four = two[:-2] * power[1] + two[2:]

@@ -39,22 +39,19 @@ from sessionlens.llm.tables import column, saved
 from sessionlens.sources.tables import scratch_path
 
 WIDTH = 50
-GRAM = 25
+GRAM = 32  # a power of two
 BLOCK_BYTES = 2_000_000
 SEGMENT = 262_144
 SHARDS_PER_GB = 64
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` bytes from each position, by doubling: 25 = 16 + 8 + 1."""
-    one = data.astype(np.uint64) + np.uint64(1)
-    level, levels = one, {}
-    for size in (1, 2, 4, 8):
+    """A hash of the ``GRAM`` bytes from each position, by doubling."""
+    level, size = data.astype(np.uint64) + np.uint64(1), 1
+    while size < GRAM:
         level = level[:-size] * np.uint64(pow(BASE, size, 1 << 64)) + level[size:]
-        levels[2 * size] = level
-    by_8 = np.uint64(pow(BASE, 8, 1 << 64))
-    n = len(data) - GRAM + 1
-    return mix((levels[16][:n] * by_8 + levels[8][16 : 16 + n]) * np.uint64(BASE) + one[24 : 24 + n])
+        size *= 2
+    return mix(level)
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
