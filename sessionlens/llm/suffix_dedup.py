@@ -1,12 +1,13 @@
 """Removal of long passages that an earlier document already holds, exact to the byte.
 
 A repeat is a string of ``WIDTH`` bytes that also starts in a document with a smaller
-id. Documents are cut into blocks in the order of their ids. Each block is a batch for
-a logarithmic family of suffix arrays: its suffixes, as sorted fingerprints, are
-merge-scanned against the levels of all earlier blocks, then join the family, where
-levels of like size are merged, so an entry is moved a logarithmic number of times.
-The family is split by fingerprint over many tasks, each block sends an entry once
-however often it occurs in the block, and what comes back is one bit per entry.
+id. Documents are cut into blocks in the order of their ids, and those into pieces that
+fit a task's memory many times. Each piece is a batch for a logarithmic family of
+suffix arrays: its suffixes, as sorted fingerprints, are merge-scanned against the
+levels of all earlier pieces, then join the family, where levels of like size are
+merged, so an entry is moved a logarithmic number of times.
+The family is split by fingerprint over many tasks, each piece sends an entry once
+however often it occurs there, and what comes back is one bit per entry.
 
 A suffix at every byte would be many times the text, so three rounds narrow them down:
 
@@ -17,7 +18,7 @@ A suffix at every byte would be many times the text, so three rounds narrow them
    long passage all runs are.
 3. What remains lies at the edges of passages. There every single window is looked up.
 
-Fingerprints have 64 bits.
+Fingerprints have 64 bits; those of the first step, which only narrows down, have fewer.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ from sessionlens.sources.tables import scratch_path
 
 WIDTH = 50
 GRAM = 32  # a power of two
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 16_000_000  # one stored file each
+PIECE_CHARS = 2_000_000
 SEGMENT = 262_144
 SHARDS_PER_GB = 64
 
@@ -66,7 +68,7 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass
 class Runs:
-    """Runs of neighbouring windows in the joined bytes of a block's documents."""
+    """Runs of neighbouring windows in the joined bytes of a piece's documents."""
 
     start: np.ndarray
     count: np.ndarray
@@ -74,11 +76,21 @@ class Runs:
     doc: np.ndarray
 
 
-class Block:
-    """The documents of a block, joined in the order of their ids; equal ids count as one document."""
+def cut_block(rows: pd.DataFrame) -> list[pd.DataFrame]:
+    """A block's documents in the order of their ids, in pieces of about ``PIECE_CHARS``; equal ids stay together."""
+    rows = rows.sort_values("doc_id", ignore_index=True)
+    sizes = np.array([len(t) if t else 0 for t in rows.text], np.int64)
+    first = np.unique(rows.doc_id.to_numpy(), return_index=True, return_inverse=True)
+    piece = (np.cumsum(sizes) - sizes)[first[1]][first[2]] // PIECE_CHARS
+    return [rows.iloc[at] for at in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(piece)) + 1)]
 
-    def __init__(self, rows: pd.DataFrame):
-        self.rows = rows.sort_values("doc_id", ignore_index=True)
+
+class Piece:
+    """The documents of a piece, joined in the order of their ids; equal ids count as one document."""
+
+    def __init__(self, rows: pd.DataFrame, part_bits: int = 64):
+        self.part_bits = part_bits
+        self.rows = rows
         texts = [t.encode("utf-8", "surrogatepass") if t else b"" for t in self.rows.text]
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.ends = np.cumsum([len(t) for t in texts])
@@ -99,7 +111,9 @@ class Block:
             at = np.flatnonzero(first & inside)
             # A run ends before the next one starts, or where windows would leave the document.
             until = np.minimum(np.append(np.flatnonzero(first), len(least))[np.cumsum(first)[at]] + begin, self.ends[doc[at]] - WIDTH + 1)
-            parts.append((place[at], until - place[at], least[at], doc[at]))
+            # Least values are small ones, so they are spread again before they choose a shard.
+            part = mix(least[at]) >> np.uint64(64 - self.part_bits)
+            parts.append((place[at], until - place[at], part, doc[at]))
         if not parts:
             none = np.zeros(0, np.int64)
             return Runs(none, none, none.astype(np.uint64), none)
@@ -141,7 +155,7 @@ class Block:
 def known(keys: np.ndarray, doc: np.ndarray, answer: np.ndarray, anywhere: bool = False) -> np.ndarray:
     """Whether an earlier document (or, ``anywhere``, any other one) holds each key.
 
-    ``answer`` says it of other blocks, by the order of the distinct keys; ``doc`` is not decreasing.
+    ``answer`` says it of other pieces, by the order of the distinct keys; ``doc`` is not decreasing.
     """
     _, first, group = np.unique(keys, return_index=True, return_inverse=True)
     earlier = doc > doc[first][group]
@@ -152,6 +166,13 @@ def known(keys: np.ndarray, doc: np.ndarray, answer: np.ndarray, anywhere: bool
     return earlier | answer[group]
 
 
+def holds(level: np.ndarray, batch: np.ndarray) -> np.ndarray:
+    """Which entries of a sorted ``batch`` the sorted ``level`` holds."""
+    if not len(level):
+        return np.zeros(len(batch), bool)
+    return level[np.minimum(np.searchsorted(level, batch), len(level) - 1)] == batch
+
+
 class LevelFamily:
     """Sorted arrays of fingerprints whose sizes grow geometrically."""
 
@@ -162,8 +183,7 @@ class LevelFamily:
         """Which entries of a sorted batch the family holds."""
         found = np.zeros(len(batch), bool)
         for level in self.levels:
-            at = np.searchsorted(level, batch)
-            found |= level[np.minimum(at, len(level) - 1)] == batch
+            found |= holds(level, batch)
         return found
 
     def add(self, batch: np.ndarray) -> None:
@@ -175,38 +195,35 @@ class LevelFamily:
 
 def _scan_shard(anywhere: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def scan(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("block", ignore_index=True)
+        rows = rows.sort_values(["block", "piece"], ignore_index=True)
         family, results = LevelFamily(), []
-        batches = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+        batches = [np.frombuffer(k, np.uint32 if anywhere else np.uint64) for k in rows["keys"]]
         for batch in batches:
             results.append(family.scan(batch))
             if not results[-1].all():
                 family.add(batch[~results[-1]])
         if anywhere:
             shared = distinct(np.concatenate([b[r] for b, r in zip(batches, results)]))
-            results = [np.isin(b, shared, assume_unique=True) for b in batches]
+            results = [holds(shared, b) for b in batches]
         return pd.DataFrame({
-            "block": rows.block, "round": rows["round"], "shard": rows["shard"],
+            "block": rows.block, "piece": rows.piece, "round": rows["round"], "shard": rows["shard"],
             "size": [len(b) for b in batches], "bits": [np.packbits(r).tobytes() for r in results],
         })
 
     return scan
 
 
-def _answers(rows: pd.DataFrame) -> list[np.ndarray]:
-    """One array of flags per finished round, in the order of the distinct keys."""
+def _answers(rows: pd.DataFrame, piece: int, rounds: int) -> list[np.ndarray]:
+    """A piece's flags of each finished round, in the order of its distinct keys; none where it looked nothing up."""
+    rows = rows[rows.piece == piece].sort_values("shard")
     result = []
-    for _, part in rows.sort_values(["round", "shard"]).groupby("round"):
+    for number in range(rounds):
+        part = rows[rows["round"] == number]
         flags = [np.unpackbits(np.frombuffer(b, np.uint8), count=n) for b, n in zip(part.bits, part["size"])]
-        result.append(np.concatenate(flags).astype(bool))
+        result.append(np.concatenate([np.zeros(0, np.uint8), *flags]).astype(bool))
     return result
 
 
-def _pad(answers: list[np.ndarray], rounds: int) -> list[np.ndarray]:
-    """Rounds in which a block had nothing to look up are missing at the end."""
-    return answers + [np.zeros(0, bool)] * (rounds - len(answers))
-
-
 def remove_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, removed``.
 
@@ -220,7 +237,9 @@ def remove_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: s
     size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     shards = 1 << max(2, math.ceil(math.log2(SHARDS_PER_GB * size / 1e9 + 1)))
-    shift = np.uint64(64 - int(math.log2(shards)))
+    shard_bits = int(math.log2(shards))
+    # The first round only narrows down, so there 32 bits tell the entries of a shard apart.
+    part_bits = min(64, 32 + shard_bits)
     # Bucketed by block, so the rounds read the text where it lies and only answers are shuffled.
     table = f"passage_blocks_{uuid.uuid4().hex}"
     (
@@ -232,39 +251,40 @@ def remove_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: s
         .saveAsTable(table)
     )
     stored = spark.table(table).groupBy("block")
-    schema = "block int, round int, shard int, size long, bits binary"
+    schema = "block int, piece int, round int, shard int, size long, bits binary"
     answers = spark.createDataFrame([], schema)
 
     def look_up(number: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         def entries(rows: pd.DataFrame, known_so_far: pd.DataFrame) -> pd.DataFrame:
-            found = Block(rows).keys(_pad(_answers(known_so_far), number))[0] if len(rows) else np.zeros(0, np.uint64)
-            found = distinct(found)
-            shard = (found >> shift).astype(np.int64)
-            cuts = np.flatnonzero(np.diff(shard)) + 1
-            parts = np.split(found, cuts) if len(found) else []
-            return pd.DataFrame({
-                "block": [int(rows.block.iloc[0])] * len(parts), "round": [number] * len(parts),
-                "shard": [int(p[0] >> shift) for p in parts], "keys": [p.tobytes() for p in parts],
-            })
+            sent = []
+            for n, piece in enumerate(cut_block(rows)):
+                found = distinct(Piece(piece, part_bits).keys(_answers(known_so_far, n, number))[0])
+                shard = (found >> np.uint64((64 if number else part_bits) - shard_bits)).astype(np.int64)
+                found = found if number else found.astype(np.uint32)
+                first = np.flatnonzero(np.diff(shard, prepend=-1))
+                for at, keys in zip(first, np.split(found, first[1:])):
+                    sent.append((rows.block.iloc[0], n, number, shard[at], keys.tobytes()))
+            return pd.DataFrame(sent, columns=["block", "piece", "round", "shard", "keys"])
 
         return entries
 
     for number in range(3):
         entries = stored.cogroup(answers.groupBy("block")).applyInPandas(
-            look_up(number), "block int, round int, shard int, keys binary"
+            look_up(number), "block int, piece int, round int, shard int, keys binary"
         )
         scanned = entries.groupBy("shard").applyInPandas(_scan_shard(anywhere=number == 0), schema)
         answers = answers.unionByName(saved(scanned, "passage-answers"))
 
     def finish(rows: pd.DataFrame, known_so_far: pd.DataFrame) -> pd.DataFrame:
-        block = Block(rows)
-        gone = block.repeats(_pad(_answers(known_so_far), 3))
         result = []
-        for name, begin, end in zip(block.rows.doc_id, np.append(0, block.ends), block.ends):
-            mask = gone[begin:end]
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], mask.view(np.int8), [0]]))).reshape(-1, 2)
-            kept = hashlib.sha256(block.data[begin:end][~mask].tobytes()).hexdigest()
-            result.append((name, end - begin, int(mask.sum()), len(edges), kept, edges.tolist()))
+        for n, part in enumerate(cut_block(rows)):
+            piece = Piece(part, part_bits)
+            gone = piece.repeats(_answers(known_so_far, n, 3))
+            for name, begin, end in zip(piece.rows.doc_id, np.append(0, piece.ends), piece.ends):
+                mask = gone[begin:end]
+                edges = np.flatnonzero(np.diff(np.concatenate([[0], mask.view(np.int8), [0]]))).reshape(-1, 2)
+                kept = hashlib.sha256(piece.data[begin:end][~mask].tobytes()).hexdigest()
+                result.append((name, end - begin, int(mask.sum()), len(edges), kept, edges.tolist()))
         return pd.DataFrame(result, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"])
 
     kind = dict(slim.dtypes)["doc_id"]
