@@ -21,27 +21,43 @@ import os
 from urllib.parse import urlparse
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.lines import bad_reason, field, n_fields, parsed_time, split_fields
 from sessionlens.operators.skew import DEFAULT_MIN_ROWS, HotKeys, hot_keys
 
 POLICIES = ("fail", "drop", "null")
+MAX_BROADCAST_FILES = 100_000  # one short row per file part goes to every executor
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of every log file under ``path``: ``file, line_no, line``.
 
     Files are headerless tab-separated text with no quote character. ``file``
-    is the path relative to ``path``; ``line_no`` is 1-based. Each file is
-    read whole by one task (a log file is rotated every few hundred lines),
-    which is what makes exact line numbers possible. Line breaks are ``\\n``
-    or ``\\r\\n``; a final line break does not start an extra line.
+    is the path relative to ``path``; ``line_no`` is 1-based. A large file is
+    read in parts by several tasks: a line's number is its place in its part
+    plus the number of lines in earlier parts, which a first pass counts. Line
+    breaks are ``\\n`` or ``\\r\\n``; a final line break does not start an extra line.
     """
     root = path.rstrip("/")
-    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    return file_lines(files, root)
+    text = spark.read.option("recursiveFileLookup", "true").text(root, lineSep="\n")
+    # Row ids are consecutive inside a part, as both passes read the same parts.
+    placed = text.select(
+        _relative_name(root).alias("file"),
+        F.input_file_block_start().alias("_sl_part"),
+        F.monotonically_increasing_id().alias("_sl_row"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    parts = placed.groupBy("file", "_sl_part").agg(F.min("_sl_row").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("_sl_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    shifts = parts.select("file", "_sl_part", (before - F.col("first") + 1).alias("_sl_shift"))
+    if len(text.inputFiles()) <= MAX_BROADCAST_FILES:
+        shifts = F.broadcast(shifts)
+    return placed.join(shifts, ["file", "_sl_part"]).select(
+        "file", (F.col("_sl_row") + F.col("_sl_shift")).alias("line_no"), "line"
+    )
 
 
 def file_lines(files: DataFrame, root: str) -> DataFrame:
@@ -49,11 +65,7 @@ def file_lines(files: DataFrame, root: str) -> DataFrame:
 
     Works on batch and streaming reads of ``text(..., wholetext=True)``.
     """
-    # Spark reports a file as a URI ("file:/x", "file:///x", "hdfs://nn/x");
-    # drop the scheme, the authority and the root folder to keep a relative name.
-    root_prefix = r"\A[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?\Q" + _root_path(root) + r"\E/"
-    full = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
-    relative = F.regexp_replace(full, root_prefix, "")
+    relative = _relative_name(root)
     body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
         F.split(body, r"\r?\n", -1)
@@ -63,6 +75,17 @@ def file_lines(files: DataFrame, root: str) -> DataFrame:
     )
 
 
+def _relative_name(root: str) -> Column:
+    """The path of the file being read, relative to ``root``.
+
+    Spark reports a file as a URI ("file:/x", "file:///x", "hdfs://nn/x"), so
+    the scheme, the authority and the root folder are dropped.
+    """
+    root_prefix = r"\A[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?\Q" + _root_path(root) + r"\E/"
+    full = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(full, root_prefix, "")
+
+
 def _root_path(root: str) -> str:
     """The path part of a folder given as a plain path or a URI, without a final slash."""
     if "://" in root or root.startswith("file:"):

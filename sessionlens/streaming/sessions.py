@@ -12,7 +12,7 @@ Two queries with a table between them:
    arriving within the gap after a session that was already written starts
    its own session.
 2. ``start_stream_bucket_stats`` reads that table as a stream and keeps the
-   per-duration-bucket report in state, rewriting the report table after
+   per-duration-bucket report in state, writing a new report after
    every micro-batch (complete output). Buckets are few, so the state stays
    small.
 
@@ -35,9 +35,11 @@ from sessionlens.functions.times import require_positive
 from sessionlens.operators.sessions import DEFAULT_GAP_MS
 from sessionlens.operators.stats import DEFAULT_WIDTH_MS, session_report
 from sessionlens.sources.logs import parse_log
+from sessionlens.sources.tables import remove_folder
 from sessionlens.streaming.logs import apply_trigger, read_log_stream
 
 DEFAULT_DELAY_MS = 10_000
+KEPT_REPORTS = 10
 SINGLE_STATEFUL_OPERATOR = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 SESSION_SCHEMA = T.StructType(
@@ -170,17 +172,23 @@ def start_stream_bucket_stats(
 ) -> StreamingQuery:
     """Keep the duration-bucket report of a growing sessions table up to date.
 
-    After every micro-batch the whole report replaces the report table. The
-    result equals the batch report over the sessions read so far, whatever
-    the batches.
+    Every micro-batch writes the whole report into a folder of its own, and
+    ``read_stream_report`` reads the newest complete one, so a reader never meets
+    a half-written report. Of the folders written since the query started the
+    last ``KEPT_REPORTS`` stay. The result equals the batch report over the
+    sessions read so far, whatever the batches.
     """
     require_positive("width_ms", width_ms)
     sessions = spark.readStream.schema(SESSION_SCHEMA).parquet(sessions_dir)
     report = session_report(sessions, width_ms=width_ms)
-    target = report_dir.rstrip("/")
+    written: list[str] = []
 
     def write_report(batch: DataFrame, batch_id: int) -> None:
+        target = f"{report_dir.rstrip('/')}/batch-{batch_id:012d}"
         batch.write.mode("overwrite").parquet(target)
+        written.append(target)
+        if len(written) > KEPT_REPORTS:
+            remove_folder(spark, written.pop(0))
 
     writer = (
         report.writeStream.outputMode("complete")
@@ -191,6 +199,16 @@ def start_stream_bucket_stats(
         return apply_trigger(writer, available_now, processing_time).start()
 
 
+def read_stream_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The newest complete report that ``start_stream_bucket_stats`` wrote under ``report_dir``."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{report_dir.rstrip('/')}/batch-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    complete = [mark.getPath().getParent().toString() for mark in found or []]
+    if not complete:
+        raise FileNotFoundError(f"no complete report in {report_dir}")
+    return spark.read.parquet(max(complete))
+
+
 @dataclass
 class SessionStatsStream:
     """Locations of the streaming job's tables and checkpoints under one folder."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import rows_of
 from sessionlens.plans.jobs import run_int_median_job, run_session_stats_job
@@ -91,6 +92,22 @@ def test_line_breaks_and_empty_files(spark, scratch):
     )
 
 
+def test_large_file_is_read_in_parts(spark, scratch):
+    # Files made up for the test; a folder name with a space must survive too.
+    files = {"a b/big.tsv": [f"A\t{i}\t{'x' * (i % 17)}" for i in range(3000)], "small.tsv": ["B\t1\ty"]}
+    write_files(scratch, files)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = read_log_files(spark, scratch)
+        tasks = lines.where("file like 'a b/%'").select(F.spark_partition_id()).distinct().count()
+        got = {(r.file, r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 3
+    assert got == {(f, i + 1): line for f, rows in files.items() for i, line in enumerate(rows)}
+
+
 def test_job_command_line(spark, scratch):
     from sessionlens.plans.jobs import INT_MEDIAN_REPORT_SCHEMA, main, read_report
 

@@ -14,7 +14,12 @@ import pytest
 
 from helpers import rows_of
 from sessionlens.streaming.logs import read_ingested, start_log_ingest
-from sessionlens.streaming.sessions import run_session_stats_stream, start_stream_bucket_stats, start_stream_sessionize
+from sessionlens.streaming.sessions import (
+    read_stream_report,
+    run_session_stats_stream,
+    start_stream_bucket_stats,
+    start_stream_sessionize,
+)
 
 BATCHES = [
     [("a", 1000000)],
@@ -54,7 +59,9 @@ def test_stream_sessions_and_report_across_restarts(spark, scratch):
     assert rows_of(sessions.collect()) == [("a", 1, 0), ("a", 2, 60000), ("b", 2, 1), ("c", 1, 0)]
 
     drain(start_stream_bucket_stats(spark, f"{work}/sessions", f"{work}/report", f"{work}/rcp", available_now=True))
-    report = rows_of(spark.read.parquet(f"{work}/report").collect())
+    # A later report that was cut off while it was written, made up for the test, is not read.
+    os.makedirs(f"{work}/report/batch-999999999999")
+    report = rows_of(read_stream_report(spark, f"{work}/report").collect())
     assert [r[:2] for r in report] == [(0, 3), (60000, 1)]
     assert report[0][2] == pytest.approx(4 / 3) and report[0][3] == pytest.approx(2 / 9)
     assert report[0][4:] == (1.0, 1, 2) and report[1][2:] == (2.0, 0.0, 2.0, 2, 2)
@@ -73,7 +80,7 @@ def test_stream_job_in_one_run(spark, scratch):
         output_partitions=1,
         available_now=True,
     )
-    assert [r[:2] for r in rows_of(spark.read.parquet(layout.report_dir).collect())] == [(0, 3), (60000, 1)]
+    assert [r[:2] for r in rows_of(read_stream_report(spark, layout.report_dir).collect())] == [(0, 3), (60000, 1)]
     written = [f for f in os.listdir(layout.sessions_dir) if f.endswith(".parquet")]
     assert 0 < len(written) <= len(BATCHES) + 1
 
