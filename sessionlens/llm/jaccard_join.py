@@ -115,6 +115,10 @@ def _shingles(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["node", "shingles"], dtype=object)
 
 
+# Otherwise a filter on its result would compute every text's shingles a second time.
+_shingles = _shingles.asNondeterministic()
+
+
 def _matrix(tokens: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(tokens), np.uint16).reshape(-1, TOKENS)
 
@@ -208,12 +212,11 @@ def similar_pairs(left: list[bytes], right: list[bytes] | None = None) -> np.nda
 def group_links(groups: DataFrame) -> DataFrame:
     """Links inside each candidate group: ``node, links, a``, where ``a`` is a linked node that keeps classes connected.
 
-    ``groups`` has ``component, node, copies, shingles``. A group above ``BLOCK`` sets is cut into
+    ``groups`` has ``component, blocks, node, copies, shingles``. A large group is cut into ``blocks``
     blocks, and every two blocks are compared in a task of their own; no pair is ever a row.
     """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = groups.join(sizes, "component").withColumn("own", own).withColumn(
+    dealt = groups.withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
@@ -260,13 +263,15 @@ def near_duplicate_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str
             F.first("tokens").alias("tokens"), F.first("paths").alias("paths")),
         "join-nodes",
     )
-    groups = connected_components(candidate_edges(nodes)).join(nodes.select("node", "copies", "owner"), "node")
+    found = connected_components(candidate_edges(nodes))
+    sizes = found.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    groups = found.join(nodes.select("node", "copies", "owner"), "node").join(sizes, "component")
     groups = saved(groups, "join-groups")
     # Only candidates' texts are read again: few enough go to every executor, else the texts are shuffled.
     few = groups.count() <= MAX_BROADCAST_NODES
     whole = named.join(F.broadcast(groups) if few else groups, F.col("owner") == F.col("doc_id"))
-    whole = whole.select("component", "node", "copies", _shingles("text").alias("s")).where("node = s.node")
-    links = group_links(whole.select("component", "node", "copies", "s.shingles"))
+    whole = whole.select("component", "blocks", "node", "copies", _shingles("text").alias("s")).where("node = s.node")
+    links = group_links(whole.select("component", "blocks", "node", "copies", "s.shingles"))
     # A group compared in one task has its classes already; only blocks have to be put together.
     classes = links.select("node", F.col("a").alias("component"))
     if not links.where("high > 0").isEmpty():
