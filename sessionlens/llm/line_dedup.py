@@ -23,7 +23,7 @@ def _line_key(line: Column) -> Column:
 
 
 def boilerplate_lines(
-    pages: DataFrame, *, host: str, text: str = "text", ratio: float = 0.1, min_pages: int = 10
+    pages: DataFrame, *, host: str, text: str = "text", ratio: float = 0.1, min_pages: int = 3
 ) -> DataFrame:
     """Per host, the hashes ``lines`` of those on over ``ratio`` of its pages and on ``min_pages`` at least.
 
@@ -52,7 +52,7 @@ def drop_boilerplate_lines(
     host: str,
     text: str = "text",
     ratio: float = 0.1,
-    min_pages: int = 10,
+    min_pages: int = 3,
     dropped: str | None = None,
 ) -> DataFrame:
     """``pages`` with the boilerplate lines taken out of ``text``; every row and column stays.

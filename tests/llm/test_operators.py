@@ -88,6 +88,11 @@ def test_boilerplate_lines_go_per_site(spark):
     assert sorted(map(str, got)) == sorted(str(t).removeprefix("menu\n") if h == "a" else str(t) for h, t in [*rows, ("a", None), (None, "menu")])
 
 
+def test_boilerplate_goes_from_a_site_of_few_pages(spark):
+    pages = spark.createDataFrame([("a", f"menu\n{prose(i, 20)}") for i in range(6)], "host string, text string")
+    assert not drop_boilerplate_lines(pages, host="host").where("text like 'menu%'").count()
+
+
 def test_packing_keeps_all_and_respects_conflicts(spark):
     rows = [(i, (i * 37) % 250, f"s{i % 3}" if i % 7 else None, i // 2) for i in range(300)] + [(900, None, "s1", None), (901, 0, "s1", 5)]
     items = spark.createDataFrame(rows, "id long, n long, source string, cluster long")
