@@ -1,8 +1,8 @@
 """Removal of boilerplate lines by their frequency within a site.
 
-A line that stands on a large share of one site's pages is navigation, a licence
-or a banner there, however rare it is elsewhere. Lines are counted by hash, one
-count per different page text, so a page that was copied many times does not
+A line that stands on many different pages of one site is navigation, a licence
+or a banner there, however rare it is elsewhere. Lines are counted by hash, and
+near copies of a page count once, so a page that was copied many times does not
 turn its own content into boilerplate.
 """
 
@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.llm.jaccard_join import near_duplicate_classes
 from sessionlens.llm.tables import column, free_name, saved
 
 MAX_BROADCAST_LINES = 2_000_000
+RATIO = 0.02  # one-word lines that repeat by chance stay below it
+MIN_PAGES = 3  # two pages may share a line by chance at any size of a site
 
 
 def _line_key(line: Column) -> Column:
@@ -23,25 +26,37 @@ def _line_key(line: Column) -> Column:
 
 
 def boilerplate_lines(
-    pages: DataFrame, *, host: str, text: str = "text", ratio: float = 0.1, min_pages: int = 3
+    pages: DataFrame, *, host: str, text: str = "text", ratio: float = RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """Per host, the hashes ``lines`` of those on over ``ratio`` of its pages and on ``min_pages`` at least.
 
-    A host has at most (mean lines per page) / ratio of them. Null hosts form one site.
+    A host has at most (mean lines per page) / ratio of them. Null hosts form one site. Only
+    pages with a line that is frequent among all texts are searched for near copies.
     """
     lines = F.array_compact(F.array_distinct(F.transform(F.split(column(text), "\n"), _line_key)))
-    each = pages.select(column(host).alias("host"), F.xxhash64(column(text)).alias("page"), lines.alias("lines"))
+    page = F.xxhash64(column(text)).alias("page")
+    each = saved(pages.select(column(host).alias("host"), page, lines.alias("lines")), "site-lines")
     totals = each.groupBy("host").agg(F.count_distinct("page").alias("pages"))
-    counts = (
-        each.select("host", "page", F.explode("lines").alias("line"))
-        .groupBy("host", "line")
-        .agg(F.count_distinct("page").alias("n"))
-        .where(F.col("n") >= min_pages)
-    )
-    frequent = counts.alias("c").join(totals.alias("t"), F.col("c.host").eqNullSafe(F.col("t.host")))
+    stands = each.select("host", "page", F.explode("lines").alias("line"))
+    enough = (F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("pages"))
+    counts = stands.groupBy("host", "line").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= min_pages)
+    frequent = counts.alias("c").join(totals.alias("t"), F.col("c.host").eqNullSafe(F.col("t.host"))).where(enough)
+    frequent = saved(frequent.select("c.host", "line", "pages"), "site-frequent-lines")
+    same = F.col("s.host").eqNullSafe(F.col("f.host")) & (F.col("s.line") == F.col("f.line"))
+    found = stands.alias("s").join(frequent.alias("f"), same).select("s.host", "s.line", "page", "pages").distinct()
+    found = saved(found, "site-frequent-pages")
+    held = found.select("page").distinct()
+    held = F.broadcast(held) if held.count() <= MAX_BROADCAST_LINES else held
+    texts = pages.select(page, column(text).alias("text")).join(held, "page", "left_semi")
+    texts = saved(texts.withColumn("row", F.monotonically_increasing_id()), "site-frequent-texts")
+    classes = near_duplicate_classes(texts, doc_id="row").withColumnRenamed("doc_id", "row")
+    classes = texts.select("row", "page").join(classes, "row").groupBy("page").agg(F.min("class_id").alias("class_id"))
     return (
-        frequent.where(F.col("n") > ratio * F.col("pages"))
-        .groupBy(F.col("c.host").alias("host"))
+        found.join(classes, "page")
+        .groupBy("host", "line", "pages")
+        .agg(F.count_distinct("class_id").alias("n"))
+        .where(enough)
+        .groupBy("host")
         .agg(F.collect_set("line").alias("lines"))
     )
 
@@ -51,8 +66,8 @@ def drop_boilerplate_lines(
     *,
     host: str,
     text: str = "text",
-    ratio: float = 0.1,
-    min_pages: int = 3,
+    ratio: float = RATIO,
+    min_pages: int = MIN_PAGES,
     dropped: str | None = None,
 ) -> DataFrame:
     """``pages`` with the boilerplate lines taken out of ``text``; every row and column stays.

@@ -93,6 +93,16 @@ def test_boilerplate_goes_from_a_site_of_few_pages(spark):
     assert not drop_boilerplate_lines(pages, host="host").where("text like 'menu%'").count()
 
 
+def test_boilerplate_is_rare_and_copies_keep_their_content(spark):
+    article = [prose(70 + i, 40) for i in range(4)]
+    copies = ["\n".join([*article[:3], article[3] + f" {i}"]) for i in range(4)]
+    rows = [("small", f"menu\n{prose(i, 20)}") for i in range(4)] + [("small", c) for c in copies]
+    rows += [("large", f"{'licence' if i < 8 else i}\n{prose(100 + i, 20)}") for i in range(150)]
+    pages = spark.createDataFrame(rows, "host string, text string")
+    got = sorted(r.text for r in drop_boilerplate_lines(pages, host="host").collect())
+    assert got == sorted(t.removeprefix("menu\n").removeprefix("licence\n") for _, t in rows)
+
+
 def test_packing_keeps_all_and_respects_conflicts(spark):
     rows = [(i, (i * 37) % 250, f"s{i % 3}" if i % 7 else None, i // 2) for i in range(300)] + [(900, None, "s1", None), (901, 0, "s1", 5)]
     items = spark.createDataFrame(rows, "id long, n long, source string, cluster long")
