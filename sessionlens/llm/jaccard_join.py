@@ -8,13 +8,15 @@ independent runs repeat the splitting until the target recall is reached. Links
 are then counted on the whole shingle sets, candidate group by candidate group.
 
 Texts with equal sets are one node from the start, and in a bucket a set stands for
-those nearly equal to it, so a mass of copies never reaches a single task.
+those nearly equal to it. What is linked to a bucket's first set is connected already,
+so of a crowded bucket only the other sets are compared, in groups of bounded size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,7 @@ FIRST_SPLITS = 2  # tokens that two sets must share to meet in a bucket
 RECALL = 0.998
 BRUTE_FORCE = 500
 BLOCK = 1500
+LEVELS = 6  # of further splits of a crowded bucket
 MAX_BROADCAST_NODES = 300_000
 CANDIDATE, NEARLY_EQUAL = 0.6, 0.95  # shares of equal sampled tokens
 
@@ -169,22 +172,59 @@ def bucket_groups(tokens: np.ndarray, seed: int = 0, depth: int = 0) -> np.ndarr
     return labels
 
 
-def candidate_edges(sets: DataFrame) -> DataFrame:
+def bounded_buckets(rows: DataFrame, most: int = BLOCK) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b`` to the first set of each bucket, and groups in which all other candidates meet.
+
+    ``rows`` has ``node, tokens, path``. Groups have the key ``path, part, block`` and about twice
+    ``most`` sets at the most. Two sets that are both linked to the first one need not meet, so a
+    bucket without far ones, which are not linked to it, is settled. In a crowded bucket the far ones
+    meet all others block by block; while they are many themselves, it is split again on two sampled tokens.
+    """
+    links, groups = [], []
+    order = np.random.default_rng(TOKENS).permutation(TOKENS)
+    for level in range(LEVELS + 1):
+        heads = rows.groupBy("path").agg(F.count("*").alias("n"), F.min_by(F.struct("node", "tokens"), "node").alias("head"))
+        met = rows.join(heads.where("n > 1"), "path").where(F.col("node") != F.col("head.node"))
+        near = saved(met.select("path", "node", "tokens", F.col("head.node").alias("head"),
+                                _agreement("tokens", "head.tokens").alias("alike")), "join-buckets")
+        links.append(near.where(F.col("alike") >= CANDIDATE).select(F.col("head").alias("a"), F.col("node").alias("b")))
+        rest = near.where(F.col("alike") < NEARLY_EQUAL).withColumn("far", F.col("alike") < CANDIDATE)
+        sizes = rest.groupBy("path").agg(F.count("*").alias("n"), F.count_if("far").alias("n_far"))
+        unsettled = saved(sizes.where("n > 1 and n_far > 0"), "join-unsettled")
+        rest = rest.join(unsettled, "path")
+        split = (F.col("n_far") > most) & F.lit(level < LEVELS)
+        groups.append(_block_pairs(rest.where((F.col("n") > most) & ~split), most))
+        groups.append(rest.where(F.col("n") <= most).select("path", F.lit(0).alias("part"), F.lit(0).alias("block"), "node", "tokens"))
+        if unsettled.where(split).isEmpty():
+            break
+        deeper = [F.xxhash64("path", F.lit(int(k)), F.substring("tokens", 2 * int(k) + 1, 2)) for k in order[2 * level : 2 * level + 2]]
+        rows = saved(rest.where(split).select("node", "tokens", F.explode(F.array(*deeper)).alias("path")), "join-paths")
+    return reduce(DataFrame.unionByName, links), reduce(DataFrame.unionByName, groups)
+
+
+def _block_pairs(rows: DataFrame, most: int) -> DataFrame:
+    """Each part of a bucket's far sets together with each block of all its sets."""
+    parts, blocks = (F.ceil(F.col(n) / most).cast("int") for n in ("n_far", "n"))
+    part, block = (F.pmod(F.xxhash64("node"), n).cast("int") for n in (parts, blocks))
+    every = rows.select("path", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), block.alias("block"), "node", "tokens")
+    far = rows.where("far").select(
+        "path", part.alias("part"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "node", "tokens"
+    )
+    return every.unionByName(far)
+
+
+def candidate_edges(sets: DataFrame, most: int = BLOCK) -> DataFrame:
     """``a, b`` pairs of nodes that connect every two similar sets; ``sets`` has ``node, tokens, paths``."""
     rows = saved(sets.select("node", "tokens", F.explode("paths").alias("path")), "join-paths")
-    heads = rows.groupBy("path").agg(F.count("*").alias("n"), F.min_by(F.struct("node", "tokens"), "node").alias("head"))
-    met = rows.join(heads.where("n > 1"), "path").where(F.col("node") != F.col("head.node"))
-    near = saved(met.select("path", "node", "tokens", F.col("head.node").alias("head"),
-                            _agreement("tokens", "head.tokens").alias("alike")), "join-buckets")
+    links, groups = bounded_buckets(rows, most)
 
     def compare(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.sort_values("node", ignore_index=True)
+        bucket = bucket.drop_duplicates("node").sort_values("node", ignore_index=True)
         nodes = bucket.node.to_numpy()
         first = nodes[bucket_groups(_matrix(bucket.tokens))]
         return pd.DataFrame({"a": first, "b": nodes})[first != nodes]
 
-    rest = near.where(F.col("alike") < NEARLY_EQUAL).groupBy("path").applyInPandas(compare, "a long, b long")
-    return near.where(F.col("alike") >= CANDIDATE).select(F.col("head").alias("a"), F.col("node").alias("b")).unionByName(rest)
+    return links.unionByName(groups.groupBy("path", "part", "block").applyInPandas(compare, "a long, b long"))
 
 
 def similar_pairs(left: list[bytes], right: list[bytes] | None = None) -> np.ndarray:

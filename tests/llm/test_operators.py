@@ -7,11 +7,19 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from sessionlens.llm.components import connected_components
 from sessionlens.llm.decontamination import drop_contaminated, find_benchmark_passages
-from sessionlens.llm.jaccard_join import keep_one_of_each_class, near_duplicate_classes
+from sessionlens.llm.jaccard_join import (
+    TOKENS,
+    bounded_buckets,
+    candidate_edges,
+    keep_one_of_each_class,
+    near_duplicate_classes,
+)
 from sessionlens.llm.line_dedup import drop_boilerplate_lines
 from sessionlens.llm.packing import pack_documents
 from sessionlens.llm.quality_rules import keep_good_texts, quality_report
@@ -71,6 +79,27 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {r.doc_id for r in kept.collect()} == set(sets) - {20, 21} | {None}
 
 
+def test_crowded_buckets_are_compared_in_bounded_groups(spark):
+    """Two masses of sets that are about 85 % alike, and a chain that leads away from the first."""
+    pick = np.random.default_rng(5)
+    centres = pick.integers(1 << 16, size=(2, TOKENS), dtype=np.uint16)
+    centres[1, :30] = centres[0, :30]
+    rows = []
+    for i in range(600):
+        tokens = centres[i % 2].copy()
+        tokens[pick.choice(np.arange(2, TOKENS), 5, replace=False)] = pick.integers(1 << 16, size=5)
+        rows.append((i, tokens.tobytes(), [7]))
+    chain = centres[0].copy()
+    for i in range(4):
+        chain[2 + 12 * i : 14 + 12 * i] = pick.integers(1 << 16, size=12)
+        rows.append((600 + i, chain.tobytes(), [7]))
+    sets = spark.createDataFrame(rows, "node long, tokens binary, paths array<long>")
+    _, groups = bounded_buckets(sets.selectExpr("node", "tokens", "explode(paths) path"), most=50)
+    assert groups.groupBy("path", "part", "block").count().agg({"count": "max"}).first()[0] <= 150
+    found = {r.node: r.component for r in connected_components(candidate_edges(sets, most=50)).collect()}
+    assert found == {i: i % 2 if i < 600 else 0 for i in range(604)}
+
+
 def test_benchmark_passages_with_edits(spark, docs):
     text = docs.where("doc_id = 5").first().text
     item = text[100:300]
