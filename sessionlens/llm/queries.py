@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm.compression import compression_score, train_compression_model
@@ -14,7 +14,7 @@ from sessionlens.llm.line_dedup import drop_boilerplate_lines
 from sessionlens.llm.packing import pack_documents
 from sessionlens.llm.quality_rules import quality_report
 from sessionlens.llm.suffix_dedup import remove_repeated_passages
-from sessionlens.llm.tables import held_out
+from sessionlens.llm.tables import held_out, saved
 from sessionlens.llm.token_counts import token_count
 from sessionlens.llm.toxicity import toxicity_score, train_toxicity_model
 from sessionlens.llm.url_rules import apply_url_rules, rules_table
@@ -75,20 +75,33 @@ def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_boilerplate_lines(docs, host="source", dropped="n_dropped")
 
 
+def _words() -> Column:
+    return F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")
+
+
+def _pack(items: DataFrame, capacity: int) -> DataFrame:
+    return pack_documents(items, doc_id="doc_id", size="words", source="source", cluster="cluster", capacity=capacity)
+
+
 def pack_by_words(docs: DataFrame, capacity: int = 1024) -> DataFrame:
-    """Documents packed into sequences of at most ``capacity`` words.
+    """Documents without near duplicates packed into sequences of at most ``capacity`` words.
 
     Texts that are equal up to case, punctuation and spacing form a duplicate cluster.
     """
-    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     plain = F.lower(F.regexp_replace("text", r"[^\p{L}\p{N}]+", " "))
-    items = docs.select("doc_id", "source", words.alias("words"), F.xxhash64(plain).alias("cluster"))
-    return pack_documents(items, doc_id="doc_id", size="words", source="source", cluster="cluster", capacity=capacity)
+    return _pack(docs.select("doc_id", "source", _words(), F.xxhash64(plain).alias("cluster")), capacity)
+
+
+def pack_apart(docs: DataFrame, capacity: int = 1024) -> DataFrame:
+    """Documents packed into sequences of at most ``capacity`` words, near duplicates never in the same one."""
+    rows = saved(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), "packing-texts")
+    classes = near_duplicate_classes(rows, doc_id="row").select(F.col("doc_id").alias("row"), F.col("class_id").alias("cluster"))
+    return _pack(rows.select("row", "doc_id", "source", _words()).join(classes, "row"), capacity)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in training sequences of 1,024 words."""
-    return pack_by_words(read_table(spark, data_dir, "documents"))
+    return pack_apart(read_table(spark, data_dir, "documents"))
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

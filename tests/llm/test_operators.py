@@ -23,6 +23,7 @@ from sessionlens.llm.jaccard_join import (
 from sessionlens.llm.line_dedup import drop_boilerplate_lines
 from sessionlens.llm.packing import pack_documents
 from sessionlens.llm.quality_rules import keep_good_texts, quality_report
+from sessionlens.llm.queries import pack_apart
 from sessionlens.llm.suffix_dedup import remove_repeated_passages
 from sessionlens.llm.token_counts import count_tokens
 from sessionlens.llm.toxicity import ToxicityModel, toxic_weight
@@ -132,6 +133,14 @@ def test_boilerplate_is_rare_and_copies_keep_their_content(spark):
     assert got == sorted(t.removeprefix("menu\n").removeprefix("licence\n") for _, t in rows)
 
 
+def test_near_copies_of_different_sources_are_packed_apart(spark):
+    texts = [prose(i // 4, 100) + f" {i}" for i in range(40)]
+    docs = spark.createDataFrame([(i, f"s{i}", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    got = pack_apart(docs).toPandas()
+    assert sorted(got.doc_id) == list(range(40))
+    assert not got.assign(text=got.doc_id // 4).duplicated(["bin", "text"]).any()
+
+
 def test_packing_keeps_all_and_respects_conflicts(spark):
     rows = [(i, (i * 37) % 250, f"s{i % 3}" if i % 7 else None, i // 2) for i in range(300)] + [(900, None, "s1", None), (901, 0, "s1", 5)]
     items = spark.createDataFrame(rows, "id long, n long, source string, cluster long")
