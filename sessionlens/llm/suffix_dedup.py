@@ -2,9 +2,10 @@
 
 A repeat is a string of ``WIDTH`` bytes that also starts in a document with a smaller
 id. Documents are cut into blocks in the order of their ids, and those into pieces that
-fit a task's memory many times. Each piece is a batch for a logarithmic family of
-suffix arrays: its suffixes, as sorted fingerprints, are merge-scanned against the
-levels of all earlier pieces, then join the family, where levels of like size are
+fit a task's memory many times. Sorted hashes of windows take the place of suffix arrays:
+they need no text beside them to be compared, so they can be split over many tasks.
+Each piece is a batch for a logarithmic family of such tables: its hashes are looked up
+in the levels of all earlier pieces, then join the family, where levels of like size are
 merged, so an entry is moved a logarithmic number of times.
 The family is split by fingerprint over many tasks, each piece sends an entry once
 however often it occurs there, and what comes back is one bit per entry.
