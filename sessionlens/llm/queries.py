@@ -13,6 +13,8 @@ from sessionlens.llm.jaccard_join import near_duplicate_classes
 from sessionlens.llm.line_dedup import drop_boilerplate_lines
 from sessionlens.llm.packing import pack_documents
 from sessionlens.llm.quality_rules import quality_report
+from sessionlens.llm.ranking import rank_documents
+from sessionlens.llm.sharding import shard_documents
 from sessionlens.llm.suffix_dedup import remove_repeated_passages
 from sessionlens.llm.tables import held_out, saved
 from sessionlens.llm.token_counts import token_count
@@ -118,3 +120,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the passages that earlier documents hold."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("removed")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    docs = read_table(spark, data_dir, "documents")
+    return rank_documents(docs, read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of 16 of near equal size, and its place there."""
+    placed = shard_documents(read_table(spark, data_dir, "documents"), shards=16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
