@@ -23,6 +23,7 @@ ADDED = (2, 1)
 MIN_LENGTH = 7
 MIN_COUNT = 2
 FORM_RATIO = 10
+LONG = 256  # longer words are compared in time that grows with their length, not with its square
 
 
 def letter_runs(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", least: int = MIN_LENGTH) -> DataFrame:
@@ -52,6 +53,14 @@ def _signatures(kind: str, classes: tuple[int, int], shorter: Column, skipped: i
     return found
 
 
+def _one_edit(a: Column, b: Column) -> Column:
+    """Whether ``b``, as long as ``a`` or one longer, has exactly one character replaced or added."""
+    differ = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x != y)
+    at = F.coalesce(F.nullif(F.array_position(differ, True), F.lit(0)), F.length(b)).cast("int")
+    replaced = (F.length(a) == F.length(b)).cast("int")
+    return F.substring(a, at + replaced, F.length(a)) == F.substring(b, at + 1, F.length(b))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``word, near, near_n`` for all pairs of the distinct ``words`` (``word, n``) that are one character apart."""
     length = F.length("word")
@@ -63,8 +72,10 @@ def near_words(words: DataFrame) -> DataFrame:
     a = base.select(F.explode(F.array(*shorter)).alias("signature"), F.col("word").alias("a"), F.col("n").alias("a_n"))
     b = base.select(F.explode(F.array(*longer)).alias("signature"), F.col("word").alias("b"), F.col("n").alias("b_n"))
     once = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
-    met = a.join(b, (a.signature == b.signature) & once & (F.levenshtein("a", "b", 1) == 1))
-    pairs = saved(met.select("a", "a_n", "b", "b_n").distinct(), "near-words")
+    usual = a.where(F.length("a") <= LONG), b.where(F.length("b") <= LONG + 1), F.levenshtein("a", "b", 1) == 1
+    long = a.where(F.length("a") > LONG), b.where(F.length("b") > LONG), _one_edit(F.col("a"), F.col("b"))
+    met = [x.join(y, (x.signature == y.signature) & once & near).select("a", "a_n", "b", "b_n") for x, y, near in (usual, long)]
+    pairs = saved(met[0].unionByName(met[1]).distinct(), "near-words")
     there = pairs.select(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n"))
     return there.unionByName(pairs.select(F.col("b").alias("word"), F.col("a").alias("near"), F.col("a_n").alias("near_n")))
 

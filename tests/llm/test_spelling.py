@@ -34,7 +34,7 @@ def brute_force(uses: list[str | None]) -> list[tuple]:
 
 def test_variants_equal_brute_force(spark):
     pick = random.Random(7)
-    uses: list[str | None] = [None, "", "short", "ab" * 40_000, "ab" * 40_000, "ab" * 40_000 + "c"]
+    uses: list[str | None] = [None, "", "short", "ab" * 128, "ab" * 128, "ab" * 128 + "c"] + ["ab" * 127 + "ac"] * 2 + ["ab" * 128 + "d"] * 3
     for _ in range(40):
         base = "".join(pick.choice("abcdeéÿ") for _ in range(pick.randint(6, 12)))
         uses += [base] * pick.choice([2, 30, 500])
@@ -54,5 +54,14 @@ def test_letter_runs(spark):
     assert sorted(r.word for r in letter_runs(docs, least=5).collect()) == sorted(["straße", "nummer", "Écoleélève", "abcdefg", "words"])
 
 
+def test_very_long_words(spark):
+    word = "ab" * 40_000
+    uses = [word] * 20 + [word + "c"] * 2 + ["c" + word] * 3 + [word[:-1] + "c"] * 4 + [word + "cc"] * 5
+    got = spelling_variants(spark.createDataFrame([(u,) for u in uses], "word string")).collect()
+    near = {word: 3, word + "c": 3, "c" + word: 1, word[:-1] + "c": 2, word + "cc": 1}
+    assert {r.word: r.n_near for r in got} == near
+    assert {r.word for r in got if r.root == word} == {word, word + "c"}
+
+
 def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([], "word string")).collect() == []
