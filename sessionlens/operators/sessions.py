@@ -19,11 +19,14 @@ input.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.times import floor_div, millis, require_positive
 from sessionlens.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, HotKeys, split_hot
+from sessionlens.operators.spans import merge_spans
 
 DEFAULT_GAP_MS = 60_000
 DEFAULT_HOT_SLICE_MS = 60_000
@@ -100,11 +103,23 @@ def _sliced_sessions(ev: DataFrame, key: str, gap_ms: int, slice_ms: int) -> Dat
     )
 
 
+OUTPUTS = ("start_ms", "end_ms", "event_count", "duration_ms")
+
+
+def _sessions_of_spans(df: DataFrame, key: str, time: str, end: str, sums: Sequence[str], gap_ms: int) -> DataFrame:
+    spans = df.select(key, millis(df, time).alias(_S), millis(df, end).alias(_E), F.lit(1).cast("long").alias(_N), *sums)
+    known = spans.where(F.col(_S).isNotNull() & F.col(_E).isNotNull())
+    return merge_spans(known, [key], start=_S, end=_E, gap_ms=gap_ms, sums=[_N, *sums])
+
+
 def sessionize(
     df: DataFrame,
     *,
     key: str = "sid",
     time: str = "time",
+    end: str | None = None,
+    sums: Sequence[str] = (),
+    names: Mapping[str, str] | None = None,
     gap_ms: int = DEFAULT_GAP_MS,
     hot_min_rows: int = DEFAULT_MIN_ROWS,
     hot_slice_ms: int = DEFAULT_HOT_SLICE_MS,
@@ -118,21 +133,32 @@ def sessionize(
     last event times, ``duration_ms`` their difference. The result does not
     depend on input order or partitioning. ``hot`` passes hot keys estimated
     elsewhere (see ``skew.hot_keys``); by default they are estimated from ``df``.
+
+    With ``end``, rows are spans from ``time`` to ``end``, such as sessions found before, and the
+    gap is counted from the latest end so far. ``sums`` names columns of such rows to add up, which
+    follow the others. ``names`` renames output columns, so that the operator can run on its own output.
     """
     require_positive("gap_ms", gap_ms)
     require_positive("hot_slice_ms", hot_slice_ms)
+    if sums and end is None:
+        raise ValueError("sums are for spans: give end as well")
+    named = {c: c for c in OUTPUTS} | dict(names or {})
+    if set(named) != set(OUTPUTS):
+        raise ValueError(f"names may rename {OUTPUTS}, got {sorted(named)}")
+    cols = [
+        F.col(key),
+        F.col(_S).alias(named["start_ms"]),
+        F.col(_E).alias(named["end_ms"]),
+        F.col(_N).alias(named["event_count"]),
+        (F.col(_E) - F.col(_S)).alias(named["duration_ms"]),
+    ]
+    if end is not None:
+        return _sessions_of_spans(df, key, time, end, sums, gap_ms).select(*cols, *sums)
     ordinary, heavy = split_hot(
         _events(df, key, time), key, min_rows=hot_min_rows, max_keys=max_hot_keys, hot=hot
     )
     plain = _plain_sessions(ordinary, key, gap_ms)
     sliced = _sliced_sessions(heavy, key, gap_ms, hot_slice_ms)
-    cols = [
-        F.col(key),
-        F.col(_S).alias("start_ms"),
-        F.col(_E).alias("end_ms"),
-        F.col(_N).alias("event_count"),
-        (F.col(_E) - F.col(_S)).alias("duration_ms"),
-    ]
     return plain.select(*cols).unionByName(sliced.select(*cols))
 
 

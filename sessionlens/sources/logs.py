@@ -37,8 +37,9 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     Files are headerless tab-separated text with no quote character. ``file``
     is the path relative to ``path``; ``line_no`` is 1-based. A large file is
     read in parts by several tasks: a line's number is its place in its part
-    plus the number of lines in earlier parts, which a first pass counts. Line
-    breaks are ``\\n`` or ``\\r\\n``; a final line break does not start an extra line.
+    plus the number of lines in earlier parts, which a first pass counts. Only
+    ``\\n`` ends a line, a carriage return is ordinary text; a final line break does
+    not start an extra line.
     """
     root = path.rstrip("/")
     text = spark.read.option("recursiveFileLookup", "true").text(root, lineSep="\n")
@@ -47,7 +48,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
         _relative_name(root).alias("file"),
         F.input_file_block_start().alias("_sl_part"),
         F.monotonically_increasing_id().alias("_sl_row"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.col("value").alias("line"),
     )
     parts = placed.groupBy("file", "_sl_part").agg(F.min("_sl_row").alias("first"), F.count("*").alias("lines"))
     earlier = Window.partitionBy("file").orderBy("_sl_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,10 +67,8 @@ def file_lines(files: DataFrame, root: str) -> DataFrame:
     Works on batch and streaming reads of ``text(..., wholetext=True)``.
     """
     relative = _relative_name(root)
-    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, r"\r?\n", -1)
-    )
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
+    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     return files.select(relative.alias("file"), F.posexplode(lines).alias("pos", "line")).select(
         "file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
     )

@@ -24,6 +24,16 @@ def read_log_stream(
     return file_lines(reader.text(source_dir.rstrip("/"), wholetext=True), source_dir)
 
 
+def read_line_stream(
+    spark: SparkSession, source_dir: str, *, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of lines (``line``) without file names or numbers; several tasks read one large file."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(source_dir.rstrip("/"), lineSep="\n").withColumnRenamed("value", "line")
+
+
 def apply_trigger(writer, available_now: bool, processing_time: str | None):
     """``available_now`` drains what has arrived and stops; otherwise run continuously."""
     if available_now:

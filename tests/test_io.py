@@ -80,7 +80,7 @@ def test_fail_policy_raises_on_the_sample_log(spark, data_root):
 
 
 def test_line_breaks_and_empty_files(spark, scratch):
-    # Files made up for the test: Windows line breaks, no final break, an empty file.
+    # Files made up for the test: carriage returns (ordinary text), no final break, an empty file.
     with open(os.path.join(scratch, "a.tsv"), "w", encoding="utf-8", newline="") as fh:
         fh.write("A\t1\tx\r\nB\t2\ty\r\n")
     with open(os.path.join(scratch, "b.tsv"), "w", encoding="utf-8", newline="") as fh:
@@ -88,7 +88,7 @@ def test_line_breaks_and_empty_files(spark, scratch):
     open(os.path.join(scratch, "c.tsv"), "w").close()
     got = rows_of(read_log_files(spark, scratch).collect())
     assert got == rows_of(
-        [("a.tsv", 1, "A\t1\tx"), ("a.tsv", 2, "B\t2\ty"), ("b.tsv", 1, "C\t3\tz"), ("b.tsv", 2, ""), ("b.tsv", 3, "D\t4\tw")]
+        [("a.tsv", 1, "A\t1\tx\r"), ("a.tsv", 2, "B\t2\ty\r"), ("b.tsv", 1, "C\t3\tz"), ("b.tsv", 2, ""), ("b.tsv", 3, "D\t4\tw")]
     )
 
 

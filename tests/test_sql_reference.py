@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import duck_on, rows_of
-from sessionlens.plans import logs, reports, shared
+from sessionlens.plans import activity, logs, reports, shared
 
 QUERIES = [
     (reports, "session_stats"),
@@ -40,6 +40,8 @@ QUERIES = [
     (reports, "sort_within_group"),
     (reports, "top_sids"),
     (reports, "duplicate_rows"),
+    (activity, "visits"),
+    (activity, "peak_open_sessions"),
     (logs, "log_scan"),
     (logs, "typed_log_scan"),
     (logs, "typed_log_scan_nulls"),
