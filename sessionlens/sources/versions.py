@@ -43,7 +43,7 @@ class VersionedParts:
             return {}
         return {r.part: r.folder for r in self.spark.read.schema("part string, folder string").json(known[max(known)]).collect()}
 
-    def read(self, folders: list[str], schema: T.StructType) -> DataFrame:
+    def read(self, folders: list[str], schema: T.StructType | str) -> DataFrame:
         """The rows of the parts in ``folders``, none if there are none."""
         if not folders:
             return self.spark.createDataFrame([], schema)
