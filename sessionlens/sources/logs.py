@@ -18,14 +18,16 @@ never depends on which columns a caller selects afterwards.
 from __future__ import annotations
 
 import os
-from urllib.parse import urlparse
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.lines import bad_reason, field, n_fields, parsed_time, split_fields
 from sessionlens.operators.skew import DEFAULT_MIN_ROWS, HotKeys, hot_keys
+from sessionlens.sources.tables import folder_exists, remove_folder
 
 POLICIES = ("fail", "drop", "null")
 MAX_BROADCAST_FILES = 100_000  # one short row per file part goes to every executor
@@ -204,6 +206,33 @@ def write_tsv(
     tsv_lines(df, columns).write.mode(mode).text(path)
 
 
+def write_named_files(lines: DataFrame, path: str, *, file: str, order: Sequence[str]) -> list[str]:
+    """Write ``line`` as one text file per value of ``file``, in ``order``; returns the values, sorted.
+
+    ``path`` must not exist yet. A value is the file's path under it, so it may hold folders. As a
+    file has one writer, each is sorted and written by one task, on disk if memory is short, and
+    different files are written in parallel.
+    """
+    spark = lines.sparkSession
+    if folder_exists(spark, path):
+        raise FileExistsError(f"output folder already exists: {path}")
+    written = f"{path.rstrip('/')}-parts-{uuid.uuid4().hex}"  # beside it, as files cannot be moved between stores
+    placed = lines.repartition(file).sortWithinPartitions(file, *order).select(F.col(file).alias("file"), "line")
+    placed.write.partitionBy("file").text(written, lineSep="\n")
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    store = to_path(written).getFileSystem(spark._jsc.hadoopConfiguration())
+    store.mkdirs(to_path(path))
+    folders = {unquote(s.getPath().getName())[len("file=") :]: s.getPath() for s in store.listStatus(to_path(written)) if s.isDirectory()}
+    for name, folder in folders.items():
+        (part,) = store.listStatus(folder)
+        target = to_path(f"{path.rstrip('/')}/{name}")
+        store.mkdirs(target.getParent())
+        if not store.rename(part.getPath(), target):
+            raise OSError(f"could not move {part.getPath()} to {target}")
+    remove_folder(spark, written)
+    return sorted(folders)
+
+
 def read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of written part files, as a single ``line`` column."""
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")

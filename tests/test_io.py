@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
+from sessionlens.plans.archives import archive_logs, read_archive
 from sessionlens.plans.jobs import run_int_median_job, run_session_stats_job
 from sessionlens.sources.logs import read_log_files, read_tsv_lines, tsv_lines, write_tsv
 
@@ -108,6 +109,33 @@ def test_large_file_is_read_in_parts(spark, scratch):
     assert got == {(f, i + 1): line for f, rows in files.items() for i, line in enumerate(rows)}
 
 
+def test_archive_holds_every_line_in_order(spark, scratch):
+    # Log files made up for the test: odd lines, a name with a space, one file beside the days' folders.
+    files = {
+        "2025-06-02/10/h1-2.tsv": ["late", "", "\ttab\r", "  spaces  ", "\"quoted\" é"],
+        "2025-06-02/09/h 1.tsv": [f"A\t{i}\t{'x' * (i % 13)}" for i in range(2000)],
+        "2025-06-03/00/h1-0.tsv": ["late", "late"],
+        "single": ["one"],
+    }
+    write_files(f"{scratch}/in", files)
+    assert archive_logs(spark, f"{scratch}/in", f"{scratch}/out") == ["2025-06-02", "2025-06-03", "single"]
+    packed = files["2025-06-02/09/h 1.tsv"] + files["2025-06-02/10/h1-2.tsv"]
+    with open(f"{scratch}/out/2025-06-02", encoding="utf-8", newline="") as fh:
+        assert fh.read() == "".join(line + "\n" for line in packed)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        archive = read_archive(spark, f"{scratch}/out")
+        assert archive.where("day = '2025-06-02'").select(F.spark_partition_id()).distinct().count() > 3
+        got = rows_of(archive.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    days = {"2025-06-02": packed, "2025-06-03": ["late", "late"], "single": ["one"]}
+    assert got == rows_of((day, n, line) for day, lines in days.items() for n, line in enumerate(lines, 1))
+    with pytest.raises(FileExistsError):
+        archive_logs(spark, f"{scratch}/in", f"{scratch}/out")
+
+
 def test_job_command_line(spark, scratch):
     from sessionlens.plans.jobs import INT_MEDIAN_REPORT_SCHEMA, main, read_report
 

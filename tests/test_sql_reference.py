@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import duck_on, rows_of
-from sessionlens.plans import activity, logs, reports, shared
+from sessionlens.plans import activity, logs, reports, searches, shared
 
 QUERIES = [
     (reports, "session_stats"),
@@ -42,6 +42,7 @@ QUERIES = [
     (reports, "duplicate_rows"),
     (activity, "visits"),
     (activity, "peak_open_sessions"),
+    (searches, "near_duplicate_rows"),
     (logs, "log_scan"),
     (logs, "typed_log_scan"),
     (logs, "typed_log_scan_nulls"),
