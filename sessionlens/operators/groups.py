@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from sessionlens.functions.stats import summary
 from sessionlens.functions.times import floor_div
-from sessionlens.operators.ordering import number_within_group
+from sessionlens.operators.ordering import number_within_group, slices_with_undated
 from sessionlens.operators.skew import DEFAULT_MIN_ROWS
 
 _SALT = "_sl_salt"
@@ -42,14 +42,17 @@ def group_rows(
     the first ``max_items``, page 1 the next, and so on. The rule is the same for
     every key, so no array, task or group has to hold all rows of a heavy key.
     Positions come from ``number_within_group``, which slices heavy keys by
-    ``fields[0]``.
+    ``fields[0]``, and where that is null by the text in ``fields[1]``.
     """
     item = F.struct(*[F.col(f) for f in fields])
     if max_items < 1:
         raise ValueError("max_items must be at least 1")
     rows = df.select(key, *fields)
     first = rows.schema[fields[0]].dataType
-    if isinstance(first, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+    whole = isinstance(first, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
+    if whole and len(fields) > 1 and isinstance(rows.schema[fields[1]].dataType, T.StringType):
+        slicer = slices_with_undated(fields[0], fields[1], 60_000, nulls_last=False)
+    elif whole:
         slicer = F.coalesce(floor_div(F.col(fields[0]).cast("long"), 60_000), F.lit(-(1 << 63)))
     elif isinstance(first, (T.DoubleType, T.FloatType, T.DecimalType)):
         slicer = F.coalesce(F.col(fields[0]).cast("double"), F.lit(float("-inf")))

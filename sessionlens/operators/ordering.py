@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionlens.functions.times import floor_div
 from sessionlens.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, HotKeys, split_hot
 
 _SLICE = "_sl_slice"
@@ -55,6 +56,22 @@ def _on(left: DataFrame, right: DataFrame) -> Column:
     )
 
 
+def slices_with_undated(time: str, text: str, slice_ms: int, *, nulls_last: bool) -> Column:
+    """Slices of an order by ``time``, then ``text``, that also divide a key's rows without a time.
+
+    Dated rows are sliced by ``slice_ms`` of the clock, the others by how their text begins. Nulls
+    come last or first in both columns.
+    """
+    edge = F.lit((1 << 63) - 1 if nulls_last else -(1 << 63))
+    undated, begins = F.col(time).isNull(), F.coalesce(F.left(text, F.lit(8)), F.lit(""))
+    side = F.col(text).isNull() if nulls_last else F.col(text).isNotNull()
+    return F.struct(
+        F.coalesce(floor_div(F.col(time).cast("long"), slice_ms), edge).alias("time"),
+        (undated & side).alias("side"),
+        F.when(undated, begins).otherwise("").alias("text"),
+    )
+
+
 def number_within_group(
     df: DataFrame,
     *,

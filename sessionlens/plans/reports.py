@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.stats import STATS
-from sessionlens.functions.times import MS_PER_DAY, MS_PER_HOUR, bucket_floor, floor_div, require_positive
+from sessionlens.functions.times import MS_PER_DAY, MS_PER_HOUR, bucket_floor, require_positive
 from sessionlens.operators.groups import attach_group_stats as attach_stats
-from sessionlens.operators.groups import group_rows
+from sessionlens.operators.groups import group_rows, project_bag
 from sessionlens.operators.groups import tagged_union as tagged_union_op
-from sessionlens.operators.ordering import number_within_group
+from sessionlens.operators.ordering import number_within_group, slices_with_undated
 from sessionlens.operators.sessions import DEFAULT_GAP_MS, event_gaps
 from sessionlens.operators.sessions import sessionize as sessionize_op
 from sessionlens.operators.skew import DEFAULT_MIN_ROWS
@@ -38,7 +38,6 @@ from sessionlens.sources.tables import checkpoint_root, read_table, scratch_path
 
 WIDE_GAP_MS = 6 * MS_PER_HOUR
 WIDE_WIDTH_MS = MS_PER_HOUR
-LONG_MAX = (1 << 63) - 1
 
 
 def query_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -391,6 +390,18 @@ def sid_event_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return group_rows(query_log(spark, base_dir), key="sid", fields=["time", "words"], max_items=1_000)
 
 
+SID_TIMES_SQL = """WITH numbered AS (
+  SELECT sid, time, (row_number() OVER (PARTITION BY sid ORDER BY time NULLS FIRST, words NULLS FIRST) - 1) // 1000 AS page
+  FROM query_log)
+SELECT sid, page, coalesce(list(time ORDER BY time) FILTER (time IS NOT NULL), []::BIGINT[]) AS times
+FROM numbered GROUP BY sid, page"""
+
+
+def sid_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sid's event times in order, projected from its pages of rows; rows without a time are left out."""
+    return project_bag(sid_event_pages(spark, base_dir), bag="events", field="time", out="times", drop_nulls=True)
+
+
 SORT_WITHIN_GROUP_SQL = """SELECT sid, time, words, row_number() OVER (PARTITION BY sid
        ORDER BY time ASC NULLS LAST, words ASC NULLS LAST) AS pos FROM query_log"""
 
@@ -404,12 +415,11 @@ def sort_within_group(
     """Each row numbered 1, 2, ... within its sid by time, then query text
     (nulls last): the sorted input of sessionization."""
     q = query_log(spark, base_dir)
-    slicer = F.coalesce(floor_div("time", hot_slice_ms), F.lit(LONG_MAX))
     return number_within_group(
         q,
         key="sid",
         order=[F.col("time").asc_nulls_last(), F.col("words").asc_nulls_last()],
-        slice_by=slicer,
+        slice_by=slices_with_undated("time", "words", hot_slice_ms, nulls_last=True),
         out="pos",
         hot_min_rows=hot_min_rows,
     )

@@ -59,6 +59,40 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` with its parents if it is not there."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(target)
+
+
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder that the caller wrote in this run its final name, in the same store."""
+    source, to = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (path, target))
+    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, to):
+        raise OSError(f"could not move {path} to {target}")
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a text file that appears under its name only when it is complete."""
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    hidden, target = to_path(f"{path}.new"), to_path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = store.create(hidden, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not store.rename(hidden, target):
+        raise OSError(f"could not write {path}")
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    source = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = source.getFileSystem(spark._jsc.hadoopConfiguration()).open(source)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller itself wrote in this run."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

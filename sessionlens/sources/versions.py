@@ -1,18 +1,19 @@
 """A folder of Parquet parts that changes from one complete version to the next.
 
-A version is a small table that names each part's folder. Publishing writes the changed parts
-into new folders first and the version last, so readers always find a complete state, and a
-writer that dies in between leaves the last version as it was.
+A version is a small file that names each part's folder. Publishing writes the changed parts
+into new folders first and that file last, under its final name in one step. So readers always
+find a complete state, and a writer that dies in between leaves the last version as it was.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from sessionlens.sources.tables import remove_folder
+from sessionlens.sources.tables import read_small_file, remove_folder, write_small_file
 
 KEPT_VERSIONS = 10
 
@@ -30,18 +31,16 @@ class VersionedParts:
         self._replaced: list[list[str]] = []
 
     def versions(self) -> dict[int, str]:
-        """The folder of each complete version, by number."""
-        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/versions/*/_SUCCESS")
-        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
-        folders = sorted(mark.getPath().getParent().toString() for mark in found or [])
-        return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in folders}
+        """The file of each version, by number."""
+        names = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/versions/*.json")
+        found = names.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(names)
+        files = sorted(status.getPath().toString() for status in found or [])
+        return {int(file.rsplit("/", 1)[1].split("-")[0]): file for file in files}
 
     def parts(self, before: int | None = None) -> dict[str, str]:
         """The folder of each part in the latest version, or in the latest one below ``before``."""
-        known = {v: folder for v, folder in self.versions().items() if before is None or v < before}
-        if not known:
-            return {}
-        return {r.part: r.folder for r in self.spark.read.schema("part string, folder string").json(known[max(known)]).collect()}
+        known = {v: file for v, file in self.versions().items() if before is None or v < before}
+        return json.loads(read_small_file(self.spark, known[max(known)])) if known else {}
 
     def read(self, folders: list[str], schema: T.StructType | str) -> DataFrame:
         """The rows of the parts in ``folders``, none if there are none."""
@@ -56,9 +55,8 @@ class VersionedParts:
     def publish(self, version: int, changed: dict[str, str]) -> None:
         """Make ``version`` current: the parts of the version before it, with ``changed`` parts in their new folders."""
         before = self.parts(before=version)
-        rows = sorted((before | changed).items())
-        table = self.spark.createDataFrame(rows, "part string, folder string").coalesce(1)
-        table.write.json(f"{self.root}/versions/{version:015d}-{uuid.uuid4().hex}")
+        text = json.dumps(before | changed, indent=0, sort_keys=True)
+        write_small_file(self.spark, f"{self.root}/versions/{version:015d}-{uuid.uuid4().hex}.json", text)
         self._written.update(changed.values())
         self._replaced.append([before[part] for part in changed if part in before])
         if len(self._replaced) > KEPT_VERSIONS:

@@ -2,23 +2,20 @@
 
 Two queries with a table between them:
 
-1. ``start_stream_sessionize`` keeps each sid's open session in state across
-   micro-batches (Spark's session windows) and appends a session to a parquet
-   table once the event-time watermark passes its end, so every session is
-   written once. The watermark of a batch is the largest event time of
-   earlier batches minus ``delay_ms``; an event is late, and ignored, when
-   its time plus the gap is at or behind it. For events that are not late the
-   sessions equal the batch rule (a gap over ``gap_ms`` splits); an event
-   arriving within the gap after a session that was already written starts
-   its own session.
+1. ``start_stream_sessionize`` keeps open sessions between micro-batches and writes each
+   session once, when no further line can change it. The watermark of a batch is the
+   largest event time of earlier batches minus ``delay_ms``; an event is late, and
+   ignored, when its time plus the gap is at or behind it. The sessions written are
+   those of all other events by the batch rule (a gap over ``gap_ms`` splits).
+   ``finish_stream_sessions`` writes the sessions still open when the log has ended.
 2. ``start_stream_bucket_stats`` reads that table as a stream and keeps the
    per-duration-bucket report in state, writing a new report after
    every micro-batch (complete output). Buckets are few, so the state stays
    small.
 
-Both resume from their checkpoints after a stop; the parquet sink and the
-batch-keyed report writes make restarts neither lose nor repeat data.
-Event times must be within the timestamp range (about 290,000 years).
+Both resume from their checkpoints after a stop, and neither loses nor repeats data.
+All times are 64-bit integers. A batch's events are combined per user and minute before
+they are shuffled, so a user with very many events costs no more than others.
 """
 
 from __future__ import annotations
@@ -33,14 +30,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionlens.functions.times import require_positive
 from sessionlens.operators.sessions import DEFAULT_GAP_MS
+from sessionlens.operators.spans import merge_spans
 from sessionlens.operators.stats import DEFAULT_WIDTH_MS, session_report
 from sessionlens.sources.logs import parse_log
-from sessionlens.sources.tables import remove_folder
-from sessionlens.streaming.logs import apply_trigger, read_log_stream
+from sessionlens.sources.tables import folder_exists, make_folder, move_folder, remove_folder
+from sessionlens.sources.versions import VersionedParts
+from sessionlens.streaming.logs import apply_trigger, read_line_stream
 
 DEFAULT_DELAY_MS = 10_000
 KEPT_REPORTS = 10
-SINGLE_STATEFUL_OPERATOR = "spark.sql.streaming.statefulOperator.allowMultiple"
+LONG_MIN = -(1 << 63)
 
 SESSION_SCHEMA = T.StructType(
     [
@@ -53,42 +52,51 @@ SESSION_SCHEMA = T.StructType(
 )
 
 
-MAX_TIME_MS = 4_500_000_000_000_000  # about 142,000 years
+_SPAN = {"start": "start_ms", "end": "end_ms", "sums": ["event_count"]}
+_OPEN = "sid string, start_ms long, end_ms long, event_count long"
+_FINISHED = "finished"
 
 
-def stream_sessions(
-    events: DataFrame,
-    *,
-    key: str = "sid",
-    time: str = "time",
-    gap_ms: int = DEFAULT_GAP_MS,
-    delay_ms: int = DEFAULT_DELAY_MS,
-) -> DataFrame:
-    """Closed sessions of a stream of ``key, time`` events (time in ms)."""
-    require_positive("gap_ms", gap_ms)
-    if delay_ms < 0:
-        raise ValueError("delay_ms must not be negative")
-    # A stream starts with a watermark of 0, and timestamps end before the largest times do. So event
-    # times are held within +-MAX_TIME_MS and moved up by as much; the columns returned keep the true times.
-    near = F.greatest(F.least(F.col(time), F.lit(MAX_TIME_MS)), F.lit(-MAX_TIME_MS)) + F.lit(MAX_TIME_MS)
-    timed = events.where(F.col(time).isNotNull()).select(
-        F.col(key), F.col(time), F.timestamp_millis(near).alias("_sl_event_time")
-    )
-    watermarked = timed.withWatermark("_sl_event_time", f"{delay_ms} milliseconds")
-    grouped = watermarked.groupBy(
-        F.col(key), F.session_window("_sl_event_time", f"{gap_ms} milliseconds")
-    ).agg(
-        F.min(time).alias("start_ms"),
-        F.max(time).alias("end_ms"),
-        F.count(F.lit(1)).alias("event_count"),
-    )
-    return grouped.select(
-        key,
-        "start_ms",
-        "end_ms",
-        "event_count",
-        (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"),
+def _open_sessions(spark: SparkSession, checkpoint_dir: str) -> VersionedParts:
+    return VersionedParts(spark, f"{checkpoint_dir.rstrip('/')}/open-sessions")
+
+
+def _publish_closed(spark: SparkSession, written: str, sessions_dir: str, batch_id: int) -> None:
+    """Add the closed sessions in ``written`` as the batch's folder. A batch that is run again finds it and leaves it."""
+    target = f"{sessions_dir.rstrip('/')}/batch_id={batch_id}"
+    if folder_exists(spark, written) and not folder_exists(spark, target):
+        move_folder(spark, written, target)
+
+
+def _add_batch(
+    state: VersionedParts, lines: DataFrame, batch_id: int, sessions_dir: str, gap_ms: int, delay_ms: int, output_partitions: int | None
+) -> None:
+    """Bring the open sessions up to date with a batch of lines and write those that are closed now.
+
+    The session with the latest event is always open, so the watermark follows from the open sessions.
+    """
+    before = state.parts(before=batch_id)
+    stored = state.read([before["open"]] if "open" in before else [], _OPEN)
+    events = parse_log(lines, on_error="drop").select(
+        "sid", F.col("time").alias("start_ms"), F.col("time").alias("end_ms"), F.lit(1).cast("long").alias("event_count")
     )
+    ends = stored.select(F.lit(True).alias("old"), "end_ms").unionByName(events.select(F.lit(False).alias("old"), "end_ms"))
+    earlier, latest = ends.agg(F.max(F.when(F.col("old"), F.col("end_ms"))), F.max("end_ms")).first()
+    if latest is None:
+        return
+    if earlier is not None and earlier - delay_ms - gap_ms >= LONG_MIN:
+        events = events.where(F.col("start_ms") > earlier - delay_ms - gap_ms)
+    # Lines to come are later than the next watermark less the gap. They cannot reach a session that ended a gap before.
+    bound = latest - delay_ms - 2 * gap_ms
+    closed = F.col("end_ms") <= bound if bound >= LONG_MIN else F.lit(False)
+    sessions = merge_spans(stored.unionByName(events), ["sid"], gap_ms=gap_ms, **_SPAN)
+    rows = sessions.select("*", (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"), closed.alias("closed"))
+    if output_partitions is not None:
+        rows = rows.coalesce(output_partitions)
+    folder = state.new_folder()
+    rows.write.partitionBy("closed").parquet(folder)
+    _publish_closed(state.spark, f"{folder}/closed=true", sessions_dir, batch_id)
+    state.publish(batch_id, {"open": f"{folder}/closed=false"})
 
 
 def start_stream_sessionize(
@@ -100,7 +108,6 @@ def start_stream_sessionize(
     gap_ms: int = DEFAULT_GAP_MS,
     delay_ms: int = DEFAULT_DELAY_MS,
     max_files_per_trigger: int | None = None,
-    state_partitions: int | None = None,
     output_partitions: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
@@ -108,31 +115,41 @@ def start_stream_sessionize(
     """Sessionize good lines of arriving log files into a parquet sessions table.
 
     Bad lines are dropped. Output: ``sid, start_ms, end_ms, event_count,
-    duration_ms``, appended once per closed session. Which lines are late
-    depends on how files are grouped into batches: ``max_files_per_trigger=1``
-    makes every file its own batch, the default takes all that has arrived.
-    ``state_partitions`` fixes the number of state partitions when the query
-    first starts (the checkpoint keeps it); by default the session's
-    ``spark.sql.shuffle.partitions`` is used. ``output_partitions`` sets how
-    many files each micro-batch appends (one per state partition otherwise),
-    which keeps small batches from leaving many small files.
+    duration_ms``, written once per closed session (``read_ingested`` reads the table).
+    Which lines are late depends on how files are grouped into batches:
+    ``max_files_per_trigger=1`` makes every file its own batch, the default takes all
+    that has arrived. ``output_partitions`` sets how many files each micro-batch adds
+    at most, which keeps small batches from leaving many small files. ``sessions_dir`` and
+    ``checkpoint_dir`` must be in the same store.
     """
-    lines = read_log_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    good = parse_log(lines, on_error="drop")
-    sessions = stream_sessions(good, gap_ms=gap_ms, delay_ms=delay_ms)
-    if output_partitions is not None:
-        sessions = sessions.repartition(output_partitions)
-    writer = (
-        sessions.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sessions_dir)
-        .option("checkpointLocation", checkpoint_dir)
+    require_positive("gap_ms", gap_ms)
+    if delay_ms < 0:
+        raise ValueError("delay_ms must not be negative")
+    state = _open_sessions(spark, checkpoint_dir)
+    if _FINISHED in state.parts():
+        raise ValueError(f"the sessions of {checkpoint_dir} are finished; later files need a new table")
+    make_folder(spark, sessions_dir)
+    lines = read_line_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    writer = lines.writeStream.foreachBatch(
+        lambda batch, number: _add_batch(state, batch, number, sessions_dir, gap_ms, delay_ms, output_partitions)
     )
-    # With a single stateful operator, late events are judged against the
-    # batch's own watermark rather than the previous batch's. A query keeps
-    # the settings it started with, so the session's value is restored after.
-    with _session_conf(spark, {SINGLE_STATEFUL_OPERATOR: "false", **_partitions(state_partitions)}):
-        return apply_trigger(writer, available_now, processing_time).start()
+    return apply_trigger(writer.option("checkpointLocation", checkpoint_dir), available_now, processing_time).start()
+
+
+def finish_stream_sessions(spark: SparkSession, sessions_dir: str, checkpoint_dir: str) -> None:
+    """Write the sessions that are still open, when the stream has stopped and no more files will come.
+
+    Doing it again changes nothing, and the stream cannot be started again on this table.
+    """
+    state = _open_sessions(spark, checkpoint_dir)
+    parts = state.parts()
+    if not parts or _FINISHED in parts:
+        return
+    last = max(state.versions()) + 1
+    folder = state.new_folder()
+    state.read([parts["open"]], f"{_OPEN}, duration_ms long").write.parquet(folder)
+    _publish_closed(spark, folder, sessions_dir, last)
+    state.publish(last, {_FINISHED: parts["open"]})
 
 
 def _partitions(state_partitions: int | None) -> dict[str, str]:
@@ -179,7 +196,8 @@ def start_stream_bucket_stats(
     sessions read so far, whatever the batches.
     """
     require_positive("width_ms", width_ms)
-    sessions = spark.readStream.schema(SESSION_SCHEMA).parquet(sessions_dir)
+    # Each batch of sessions is a folder of its own; its name is not part of the data.
+    sessions = spark.readStream.schema(SESSION_SCHEMA).option("recursiveFileLookup", "true").parquet(sessions_dir)
     report = session_report(sessions, width_ms=width_ms)
     written: list[str] = []
 
@@ -244,6 +262,7 @@ def run_session_stats_stream(
     state_partitions: int | None = None,
     output_partitions: int | None = None,
     available_now: bool = False,
+    end_of_log: bool = False,
     processing_time: str | None = None,
 ) -> tuple[SessionStatsStream, list[StreamingQuery]]:
     """The whole streaming job: follow a log folder, write closed sessions to a
@@ -251,8 +270,11 @@ def run_session_stats_stream(
 
     With ``available_now`` both stages drain what has arrived and stop, the
     sessions stage first; otherwise both run continuously. Restarting with
-    the same ``work_dir`` resumes from the checkpoints.
+    the same ``work_dir`` resumes from the checkpoints. ``end_of_log``, with
+    ``available_now``, also reports the sessions still open: no more files will come.
     """
+    if end_of_log and not available_now:
+        raise ValueError("end_of_log needs available_now")
     layout = SessionStatsStream(work_dir.rstrip("/"))
     first = start_stream_sessionize(
         spark,
@@ -262,7 +284,6 @@ def run_session_stats_stream(
         gap_ms=gap_ms,
         delay_ms=delay_ms,
         max_files_per_trigger=max_files_per_trigger,
-        state_partitions=state_partitions,
         output_partitions=output_partitions,
         available_now=available_now,
         processing_time=processing_time,
@@ -271,6 +292,8 @@ def run_session_stats_stream(
         first.awaitTermination()
         if first.exception() is not None:
             raise first.exception()
+        if end_of_log:
+            finish_stream_sessions(spark, layout.sessions_dir, layout.sessions_checkpoint)
     second = start_stream_bucket_stats(
         spark,
         layout.sessions_dir,
@@ -299,6 +322,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("work_dir")
     parser.add_argument("--trigger", default="1 minute", help="processing-time trigger interval")
     parser.add_argument("--available-now", action="store_true", help="process what has arrived, then stop")
+    parser.add_argument("--end-of-log", action="store_true", help="with --available-now: report open sessions too, no more files will come")
     parser.add_argument("--gap-ms", type=int, default=DEFAULT_GAP_MS)
     parser.add_argument("--width-ms", type=int, default=DEFAULT_WIDTH_MS)
     parser.add_argument("--delay-ms", type=int, default=DEFAULT_DELAY_MS)
@@ -318,6 +342,7 @@ def main(argv: list[str] | None = None) -> None:
         state_partitions=args.state_partitions,
         output_partitions=args.output_partitions,
         available_now=args.available_now,
+        end_of_log=args.end_of_log,
         processing_time=None if args.available_now else args.trigger,
     )
     if not args.available_now:

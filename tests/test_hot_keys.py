@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from helpers import duck_on, rows_of
+from sessionlens.operators.ordering import number_within_group, slices_with_undated
 from sessionlens.operators.skew import hot_keys
 from sessionlens.plans import logs, reports
 
@@ -34,6 +37,28 @@ def test_hot_path_matches_reference_sql(spark, data_root, module, name, kw):
     assert rows_of(df.collect()) == rows_of(rel.fetchall())
 
 
+@pytest.mark.parametrize("nulls_last", [True, False])
+def test_undated_rows_of_a_hot_key_are_spread(spark, nulls_last):
+    # Rows made up for the test: one sid whose clock is mostly missing.
+    rows = [("hot", None, f"{n % 97:03d} query") for n in range(900)] + [("hot", None, None)] * 5 + [("hot", n * 10**5, "x") for n in range(-20, 20)]
+    df = spark.createDataFrame(rows, "sid string, time long, words string")
+    order = [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first() for c in ("time", "words")]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        slices = slices_with_undated("time", "words", 60_000, nulls_last=nulls_last)
+        numbered = number_within_group(df, key="sid", order=order, slice_by=slices, hot_min_rows=100)
+        got = numbered.select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    tasks = [r.task for r in got if r.time is None]
+    assert max(tasks.count(t) for t in set(tasks)) < 400
+    rank = lambda v: (v is None) == nulls_last
+    ordered = sorted(rows, key=lambda r: (rank(r[1]), r[1] or 0, rank(r[2]), r[2] or ""))
+    assert [tuple(r)[:3] for r in sorted(got, key=lambda r: r.pos)] == ordered and {r.pos for r in got} == set(range(1, len(rows) + 1))
+
+
 def test_check_time_order_with_nested_slices(spark):
     from sessionlens.operators.checks import check_time_order
 

@@ -73,7 +73,8 @@ def test_repeated_and_cut_off_batches(spark, scratch):
     for _ in range(2):
         add_to_live_sessions(VersionedParts(spark, scratch), lines_of(spark, second), 1)
         assert rows_of(read_live_sessions(spark, scratch).collect()) == [("a", 0, 100_000, 3, 100_000), ("b", 3 * HOUR, 3 * HOUR, 1, 0)]
-    os.makedirs(f"{scratch}/versions/000000000000002-cut-off")
+    with open(f"{scratch}/versions/000000000000002-cut-off.json.new", "w") as fh:
+        fh.write('{"483')
     assert read_live_sessions(spark, scratch).count() == 2
     add_to_live_sessions(table, spark.createDataFrame([("bad line",)], "line string"), 2)
     assert read_live_sessions(spark, scratch).count() == 2

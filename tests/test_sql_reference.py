@@ -37,6 +37,7 @@ QUERIES = [
     (reports, "time_bucket"),
     (reports, "text_sink"),
     (reports, "sid_event_pages"),
+    (reports, "sid_times"),
     (reports, "sort_within_group"),
     (reports, "top_sids"),
     (reports, "duplicate_rows"),

@@ -13,8 +13,11 @@ import os
 import pytest
 
 from helpers import rows_of
+from sessionlens.sources.versions import VersionedParts
 from sessionlens.streaming.logs import read_ingested, start_log_ingest
 from sessionlens.streaming.sessions import (
+    _add_batch,
+    finish_stream_sessions,
     read_stream_report,
     run_session_stats_stream,
     start_stream_bucket_stats,
@@ -36,7 +39,7 @@ def arrive(folder: str, i: int, rows) -> None:
     path = os.path.join(folder, f"2025-06-02/00/host-{i:03d}.tsv")
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write("".join(f"{sid}\t{t}\tq\n" for sid, t in rows))
+        fh.write("".join(f"{sid or ''}\t{t}\tq\n" for sid, t in rows))
     os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
@@ -81,7 +84,7 @@ def test_stream_job_in_one_run(spark, scratch):
         available_now=True,
     )
     assert [r[:2] for r in rows_of(read_stream_report(spark, layout.report_dir).collect())] == [(0, 3), (60000, 1)]
-    written = [f for f in os.listdir(layout.sessions_dir) if f.endswith(".parquet")]
+    written = [f for _, _, files in os.walk(layout.sessions_dir) for f in files if f.endswith(".parquet")]
     assert 0 < len(written) <= len(BATCHES) + 1
 
 
@@ -107,5 +110,33 @@ def test_very_early_and_very_late_times_are_valid(spark, tmp_path):
     arrive(logs, 0, [("a", -70_000), ("a", -65_000)])
     arrive(logs, 1, [("z", 9223372036854775807)])
     arrive(logs, 2, [("y", 5)])
-    drain(start_stream_sessionize(spark, logs, out, state, max_files_per_trigger=1, available_now=True, state_partitions=2))
+    drain(start_stream_sessionize(spark, logs, out, state, max_files_per_trigger=1, available_now=True))
     assert rows_of(spark.read.parquet(out).select("sid", "event_count", "duration_ms").collect()) == [("a", 2, 5000)]
+
+
+def test_sessions_at_both_ends_of_the_range(spark, tmp_path):
+    logs, out, state = (str(tmp_path / n) for n in ("logs", "out", "state"))
+    low, far, high = -(1 << 63), 5 * 10**15, (1 << 63) - 1
+    arrive(logs, 0, [("a", low), ("a", low + 60_000), ("a", low + 120_001), ("a", -far), ("a", -far - 10**15), ("b", 7)])
+    arrive(logs, 1, [("a", far), ("a", far + 10**15), ("a", far + 10**15 + 60_000), ("a", high - 60_001), ("a", high), (None, high)])
+    drain(start_stream_sessionize(spark, logs, out, state, max_files_per_trigger=1, available_now=True))
+    closed = [("a", low, 2), ("a", low + 120_001, 1), ("a", -far, 1), ("a", -far - 10**15, 1), ("b", 7, 1), ("a", far, 1), ("a", far + 10**15, 2)]
+    still_open = [("a", high - 60_001, 1), ("a", high, 1), (None, high, 1)]
+    columns = ["sid", "start_ms", "event_count"]
+    assert rows_of(spark.read.parquet(out).select(*columns).collect()) == rows_of(closed)
+    for _ in range(2):
+        finish_stream_sessions(spark, out, state)
+        assert rows_of(spark.read.parquet(out).select(*columns).collect()) == rows_of(closed + still_open)
+    with pytest.raises(ValueError, match="finished"):
+        start_stream_sessionize(spark, logs, out, state, available_now=True)
+
+
+def test_a_batch_that_is_run_again_writes_its_sessions_once(spark, tmp_path):
+    out, state = str(tmp_path / "out"), VersionedParts(spark, str(tmp_path / "state"))
+    batches = [[("a", 0), ("b", 5)], [("a", 50_000), ("z", 900_000)], [("a", 840_000), ("a", 830_000), ("z", 2_000_000)]]
+    for number, rows in enumerate(batches):
+        lines = spark.createDataFrame([(f"{sid}\t{time}\tq",) for sid, time in rows], "line string")
+        for _ in range(2):
+            _add_batch(state, lines, number, out, 60_000, 10_000, None)
+    got = spark.read.parquet(out).select("sid", "start_ms", "event_count", "duration_ms")
+    assert rows_of(got.collect()) == rows_of([("a", 0, 2, 50_000), ("b", 5, 1, 0), ("a", 840_000, 1, 0), ("z", 900_000, 1, 0)])
