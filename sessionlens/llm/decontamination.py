@@ -3,8 +3,10 @@
 If a document holds a passage of m characters with at most e edits, the two share
 at least m + 1 - q - q * e character q-grams (the q-gram lemma), and those lie on
 diagonals at most e apart. So shared q-grams are counted in overlapping bands of
-diagonals, each twice as wide as the edit budget. Bands that reach the bound are
-aligned, inside the band only. No passage within the budget is missed.
+diagonals, each twice as wide as the edit budget. A phrase that many passages share can
+reach that bound alone, so the bands that do are counted again with short pieces that
+do not overlap: each edit spoils one at most. What remains is aligned, inside the band
+only. No passage within the budget is missed.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from sessionlens.llm.tables import column, free_name
 from sessionlens.llm.texts import BATCH_CHARS, plain_codes
 
 Q = 10
+PIECE = 6
+MAX_LOOKUPS = 8_000_000
 EDIT_RATE = 0.08
 MAX_INDEX_BYTES = 8_000_000
 
@@ -33,6 +37,16 @@ def plain(text: str) -> np.ndarray:
     return codes[keep]
 
 
+def pieces(codes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the ``PIECE`` characters from each position."""
+    if len(codes) < PIECE:
+        return np.zeros(0, np.uint64)
+    found = np.zeros(len(codes) - PIECE + 1, np.uint64)
+    for i in range(PIECE):
+        found = found * np.uint64(BASE) + codes[i : i + len(found)]
+    return found
+
+
 def qgrams(codes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ``Q`` characters from each position."""
     if len(codes) < Q:
@@ -50,11 +64,17 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[object, str]]):
         texts = [(i, plain(t.strip())) for i, t in items if t]
-        self.items = [(i, c) for i, c in texts if len(c) >= 2 * Q]
-        self.budgets = np.array([min(int(EDIT_RATE * len(c)), (len(c) - Q) // Q) for _, c in self.items], np.int64)
-        self.sizes = np.array([len(c) for _, c in self.items], np.int64)
+        long = [(i, c) for i, c in texts if len(c) >= 2 * Q]
+        short = [(i, c) for i, c in texts if len(c) < 2 * Q and (c != 32).any()]
+        self.items = long + short
+        self.short: dict[bytes, list[int]] = {}
+        for item, (_, c) in enumerate(short, len(long)):
+            self.short.setdefault(_trimmed(c), []).append(item)
+        self.budgets = np.array([min(int(EDIT_RATE * len(c)), (len(c) - Q) // Q) for _, c in long], np.int64)
+        self.sizes = np.array([len(c) for _, c in long], np.int64)
         self.bounds = self.sizes + 1 - Q - Q * self.budgets
-        grams = [qgrams(c) for _, c in self.items]
+        self.pieces = [pieces(c)[::PIECE] for _, c in long]
+        grams = [qgrams(c) for _, c in long]
         keys = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
@@ -79,10 +99,13 @@ class BenchmarkIndex:
         wide = len(codes) + int(self.sizes.max()) + 3
         # Each band reaches over two steps, so a match's diagonals lie together in one of them.
         found, counts = np.unique(np.concatenate([item * wide + band, item * wide + band - 1]), return_counts=True)
-        items = found // wide
-        strong = counts >= self.bounds[items]
+        strong = found[counts >= self.bounds[found // wide]]
+        if not len(strong):
+            return []
+        items, bands = strong // wide, strong % wide
+        whole = self._enough_pieces(codes, items, bands)
         result = []
-        for i, b in zip(items[strong].tolist(), (found[strong] % wide).tolist()):
+        for i, b in zip(items[whole].tolist(), bands[whole].tolist()):
             step = int(self.budgets[i]) + 1
             first = (b - 1) * step - int(self.sizes[i])
             hit = align(self.items[i][1], codes, first, 2 * step, step - 1)
@@ -91,6 +114,53 @@ class BenchmarkIndex:
         return result
 
 
+    def _enough_pieces(self, codes: np.ndarray, items: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """Whether each band holds as many pieces of its item as an alignment within the budget leaves whole."""
+        order = np.argsort(text := pieces(codes), kind="stable")
+        first = np.append(True, text[order][1:] != text[order][:-1])
+        distinct, wide = text[order][first], len(codes) + 1
+        places = (np.cumsum(first) - 1) * wide + order  # of all pieces of the text, in order of piece and place
+        ranks = {}
+        for item in np.unique(items).tolist():
+            at = np.minimum(np.searchsorted(distinct, self.pieces[item]), len(distinct) - 1)
+            known = np.flatnonzero(distinct[at] == self.pieces[item])
+            ranks[item] = at[known] * wide, known * PIECE
+        enough = np.zeros(len(items), bool)
+        sizes = np.array([len(ranks[i][0]) for i in items.tolist()], np.int64)
+        for chunk in np.split(np.arange(len(items)), np.searchsorted(np.cumsum(sizes), np.arange(MAX_LOOKUPS, sizes.sum(), MAX_LOOKUPS))):
+            if not len(chunk) or not sizes[chunk].any():
+                continue
+            base, place = (np.concatenate([ranks[i][k] for i in items[chunk].tolist()]) for k in (0, 1))
+            owner = np.repeat(np.arange(len(chunk)), sizes[chunk])
+            step = self.budgets[items[chunk]] + 1
+            low = ((bands[chunk] - 1) * step - self.sizes[items[chunk]])[owner] + place
+            high = low + 2 * step[owner] - 1
+            near = np.searchsorted(places, base + np.clip(low, 0, wide - 1))
+            held = (high >= 0) & (low < wide) & (near < len(places)) & (places[np.minimum(near, len(places) - 1)] <= base + np.clip(high, 0, wide - 1))
+            whole = np.bincount(owner[held], minlength=len(chunk))
+            enough[chunk] = whole >= self.sizes[items[chunk]] // PIECE - self.budgets[items[chunk]]
+        return enough
+
+
+def _trimmed(codes: np.ndarray) -> bytes:
+    kept = np.flatnonzero(codes != 32)
+    return codes[kept[0] : kept[-1] + 1].tobytes() if len(kept) else b""
+
+
+def short_matches(text: str, index: BenchmarkIndex) -> dict[int, tuple[int, int]]:
+    """Passages of under twenty characters that are a whole line or all of the text. Inside a line they tell no leak."""
+    found: dict[int, tuple[int, int]] = {}
+    if index.short:
+        start = 0
+        for line in text.split("\n"):
+            for item in index.short.get(_trimmed(plain(line)), ()):
+                found.setdefault(item, (0, len(plain(text[:start]))))
+            start += len(line) + 1
+        for item in index.short.get(_trimmed(plain(text)), ()):
+            found.setdefault(item, (0, 0))
+    return found
+
+
 def align(item: np.ndarray, text: np.ndarray, first: int, width: int, budget: int) -> tuple[int, int] | None:
     """Start and edits of the best alignment of all of ``item`` with part of ``text``, or None beyond ``budget`` edits.
 
@@ -120,8 +190,10 @@ def align(item: np.ndarray, text: np.ndarray, first: int, width: int, budget: in
 
 def text_matches(text: str | None, index: BenchmarkIndex) -> dict[int, tuple[int, int]]:
     """The best match (edits, start) of each item found in a text of any length."""
-    found: dict[int, tuple[int, int]] = {}
-    if not text or not index.items:
+    if not text:
+        return {}
+    found = short_matches(text, index)
+    if not len(index.sizes):
         return found
     overlap = 2 * int(index.sizes.max())
     codes = plain(text)
@@ -168,13 +240,16 @@ def find_benchmark_passages(
     """One row ``doc_id, item_id, edits, start`` per document and passage found in it.
 
     Texts are compared by their letters and digits, whatever the case. Null and empty texts
-    hold nothing; passages of under twenty characters are too short to tell a leak and are left out.
+    hold nothing, repeated rows are searched one by one, and without documents or passages there
+    are no rows. A passage of under twenty characters counts where it is a whole line or text.
     """
     result = None
     for index in benchmark_indexes(benchmark):
-        ids = F.array(*(F.lit(i) for i, _ in index.items)) if index.items else F.array(F.lit(None).cast("long"))
-        hit = docs.select(column(doc_id).alias("doc_id"), F.explode(benchmark_matches(docs, index, text)).alias("m"))
-        rows = hit.select("doc_id", F.get(ids, F.col("m.item")).alias("item_id"), "m.edits", "m.start")
+        ids = docs.sparkSession.createDataFrame(
+            [(n, i) for n, (i, _) in enumerate(index.items)], f"item int, item_id {dict(benchmark.dtypes)['item_id']}"
+        )
+        hit = docs.select(column(doc_id).alias("doc_id"), F.inline(benchmark_matches(docs, index, text)))
+        rows = hit.join(F.broadcast(ids), "item").select("doc_id", "item_id", "edits", "start")
         result = rows if result is None else result.unionByName(rows)
     return result
 

@@ -36,8 +36,8 @@ def measure_texts(docs: DataFrame, into: str, *, text: str = "text") -> DataFram
     letters, digits nor space; and ``n_ends``, the sentence ends. A null text counts as empty:
     all zeros.
     """
-    whole, words, windows, ordered, hits = (
-        free_name(docs, n) for n in ("text__", "words__", "windows__", "ordered__", "hits__")
+    whole, words, windows, ordered, hits, split = (
+        free_name(docs, n) for n in ("text__", "words__", "windows__", "ordered__", "hits__", "lines__")
     )
     t, w, h, s, p = (F.col(n) for n in (whole, words, windows, ordered, hits))
     without = lambda chars: F.char_length(t) - F.char_length(F.translate(t, chars, ""))
@@ -75,20 +75,20 @@ def measure_texts(docs: DataFrame, into: str, *, text: str = "text") -> DataFram
         ),
     )
     covered = F.transform(p, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - x, F.lit(3))))
-    frame = frame.withColumn(whole + "l", lines)
+    frame = frame.withColumn(split, lines)
     measures = F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.char_length(F.translate(t, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         without(SYMBOLS).cast("long").alias("n_symbols"),
-        F.size(F.col(whole + "l")).cast("long").alias("n_lines"),
-        (F.size(F.col(whole + "l")) - F.size(F.array_distinct(F.col(whole + "l")))).cast("long").alias("n_dup_lines"),
+        F.size(F.col(split)).cast("long").alias("n_lines"),
+        (F.size(F.col(split)) - F.size(F.array_distinct(F.col(split)))).cast("long").alias("n_dup_lines"),
         F.aggregate(covered, F.lit(0), lambda a, x: a + x).cast("long").alias("n_repeat_words"),
         F.regexp_count(t, F.lit(r"\p{Lu}")).cast("long").alias("n_upper"),
         (F.char_length(t) - F.char_length(F.replace(t, F.lit("!")))).cast("long").alias("n_marks"),
         F.regexp_count(t, F.lit(r"[^\p{L}\p{M}\p{N}\p{Z}\p{Cc}]")).cast("long").alias("n_other"),
         F.regexp_count(t, F.lit(r"\p{L}[.!?。](?=\s|$)")).cast("long").alias("n_ends"),
     )
-    return frame.withColumn(into, measures).drop(whole, words, windows, ordered, hits, whole + "l")
+    return frame.withColumn(into, measures).drop(whole, words, windows, ordered, hits, split)
 
 
 def base_failed(m: Column) -> Column:

@@ -188,3 +188,10 @@ def test_toxic_words_are_folded_and_excepted():
     hit = toxic_weight("you are trash", model)
     assert hit == toxic_weight("you are tr4sh", model) == toxic_weight("you are trаsh", model) and hit[0] > 0
     assert toxic_weight("the trash can", model) == toxic_weight(None, model) == toxic_weight("", model) == (0.0, 0.0)
+
+
+def test_quality_filter_keeps_every_column(spark):
+    columns = ["doc_id", "text", "text__", "text__l", "words__", "lines__"]
+    rows = spark.createDataFrame([(1, prose(1, 80) + ".", *"abcd"), (2, None, *"abcd")], columns)
+    kept = keep_good_texts(rows)
+    assert kept.columns == columns and all(r.lines__ == "d" and r.text__l == "b" for r in kept.collect())
