@@ -113,14 +113,12 @@ def _add_queries(store: VersionedParts, stored: dict[str, str], good: DataFrame)
     day = F.col("day_ms")
     place = F.when(day.between(0, LAST_DAY_MS), day).otherwise(-1)
     fresh = good.select("file", "line_no", "sid", "time", "words", F.lit(1).cast("long").alias("copies"), bucket_floor("time", MS_PER_DAY).alias("day_ms"))
-    days = [f"day={r.part}" for r in fresh.select(place.alias("part")).distinct().collect()]
-    old = store.read([stored[d] for d in days if d in stored], QUERIES)
+    days = [r.part for r in fresh.select(place.alias("part")).distinct().collect()]
+    old = store.read([stored[f"day={d}"] for d in days if f"day={d}" in stored], QUERIES)
     first = F.min(F.struct("file", "line_no")).alias("first")
     once = old.unionByName(fresh).groupBy("sid", "time", "words", "day_ms").agg(first, F.sum("copies").alias("copies"))
     rows = once.select("first.*", "sid", "time", "words", "copies", "day_ms", place.alias("part"))
-    folder = store.new_folder()
-    rows.repartitionByRange("part", "time", "sid").write.partitionBy("part").parquet(folder)
-    return {d: f"{folder}/part={d.removeprefix('day=')}" for d in days}
+    return {f"day={day}": folder for day, folder in store.write(rows, days, order="time").items()}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -52,6 +53,12 @@ class VersionedParts:
         """A new place for the data of the next version."""
         return f"{self.root}/data/{uuid.uuid4().hex}"
 
+    def write(self, rows: DataFrame, values: Iterable[int], *, order: str) -> dict[str, str]:
+        """Write ``rows`` by their column ``part``, and name the new folder of each of its ``values``."""
+        folder = self.new_folder()
+        rows.repartitionByRange("part", order).write.partitionBy("part").parquet(folder)
+        return {str(value): f"{folder}/part={value}" for value in values}
+
     def publish(self, version: int, changed: dict[str, str]) -> None:
         """Make ``version`` current: the parts of the version before it, with ``changed`` parts in their new folders."""
         before = self.parts(before=version)

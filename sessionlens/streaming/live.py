@@ -50,16 +50,13 @@ def add_to_live_sessions(table: VersionedParts, lines: DataFrame, version: int,
     events = good.select("sid", _hour("start_ms").alias("hour"), "start_ms", F.col("start_ms").alias("end_ms"), F.lit(1).cast("long").alias("event_count"))
     fresh = merge_spans(events, ["sid", "hour"], gap_ms=gap_ms, **_SPAN).persist()
     try:
-        hours = [str(r.hour) for r in fresh.select("hour").distinct().collect()]
+        hours = [r.hour for r in fresh.select("hour").distinct().collect()]
         if not hours:
             return
         stored = table.parts(before=version)
-        old = table.read([stored[h] for h in hours if h in stored], PIECES)
+        old = table.read([stored[str(h)] for h in hours if str(h) in stored], PIECES)
         pieces = merge_spans(old.unionByName(fresh), ["sid", "hour"], gap_ms=gap_ms, **_SPAN)
-        folder = table.new_folder()
-        by_hour = pieces.withColumn("part", F.col("hour")).repartitionByRange("part", "sid")
-        by_hour.write.partitionBy("part").parquet(folder)
-        table.publish(version, {h: f"{folder}/part={h}" for h in hours})
+        table.publish(version, table.write(pieces.withColumn("part", F.col("hour")), hours, order="sid"))
     finally:
         fresh.unpersist()
 
