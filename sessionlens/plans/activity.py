@@ -1,4 +1,4 @@
-"""Reports on when users search: visits, and how many sessions are open at once."""
+"""Reports on when users search: visits, sessions open at once, and the pause that ends a session."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.times import MS_PER_HOUR, bucket_floor
-from sessionlens.operators.sessions import DEFAULT_GAP_MS
-from sessionlens.operators.sessions import sessionize
+from sessionlens.operators.sessions import DEFAULT_GAP_MS, event_gaps, sessionize
+from sessionlens.operators.skew import DEFAULT_MIN_ROWS
 from sessionlens.plans.reports import query_sessions
 from sessionlens.plans.sessions_sql import sessions_cte
-from sessionlens.sources.tables import read_table
+from sessionlens.sources.tables import checkpoint_root, read_table
 
 VISIT_GAP_MS = 30 * 60_000
+BINS = 1000  # per unit of the natural logarithm, so 64-bit lengths have at most 43,669 bins
 
 VISITS_SQL = f"""WITH gaps AS (
   SELECT sid, time, time - lag(time) OVER (PARTITION BY sid ORDER BY time) AS gap
@@ -95,3 +96,52 @@ def open_sessions_by_hour(sessions: DataFrame) -> DataFrame:
 def peak_open_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Front-end load: per clock hour, the most search sessions open at the same moment, and when that was."""
     return open_sessions_by_hour(query_sessions(spark, base_dir))
+
+
+def best_pause_split(pauses: DataFrame) -> DataFrame:
+    """The pause length that best parts ``pauses`` (``pause`` in ms) into short and long ones, as one row.
+
+    ``gap_ms, pauses, short_pauses, short_ms, long_ms``: the longest short pause, all pauses, the short ones,
+    and the geometric mean of each part. The split has the least sum of squared distances between
+    the logarithms and the mean of their part. Pauses of 0 or null do not count. There is no row unless
+    two pauses differ.
+
+    Every length is tried. Equal pauses are combined first, and lengths are dealt into narrow bins whose
+    number is bounded, so that running totals need one task for the bins only and go on within each.
+    """
+    checkpoint_root(pauses.sparkSession)
+    counted = pauses.where("pause > 0").groupBy("pause").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    log = F.log("pause")
+    total = counted.agg(F.sum("n").alias("n"), (F.sum(log * F.col("n")) / F.sum("n")).alias("mean"), F.max("pause").alias("longest")).first()
+    # Distances from the overall mean are small numbers, whose sums lose little to rounding.
+    mean = F.lit(total["mean"]).cast("double")
+    lengths = counted.select("pause", "n", ((log - mean) * F.col("n")).alias("x"), F.floor(log * BINS).alias("bin"))
+    earlier = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = lengths.groupBy("bin").agg(F.sum("n").alias("bin_n"), F.sum("x").alias("bin_x"))
+    before = [F.coalesce(F.sum(f"bin_{c}").over(earlier), F.lit(0)).alias(f"{c}_before") for c in "nx"]
+    bins = bins.select("bin", *before, F.sum("bin_x").over(Window.partitionBy()).alias("x_all"))
+    within = Window.partitionBy("bin").orderBy("pause")
+    so_far = [(F.sum(c).over(within) + F.col(f"{c}_before")).alias(f"{c}_short") for c in "nx"]
+    splits = lengths.join(F.broadcast(bins), "bin").select("pause", "x_all", *so_far).where(F.col("pause") < F.lit(total["longest"]))
+    n_long, x_long = F.lit(total["n"]) - F.col("n_short"), F.col("x_all") - F.col("x_short")
+    # The squared distances add up to a constant less this, the part that the two means explain.
+    explained = F.col("x_short") * F.col("x_short") / F.col("n_short") + x_long * x_long / n_long
+    best = splits.select("pause", "n_short", "x_short", n_long.alias("n_long"), x_long.alias("x_long"), explained.alias("explained"))
+    best = best.agg(F.max_by(F.struct("*"), F.struct("explained", -F.col("pause"))).alias("s")).where("s is not null").select("s.*")
+    return best.select(
+        F.col("pause").alias("gap_ms"),
+        F.lit(total["n"]).cast("long").alias("pauses"),
+        F.col("n_short").alias("short_pauses"),
+        F.exp(mean + F.col("x_short") / F.col("n_short")).alias("short_ms"),
+        F.exp(mean + F.col("x_long") / F.col("n_long")).alias("long_ms"),
+    )
+
+
+def best_session_gap(spark: SparkSession, base_dir: str, hot_min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+    """The session gap that the log itself suggests: it best parts pauses within sessions from those between.
+
+    Sessions cut at ``gap_ms`` are as many as the users plus the long pauses. Pauses beyond 64 bits
+    count as the longest that fits.
+    """
+    gaps = event_gaps(read_table(spark, base_dir, "query_log"), hot_min_rows=hot_min_rows)
+    return best_pause_split(gaps.select(F.coalesce("gap_ms", F.lit((1 << 63) - 1)).alias("pause")))

@@ -1,4 +1,4 @@
-"""Reports on what users search for: popular queries, next queries, and rows that lost a value."""
+"""Reports on what users search for: popular and next queries, corrections, and rows that lost a value."""
 
 from __future__ import annotations
 
@@ -7,15 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionlens.functions.texts import folded_text
+from sessionlens.functions.texts import folded_text, one_typing_error, typing_error_keys
 from sessionlens.functions.times import MS_PER_DAY, MS_PER_HOUR, bucket_floor, floor_div
 from sessionlens.operators.ordering import previous_in_group
 from sessionlens.operators.sessions import DEFAULT_GAP_MS
 from sessionlens.operators.skew import DEFAULT_MIN_ROWS, hot_keys
-from sessionlens.sources.tables import read_table
+from sessionlens.sources.tables import checkpoint_root, read_table
 
 POPULAR = 100
 SUGGESTIONS = 5
+MIN_CORRECTED = 5  # characters; in shorter texts one error makes too many other words
+CORRECTION_RATIO = 5
 
 
 def _query_texts(log: DataFrame) -> DataFrame:
@@ -68,6 +70,42 @@ def next_queries(spark: SparkSession, base_dir: str, hot_min_rows: int = DEFAULT
     return ranked.select("query", "rank", "next_query", "sids", "times")
 
 
+def corrected_texts(texts: DataFrame, *, min_length: int = MIN_CORRECTED, ratio: int = CORRECTION_RATIO) -> DataFrame:
+    """The distinct ``texts`` (``query, sids``) that are a typing error away from a far more popular one.
+
+    ``query, sids, correction, correction_sids``: of all texts one error away that at least ``ratio`` times
+    as many users searched for, the one with the most, of equals the first by code point. Texts meet
+    by the hashes of what is left without one character, which only few texts share, and travel as
+    ids until then. Only texts with ``ratio`` users or more can correct any.
+    """
+    checkpoint_root(texts.sparkSession)
+    known = texts.select("query", "sids", F.xxhash64("query").alias("id")).checkpoint()
+    keyed = known.select("id", "sids", F.length("query").alias("length"), "query")
+    wrong = keyed.where(F.col("length") >= min_length)
+    right = keyed.where((F.col("sids") >= ratio) & (F.col("length") >= min_length - 1))
+    wrong, right = (
+        side.select(F.explode(typing_error_keys("query")).alias("key"), *(F.col(c).alias(f"{c}_{n}") for c in ("id", "sids")))
+        for side, n in ((wrong, "a"), (right, "b"))
+    )
+    met = wrong.join(right, "key").where(F.col("sids_b") >= ratio * F.col("sids_a")).select("id_a", "id_b").distinct()
+    a = known.select(F.col("id").alias("id_a"), "query", "sids")
+    b = known.select(F.col("id").alias("id_b"), F.col("query").alias("near"), F.col("sids").alias("near_sids"))
+    pairs = met.join(a, "id_a").join(b, "id_b").where(F.col("near_sids") >= ratio * F.col("sids"))
+    best = F.min(F.struct((-F.col("near_sids")).alias("less"), "near")).alias("best")
+    found = pairs.where(one_typing_error(F.col("query"), F.col("near"))).groupBy("query", "sids").agg(best)
+    return found.select("query", "sids", F.col("best.near").alias("correction"), (-F.col("best.less")).alias("correction_sids"))
+
+
+def query_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spelling corrections: for each query text, the far more popular text that is one typing error away.
+
+    Texts are compared as in ``popular_queries``, and each user counts once per text.
+    """
+    log = read_table(spark, base_dir, "query_log").where("sid is not null and words is not null")
+    texts = log.select("sid", folded_text(F.col("words")).alias("query")).where(F.col("query") != "").distinct()
+    return corrected_texts(texts.groupBy("query").agg(F.count("sid").alias("sids")))
+
+
 NEAR_DUPLICATE_ROWS_SQL = """WITH rows AS (SELECT sid, time, words, count(*) AS copies FROM query_log GROUP BY ALL),
 full_rows AS (SELECT * FROM rows WHERE sid IS NOT NULL AND time IS NOT NULL AND words IS NOT NULL),
 fits AS (

@@ -1,15 +1,17 @@
-"""Visits and open sessions at the edges of their rules. All events are made up."""
+"""Visits, open sessions and suggested gaps at the edges of their rules. Events outside the sample log are made up."""
 
 from __future__ import annotations
 
+import math
 import random
+from collections import defaultdict
 
 import pytest
 
-from helpers import rows_of
+from helpers import duck_on, rows_of
 from sessionlens.operators.sessions import sessionize
 from sessionlens.operators.spans import merge_spans
-from sessionlens.plans.activity import open_sessions_by_hour
+from sessionlens.plans.activity import best_pause_split, best_session_gap, open_sessions_by_hour
 
 LONG_MAX = (1 << 63) - 1
 HOUR = 3_600_000
@@ -70,3 +72,56 @@ def test_merged_spans_do_not_depend_on_how_the_input_was_split(spark):
             else:
                 expected.append([key, s, e, n])
     assert rows_of(whole.collect()) == rows_of(parts.collect()) == rows_of(expected)
+
+
+def split_errors(pauses: list[int]) -> dict[int, float]:
+    """The error of every split, from sums over the sorted logarithms in exact fractions of 2^-60."""
+    scale = 1 << 60
+    logs = [(p, int(math.log(p) * scale)) for p in sorted(pauses)]
+    n, total, squares = len(logs), sum(x for _, x in logs), sum(x * x for _, x in logs)
+    errors, so_far = {}, 0
+    for i, (pause, x) in enumerate(logs[:-1], 1):
+        so_far += x
+        if pause < logs[i][0]:
+            parts = squares * i * (n - i) - so_far * so_far * (n - i) - (total - so_far) ** 2 * i
+            errors[pause] = parts / (i * (n - i)) / scale**2
+    return errors
+
+
+def check_split(row, pauses: list[int]) -> None:
+    errors = split_errors(pauses)
+    assert errors[row.gap_ms] <= min(errors.values()) * (1 + 1e-6)
+    short, long = ([p for p in pauses if (p <= row.gap_ms) == side] for side in (True, False))
+    assert (row.pauses, row.short_pauses) == (len(pauses), len(short))
+    for got, part in ((row.short_ms, short), (row.long_ms, long)):
+        assert got == pytest.approx(math.exp(math.fsum(map(math.log, part)) / len(part)), rel=1e-9)
+
+
+def test_best_pause_split(spark):
+    pick = random.Random(3)
+    cases = [
+        [1, 2],
+        [1000] * 500 + [1001],
+        [5_000_000, 5_000_001, 5_000_003, 5_000_004] * 3,
+        [1, LONG_MAX, LONG_MAX - 1],
+        [int(pick.lognormvariate(9, 1)) + 1 for _ in range(3000)] + [int(pick.lognormvariate(16, 2)) + 1 for _ in range(500)],
+    ]
+    for pauses in cases:
+        rows = best_pause_split(spark.createDataFrame([(p,) for p in [*pauses, 0, 0, None]], "pause long")).collect()
+        assert len(rows) == 1
+        check_split(rows[0], pauses)
+    for pauses in ([], [0, 0], [7, 7, 0]):
+        assert best_pause_split(spark.createDataFrame([(p,) for p in pauses], "pause long")).isEmpty()
+
+
+@pytest.mark.parametrize("hot_min_rows", [100, 1_000_000])
+def test_best_session_gap(spark, data_root, hot_min_rows):
+    folder = f"{data_root}/sf0.01"
+    times = defaultdict(list)
+    for sid, time in duck_on(folder).sql("SELECT sid, time FROM query_log WHERE time IS NOT NULL ORDER BY time").fetchall():
+        times[sid].append(time)
+    pauses = [b - a for t in times.values() for a, b in zip(t, t[1:]) if b > a]
+    row = best_session_gap(spark, folder, hot_min_rows).first()
+    check_split(row, pauses)
+    log = spark.read.parquet(f"{folder}/query_log.parquet")
+    assert sessionize(log, gap_ms=row.gap_ms).count() == len(times) + row.pauses - row.short_pauses
