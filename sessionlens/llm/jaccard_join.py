@@ -36,6 +36,7 @@ FIRST_SPLITS = 2  # tokens that two sets must share to meet in a bucket
 RECALL = 0.998
 BRUTE_FORCE = 500
 BLOCK = 1500
+BLOCK_BYTES = 32_000_000  # of text
 LEVELS = 6  # of further splits of a crowded bucket
 MAX_BROADCAST_NODES = 300_000
 CANDIDATE, NEARLY_EQUAL = 0.6, 0.95  # shares of equal sampled tokens
@@ -295,17 +296,19 @@ def near_duplicate_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     copies of each other.
     """
     named = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
-    signed = named.select("doc_id", F.when(F.col("doc_id").isNotNull(), _signature("text")).alias("s"))
-    members = saved(signed.select("doc_id", "s.*"), "join-members")
+    size = F.octet_length("text").cast("long").alias("size")
+    signed = named.select("doc_id", size, F.when(F.col("doc_id").isNotNull(), _signature("text")).alias("s"))
+    members = saved(signed.select("doc_id", "size", "s.*"), "join-members")
     nodes = saved(
         members.where("node is not null").groupBy("node").agg(
-            F.count("*").alias("copies"), F.min("doc_id").alias("owner"),
+            F.count("*").alias("copies"), F.min("doc_id").alias("owner"), F.max("size").alias("size"),
             F.first("tokens").alias("tokens"), F.first("paths").alias("paths")),
         "join-nodes",
     )
     found = connected_components(candidate_edges(nodes))
-    sizes = found.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    groups = found.join(nodes.select("node", "copies", "owner"), "node").join(sizes, "component")
+    found = found.join(nodes.select("node", "copies", "owner", "size"), "node")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_BYTES)).cast("int")
+    groups = found.drop("size").join(found.groupBy("component").agg(blocks.alias("blocks")), "component")
     groups = saved(groups, "join-groups")
     # Only candidates' texts are read again: few enough go to every executor, else the texts are shuffled.
     few = groups.count() <= MAX_BROADCAST_NODES

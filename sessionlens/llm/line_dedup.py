@@ -2,8 +2,8 @@
 
 A line that stands on many different pages of one site is navigation, a licence
 or a banner there, however rare it is elsewhere. Lines are counted by hash, and
-near copies of a page count once, so a page that was copied many times does not
-turn its own content into boilerplate.
+near copies of a page count once, both for a line and for its site. So a page that
+was copied many times neither turns its own content into boilerplate nor hides the menu.
 """
 
 from __future__ import annotations
@@ -51,10 +51,13 @@ def boilerplate_lines(
     texts = saved(texts.withColumn("row", F.monotonically_increasing_id()), "site-frequent-texts")
     classes = near_duplicate_classes(texts, doc_id="row").withColumnRenamed("doc_id", "row")
     classes = texts.select("row", "page").join(classes, "row").groupBy("page").agg(F.min("class_id").alias("class_id"))
+    found = saved(found.join(classes, "page"), "site-frequent-classes")
+    sites = found.select("host", "page", "class_id").distinct().groupBy("host")
+    copies = sites.agg((F.count("*") - F.count_distinct("class_id")).alias("copies")).where("copies > 0")
+    counts = found.groupBy("host", "line", "pages").agg(F.count_distinct("class_id").alias("n"))
+    counts = counts.alias("c").join(copies.alias("k"), F.col("c.host").eqNullSafe(F.col("k.host")), "left")
     return (
-        found.join(classes, "page")
-        .groupBy("host", "line", "pages")
-        .agg(F.count_distinct("class_id").alias("n"))
+        counts.select("c.host", "line", "n", (F.col("pages") - F.coalesce("copies", F.lit(0))).alias("pages"))
         .where(enough)
         .groupBy("host")
         .agg(F.collect_set("line").alias("lines"))

@@ -31,6 +31,11 @@ URL_RULES = (
 )
 
 
+def tokenizer_file() -> str:
+    """The tokenizer of the training runs, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's url judged by ``URL_RULES``."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
@@ -63,11 +68,10 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and in tokens of the tokenizer file in ``TOKENIZER_DIR``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return docs.select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
-        token_count(spark, F.col("text"), tokenizer).alias("n_tokens"),
+        token_count(spark, F.col("text"), tokenizer_file()).alias("n_tokens"),
     ).withColumn("over_limit", F.col("n_tokens") > 1024)
 
 
@@ -81,17 +85,20 @@ def _words() -> Column:
     return F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")
 
 
-def _pack(items: DataFrame, capacity: int) -> DataFrame:
-    return pack_documents(items, doc_id="doc_id", size="words", source="source", cluster="cluster", capacity=capacity)
+def _pack(items: DataFrame, capacity: int, size: str = "words") -> DataFrame:
+    return pack_documents(items, doc_id="doc_id", size=size, source="source", cluster="cluster", capacity=capacity)
 
 
-def pack_by_words(docs: DataFrame, capacity: int = 1024) -> DataFrame:
-    """Documents without near duplicates packed into sequences of at most ``capacity`` words.
+def pack_by_tokens(docs: DataFrame, tokenizer: str, capacity: int = 1024) -> DataFrame:
+    """Documents without near duplicates packed into sequences of at most ``capacity`` tokens.
 
-    Texts that are equal up to case, punctuation and spacing form a duplicate cluster.
+    Tokens are those of the file ``tokenizer``; null and empty texts have none. Texts that are equal
+    up to case, punctuation and spacing form a duplicate cluster.
     """
     plain = F.lower(F.regexp_replace("text", r"[^\p{L}\p{N}]+", " "))
-    return _pack(docs.select("doc_id", "source", _words(), F.xxhash64(plain).alias("cluster")), capacity)
+    tokens = token_count(docs.sparkSession, F.coalesce("text", F.lit("")), tokenizer)
+    items = docs.select("doc_id", "source", tokens.alias("tokens"), F.xxhash64(plain).alias("cluster"))
+    return _pack(items, capacity, size="tokens")
 
 
 def pack_apart(docs: DataFrame, capacity: int = 1024) -> DataFrame:

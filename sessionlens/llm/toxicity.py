@@ -65,6 +65,17 @@ def _automaton(lexicon: tuple[tuple[str, float], ...], exceptions: tuple[str, ..
     return automaton
 
 
+def outside(found: dict[int, float], spans: list[tuple[int, int]]) -> Iterator[tuple[int, float]]:
+    """The items of ``found`` whose place no span holds (its end not included), in one pass over both in order."""
+    spans = sorted(spans, reverse=True)
+    covered = -1
+    for place in sorted(found):
+        while spans and spans[-1][0] <= place:
+            covered = max(covered, spans.pop()[1])
+        if place >= covered:
+            yield place, found[place]
+
+
 def toxic_weight(text: str | None, model: ToxicityModel) -> tuple[float, float]:
     """The summed weight of a text's matches, as log(1 + sum) and per hundred words; both 0 for an empty text.
 
@@ -82,9 +93,7 @@ def toxic_weight(text: str | None, model: ToxicityModel) -> tuple[float, float]:
             excepted.append((start, end))
         else:
             found[start] = max(weight, found.get(start, 0.0))
-    if excepted:
-        found = {s: w for s, w in found.items() if not any(a <= s < b for a, b in excepted)}
-    total = sum(found.values())
+    total = sum(weight for _, weight in outside(found, excepted))
     return math.log1p(total), 100 * total / (len(words) + 20)
 
 
