@@ -13,7 +13,7 @@ from sessionlens.llm.decontamination import drop_contaminated
 from sessionlens.llm.jaccard_join import keep_one_of_each_class
 from sessionlens.llm.line_dedup import drop_boilerplate_lines
 from sessionlens.llm.quality_rules import keep_good_texts
-from sessionlens.llm.queries import pack_by_words
+from sessionlens.llm.queries import pack_by_tokens, tokenizer_file
 from sessionlens.llm.tables import saved
 from sessionlens.sources.tables import read_table
 
@@ -40,8 +40,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document, whole, in training sequences."""
-    return pack_by_words(docs)
+    """Place every document, whole, in training sequences of 1,024 tokens."""
+    return pack_by_tokens(docs, tokenizer_file())
 
 
 STAGES = [
