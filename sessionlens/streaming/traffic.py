@@ -62,11 +62,12 @@ def start_traffic(
     checkpoint_dir: str,
     *,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Follow ``source_dir``, with files of any size, and bring the table up to date after every micro-batch."""
     table = VersionedParts(spark, table_dir)
-    lines = read_line_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    writer = lines.writeStream.foreachBatch(lambda batch, number: add_to_traffic(table, batch, number))
+    lines = read_line_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger)
+    writer = lines.select("line").writeStream.foreachBatch(lambda batch, number: add_to_traffic(table, batch, number))
     return apply_trigger(writer.option("checkpointLocation", checkpoint_dir), available_now, processing_time).start()
