@@ -85,6 +85,7 @@ def start_live_sessions(
     *,
     gap_ms: int = DEFAULT_GAP_MS,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -96,8 +97,8 @@ def start_live_sessions(
     """
     require_positive("gap_ms", gap_ms)
     table = VersionedParts(spark, table_dir)
-    lines = read_line_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    writer = lines.writeStream.foreachBatch(lambda batch, number: add_to_live_sessions(table, batch, number, gap_ms))
+    lines = read_line_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger)
+    writer = lines.select("line").writeStream.foreachBatch(lambda batch, number: add_to_live_sessions(table, batch, number, gap_ms))
     return apply_trigger(writer.option("checkpointLocation", checkpoint_dir), available_now, processing_time).start()
 
 
