@@ -23,7 +23,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -68,8 +68,23 @@ def _publish_closed(spark: SparkSession, written: str, sessions_dir: str, batch_
         move_folder(spark, written, target)
 
 
+def _earlier_files(events: DataFrame, before: int | None) -> DataFrame:
+    """Per file (``uri``) the latest time ``before`` it: of files earlier by name and of earlier batches."""
+    latest = events.groupBy("uri").agg(F.max("end_ms").alias("latest"))
+    # One short row per file of the batch. A URI is encoded, so it sorts differently from the name.
+    by_name = Window.orderBy(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))).rowsBetween(Window.unboundedPreceding, -1)
+    return latest.select("uri", F.greatest(F.max("latest").over(by_name), F.lit(before).cast("long")).alias("before"))
+
+
 def _add_batch(
-    state: VersionedParts, lines: DataFrame, batch_id: int, sessions_dir: str, gap_ms: int, delay_ms: int, output_partitions: int | None
+    state: VersionedParts,
+    lines: DataFrame,
+    batch_id: int,
+    sessions_dir: str,
+    gap_ms: int,
+    delay_ms: int,
+    output_partitions: int | None,
+    late_by_file: bool = False,
 ) -> None:
     """Bring the open sessions up to date with a batch of lines and write those that are closed now.
 
@@ -77,15 +92,34 @@ def _add_batch(
     """
     before = state.parts(before=batch_id)
     stored = state.read([before["open"]] if "open" in before else [], _OPEN)
-    events = parse_log(lines, on_error="drop").select(
-        "sid", F.col("time").alias("start_ms"), F.col("time").alias("end_ms"), F.lit(1).cast("long").alias("event_count")
-    )
-    ends = stored.select(F.lit(True).alias("old"), "end_ms").unionByName(events.select(F.lit(False).alias("old"), "end_ms"))
-    earlier, latest = ends.agg(F.max(F.when(F.col("old"), F.col("end_ms"))), F.max("end_ms")).first()
-    if latest is None:
-        return
-    if earlier is not None and earlier - delay_ms - gap_ms >= LONG_MIN:
-        events = events.where(F.col("start_ms") > earlier - delay_ms - gap_ms)
+    good = parse_log(lines if late_by_file else lines.select("line", F.lit("").alias("uri")), on_error="drop")
+    events = good.select("uri", "sid", F.col("time").alias("start_ms"), F.col("time").alias("end_ms"), F.lit(1).cast("long").alias("event_count"))
+    earlier = stored.agg(F.max("end_ms")).first()[0]
+    events = events.persist()
+    try:
+        files = _earlier_files(events, earlier)
+        latest = max((t for t in (earlier, events.agg(F.max("end_ms")).first()[0]) if t is not None), default=None)
+        if latest is None:
+            return
+        on_time = F.coalesce(F.col("start_ms") > F.try_subtract("before", F.lit(delay_ms + gap_ms).cast("long")), F.lit(True))
+        kept = events.join(F.broadcast(files), "uri").where(on_time).drop("uri", "before")
+        _write_batch(state, stored, kept, latest, batch_id, sessions_dir, gap_ms, delay_ms, output_partitions)
+    finally:
+        events.unpersist()
+
+
+def _write_batch(
+    state: VersionedParts,
+    stored: DataFrame,
+    events: DataFrame,
+    latest: int,
+    batch_id: int,
+    sessions_dir: str,
+    gap_ms: int,
+    delay_ms: int,
+    output_partitions: int | None,
+) -> None:
+    """Merge a batch's events into the open sessions; write those closed by the ``latest`` time and keep the others."""
     # Lines to come are later than the next watermark less the gap. They cannot reach a session that ended a gap before.
     bound = latest - delay_ms - 2 * gap_ms
     closed = F.col("end_ms") <= bound if bound >= LONG_MIN else F.lit(False)
@@ -108,6 +142,8 @@ def start_stream_sessionize(
     gap_ms: int = DEFAULT_GAP_MS,
     delay_ms: int = DEFAULT_DELAY_MS,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+    late_by_file: bool = False,
     output_partitions: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
@@ -118,8 +154,9 @@ def start_stream_sessionize(
     duration_ms``, written once per closed session (``read_ingested`` reads the table).
     Which lines are late depends on how files are grouped into batches:
     ``max_files_per_trigger=1`` makes every file its own batch, the default takes all
-    that has arrived. ``output_partitions`` sets how many files each micro-batch adds
-    at most, which keeps small batches from leaving many small files. ``sessions_dir`` and
+    that has arrived. With ``late_by_file`` it does not: each file counts as a batch of its own, by
+    name inside a micro-batch, so that one micro-batch can take many small files.
+    ``output_partitions`` sets how many files each micro-batch adds at most, which keeps small batches from leaving many small files. ``sessions_dir`` and
     ``checkpoint_dir`` must be in the same store.
     """
     require_positive("gap_ms", gap_ms)
@@ -129,9 +166,9 @@ def start_stream_sessionize(
     if _FINISHED in state.parts():
         raise ValueError(f"the sessions of {checkpoint_dir} are finished; later files need a new table")
     make_folder(spark, sessions_dir)
-    lines = read_line_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    lines = read_line_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger)
     writer = lines.writeStream.foreachBatch(
-        lambda batch, number: _add_batch(state, batch, number, sessions_dir, gap_ms, delay_ms, output_partitions)
+        lambda batch, number: _add_batch(state, batch, number, sessions_dir, gap_ms, delay_ms, output_partitions, late_by_file)
     )
     return apply_trigger(writer.option("checkpointLocation", checkpoint_dir), available_now, processing_time).start()
 
@@ -259,6 +296,8 @@ def run_session_stats_stream(
     width_ms: int = DEFAULT_WIDTH_MS,
     delay_ms: int = DEFAULT_DELAY_MS,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+    late_by_file: bool = False,
     state_partitions: int | None = None,
     output_partitions: int | None = None,
     available_now: bool = False,
@@ -284,6 +323,8 @@ def run_session_stats_stream(
         gap_ms=gap_ms,
         delay_ms=delay_ms,
         max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger,
+        late_by_file=late_by_file,
         output_partitions=output_partitions,
         available_now=available_now,
         processing_time=processing_time,

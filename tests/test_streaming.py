@@ -14,6 +14,7 @@ import pytest
 
 from helpers import rows_of
 from sessionlens.sources.versions import VersionedParts
+from sessionlens.streaming.live import start_live_sessions
 from sessionlens.streaming.logs import read_ingested, start_log_ingest
 from sessionlens.streaming.sessions import (
     _add_batch,
@@ -23,6 +24,7 @@ from sessionlens.streaming.sessions import (
     start_stream_bucket_stats,
     start_stream_sessionize,
 )
+from sessionlens.streaming.traffic import start_traffic
 
 BATCHES = [
     [("a", 1000000)],
@@ -140,3 +142,38 @@ def test_a_batch_that_is_run_again_writes_its_sessions_once(spark, tmp_path):
             _add_batch(state, lines, number, out, 60_000, 10_000, None)
     got = spark.read.parquet(out).select("sid", "start_ms", "event_count", "duration_ms")
     assert rows_of(got.collect()) == rows_of([("a", 0, 2, 50_000), ("b", 5, 1, 0), ("a", 840_000, 1, 0), ("z", 900_000, 1, 0)])
+
+
+def test_many_small_files_in_one_batch_are_late_file_by_file(spark, tmp_path):
+    files = [[("a", 1_000_000)], [("b", 5_000_000)], [("a", 1_000_001), ("c", 4_980_000)], [("b", 4_930_000), ("b", 4_930_001)], [("z", 9_000_000)]]
+    for i, rows in enumerate(files):
+        arrive(str(tmp_path / "logs"), i, rows)
+    found = []
+    for name, limits in {"single": {"max_files_per_trigger": 1}, "together": {"max_bytes_per_trigger": 1 << 20, "late_by_file": True}}.items():
+        out, state = str(tmp_path / name), str(tmp_path / f"{name}-state")
+        drain(start_stream_sessionize(spark, str(tmp_path / "logs"), out, state, available_now=True, **limits))
+        assert len(VersionedParts(spark, f"{state}/open-sessions").versions()) == (5 if name == "single" else 1)
+        finish_stream_sessions(spark, out, state)
+        found.append(rows_of(spark.read.parquet(out).select("sid", "start_ms", "end_ms", "event_count").collect()))
+    assert found[0] == found[1]
+    assert found[1] == rows_of([("a", 1_000_000, 1_000_000, 1), ("b", 4_930_001, 4_930_001, 1), ("b", 5_000_000, 5_000_000, 1), ("c", 4_980_000, 4_980_000, 1), ("z", 9_000_000, 9_000_000, 1)])
+
+
+@pytest.mark.parametrize("start", [start_live_sessions, start_traffic])
+def test_a_batch_can_be_limited_by_bytes(spark, tmp_path, start):
+    for i in range(6):
+        arrive(str(tmp_path / "logs"), i, [("a", i)])
+    args = (spark, str(tmp_path / "logs"), str(tmp_path / "table"), str(tmp_path / "state"))
+    drain(start(*args, available_now=True, max_bytes_per_trigger=1 << 20))
+    assert list(VersionedParts(spark, str(tmp_path / "table")).versions()) == [0]
+    with pytest.raises(ValueError, match="not both"):
+        start(*args, max_bytes_per_trigger=1, max_files_per_trigger=1)
+
+
+def test_ingest_takes_many_small_files_in_one_batch(spark, tmp_path):
+    for i in range(6):
+        arrive(str(tmp_path / "logs"), i, [("a", i), ("b", i)])
+    table = str(tmp_path / "table")
+    drain(start_log_ingest(spark, str(tmp_path / "logs"), table, str(tmp_path / "bad"), str(tmp_path / "state"), available_now=True, max_bytes_per_trigger=1 << 20))
+    assert [f for f in os.listdir(table) if f.startswith("batch_id=")] == ["batch_id=0"]
+    assert read_ingested(spark, table).count() == 12
