@@ -72,7 +72,7 @@ def _run(
     for path in (output_path, quarantine_path):
         if folder_exists(spark, path):
             raise FileExistsError(f"output folder already exists: {path}")
-    lines = read_log_files(spark, input_path)
+    lines = read_log_files(spark, input_path, keep=True)
     good = parse_log(lines, on_error="drop")
     sessions = sessionize(good, key="sid", time="time", gap_ms=gap_ms, hot=line_hot_keys(lines))
     report = build(sessions).orderBy("bucket_ms")

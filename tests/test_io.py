@@ -144,3 +144,11 @@ def test_job_command_line(spark, scratch):
     out = os.path.join(scratch, "out")
     main([src, out, "--int-median", "--width-s", "30"])
     assert rows_of(read_report(spark, out, INT_MEDIAN_REPORT_SCHEMA).collect()) == [(0, 3, 5 / 3, 2, 2 / 9, 1.0, 2.0)]
+
+
+def test_kept_lines_need_their_files_once(spark, tmp_path):
+    for name, text in {"a.tsv": "a\t1\tx\nb\t2\ty\n", "b.tsv": "c\t3\tz"}.items():
+        (tmp_path / name).write_text(text)
+    lines = read_log_files(spark, str(tmp_path), keep=True)
+    (tmp_path / "a.tsv").write_text("changed\n")
+    assert rows_of(lines.collect()) == [("a.tsv", 1, "a\t1\tx"), ("a.tsv", 2, "b\t2\ty"), ("b.tsv", 1, "c\t3\tz")]
