@@ -75,7 +75,7 @@ def load_logs(spark: SparkSession, source_dir: str, announcements: DataFrame, ta
     table = LogTable(spark, table_dir)
     stored = table.store.parts()
     version = max(table.store.versions(), default=-1) + 1
-    lines = read_log_files(spark, source_dir)
+    lines = read_log_files(spark, source_dir, keep=True)
     problems = check_group_counts(
         announcements.select("file", "stated_lines"), lines.select("file"), key="file", stated="stated_lines", actual="actual_lines"
     )
