@@ -128,18 +128,18 @@ def rows_missing_one_value(rows: DataFrame) -> DataFrame:
     The columns of ``rows``, then ``missing`` (the name of the null column), ``copies`` (equal
     rows), ``originals`` (distinct complete rows that fit) and ``restored``, the lost value as text
     if exactly one fits. A null matches anything, which no equality join can say, so each column
-    gets its own join on all the others. Rows are made distinct first, once for all joins.
+    gets its own join on all the others. Complete rows are most of the input: they are shuffled for
+    the joins only, and equal ones count once where they meet a damaged row.
     """
     columns = rows.columns
-    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     nulls = reduce(lambda a, b: a + b, (F.col(c).isNull().cast("int") for c in columns))
-    complete = distinct.where(nulls == 0)
+    complete = rows.where(nulls == 0)
     found = []
     for lost in columns:
         rest = [c for c in columns if c != lost]
-        damaged = distinct.where((nulls == 1) & F.col(lost).isNull()).drop(lost)
-        fits = damaged.join(complete.drop("copies"), rest).groupBy(*rest, "copies")
-        counted = fits.agg(F.count(F.lit(1)).alias("originals"), F.min(lost).cast("string").alias("only"))
+        damaged = rows.where((nulls == 1) & F.col(lost).isNull()).groupBy(*rest).agg(F.count(F.lit(1)).alias("copies"))
+        fits = damaged.join(complete, rest).groupBy(*rest, "copies")
+        counted = fits.agg(F.count_distinct(lost).alias("originals"), F.min(lost).cast("string").alias("only"))
         found.append(
             counted.select(
                 *(F.lit(None).cast(rows.schema[c].dataType).alias(c) if c == lost else F.col(c) for c in columns),

@@ -122,3 +122,15 @@ def test_rows_missing_one_value(spark):
         ("a", None, "x", "time", 1, 2, None),
         ("a", 1, None, "words", 1, 1, "x"),
     ])
+
+
+def test_complete_rows_are_shuffled_for_the_joins_only(spark):
+    rows = spark.createDataFrame([("a", 1, "x")] * 3 + [("a", 2, "x"), ("a", None, "x"), (None, 1, "x")], "sid string, time long, words string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = searches.rows_missing_one_value(rows)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(found.collect()) == rows_of([("a", None, "x", "time", 1, 2, None), (None, 1, "x", "sid", 1, 1, "a")])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 6  # one for each side of the three joins
