@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # \A and \z anchor the whole value, so a trailing line terminator never passes.
 VALID_TIME_PATTERN = r"\A-?[0-9]+\z"
 
+# A good line whose time has so few digits that it surely fits 64 bits.
+USUAL_LINE_PATTERN = r"\A[^\t]*\t-?[0-9]{1,18}\t[^\t]*\z"
+
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_TIME = "bad_time"
 
@@ -65,3 +68,12 @@ def bad_reason(line: Column, *, fields: Column | None = None) -> Column:
         F.when(n_fields(line, fields=fields) != 3, F.lit(REASON_FIELD_COUNT))
         .when(~time_is_valid(field(line, 2, fields=fields)), F.lit(REASON_BAD_TIME))
     )
+
+
+def is_good(line: Column, *, fields: Column | None = None) -> Column:
+    """True for a good line, false for others; the same as ``bad_reason`` being null, but quicker.
+
+    Nearly all lines match one pattern. Only the others are split to judge them.
+    """
+    usual = F.coalesce(line.rlike(USUAL_LINE_PATTERN), F.lit(False))
+    return usual | bad_reason(line, fields=fields).isNull()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
+from sessionlens.functions.lines import bad_reason, is_good
 from sessionlens.plans.archives import archive_logs, read_archive
 from sessionlens.plans.jobs import run_int_median_job, run_session_stats_job
 from sessionlens.sources.logs import read_log_files, read_tsv_lines, tsv_lines, write_tsv
@@ -152,3 +153,13 @@ def test_kept_lines_need_their_files_once(spark, tmp_path):
     lines = read_log_files(spark, str(tmp_path), keep=True)
     (tmp_path / "a.tsv").write_text("changed\n")
     assert rows_of(lines.collect()) == [("a.tsv", 1, "a\t1\tx"), ("a.tsv", 2, "b\t2\ty"), ("b.tsv", 1, "c\t3\tz")]
+
+
+# The lines are made up, the bad ones on purpose.
+def test_the_quick_judgement_of_a_line_agrees_with_its_reason(spark):
+    times = ["1", "-1", "", "-", "+1", " 1", "1 ", "1\n", "1.0", "--1", "٣", "9" * 18, "9" * 19, "9223372036854775807", "9223372036854775808", "-9223372036854775808", "-9223372036854775809", "0" * 30 + "7"]
+    texts = [None, "", "\t", "\t\t", "a\t1", "a\t1\tq\t", "a\n\t1\tq\n", "\t1\t", "a\t1\tq\r"] + [f"a\t{t}\tq" for t in times]
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    judged = lines.select("line", is_good(F.col("line")).alias("good"), bad_reason(F.col("line")).isNull().alias("no_reason")).collect()
+    assert [r.line for r in judged if r.good is not r.no_reason] == []
+    assert sum(r.good for r in judged) == 9
