@@ -68,9 +68,8 @@ def _publish_closed(spark: SparkSession, written: str, sessions_dir: str, batch_
         move_folder(spark, written, target)
 
 
-def _earlier_files(events: DataFrame, before: int | None) -> DataFrame:
+def _earlier_files(latest: DataFrame, before: int | None) -> DataFrame:
     """Per file (``uri``) the latest time ``before`` it: of files earlier by name and of earlier batches."""
-    latest = events.groupBy("uri").agg(F.max("end_ms").alias("latest"))
     # One short row per file of the batch. A URI is encoded, so it sorts differently from the name.
     by_name = Window.orderBy(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))).rowsBetween(Window.unboundedPreceding, -1)
     return latest.select("uri", F.greatest(F.max("latest").over(by_name), F.lit(before).cast("long")).alias("before"))
@@ -93,18 +92,19 @@ def _add_batch(
     before = state.parts(before=batch_id)
     stored = state.read([before["open"]] if "open" in before else [], _OPEN)
     good = parse_log(lines if late_by_file else lines.select("line", F.lit("").alias("uri")), on_error="drop")
-    events = good.select("uri", "sid", F.col("time").alias("start_ms"), F.col("time").alias("end_ms"), F.lit(1).cast("long").alias("event_count"))
     earlier = stored.agg(F.max("end_ms")).first()[0]
-    events = events.persist()
+    events = good.select("uri", "sid", "time").persist()
+    files = events.groupBy("uri").agg(F.max("time").alias("latest")).coalesce(1).persist()
     try:
-        files = _earlier_files(events, earlier)
-        latest = max((t for t in (earlier, events.agg(F.max("end_ms")).first()[0]) if t is not None), default=None)
+        latest = max((t for t in (earlier, files.agg(F.max("latest")).first()[0]) if t is not None), default=None)
         if latest is None:
             return
-        on_time = F.coalesce(F.col("start_ms") > F.try_subtract("before", F.lit(delay_ms + gap_ms).cast("long")), F.lit(True))
-        kept = events.join(F.broadcast(files), "uri").where(on_time).drop("uri", "before")
-        _write_batch(state, stored, kept, latest, batch_id, sessions_dir, gap_ms, delay_ms, output_partitions)
+        on_time = F.coalesce(F.col("time") > F.try_subtract("before", F.lit(delay_ms + gap_ms).cast("long")), F.lit(True))
+        kept = events.join(F.broadcast(_earlier_files(files, earlier)), "uri").where(on_time)
+        spans = kept.select("sid", F.col("time").alias("start_ms"), F.col("time").alias("end_ms"), F.lit(1).cast("long").alias("event_count"))
+        _write_batch(state, stored, spans, latest, batch_id, sessions_dir, gap_ms, delay_ms, output_partitions)
     finally:
+        files.unpersist()
         events.unpersist()
 
 
