@@ -46,7 +46,7 @@ class VersionedParts:
     def read(self, folders: list[str], schema: T.StructType | str) -> DataFrame:
         """The rows of the parts in ``folders``, none if there are none."""
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)  # the limit tells the optimizer that it is empty
         return self.spark.read.schema(schema).parquet(*folders)
 
     def new_folder(self) -> str:

@@ -177,3 +177,9 @@ def test_ingest_takes_many_small_files_in_one_batch(spark, tmp_path):
     drain(start_log_ingest(spark, str(tmp_path / "logs"), table, str(tmp_path / "bad"), str(tmp_path / "state"), available_now=True, max_bytes_per_trigger=1 << 20))
     assert [f for f in os.listdir(table) if f.startswith("batch_id=")] == ["batch_id=0"]
     assert read_ingested(spark, table).count() == 12
+
+
+def test_a_table_without_a_version_costs_no_tasks(spark, tmp_path):
+    nothing = VersionedParts(spark, str(tmp_path)).read([], "sid string, end_ms long")
+    assert nothing._jdf.queryExecution().optimizedPlan().toString().startswith("LocalRelation <empty>")
+    assert nothing.columns == ["sid", "end_ms"] and nothing.count() == 0
