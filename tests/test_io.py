@@ -11,7 +11,7 @@ from helpers import rows_of
 from sessionlens.functions.lines import bad_reason, is_good
 from sessionlens.plans.archives import archive_logs, read_archive
 from sessionlens.plans.jobs import run_int_median_job, run_session_stats_job
-from sessionlens.sources.logs import read_log_files, read_tsv_lines, tsv_lines, write_tsv
+from sessionlens.sources.logs import bad_lines, parse_log, read_log_files, read_tsv_lines, tsv_lines, write_tsv
 
 
 def write_files(root: str, files: dict[str, list[str]]) -> None:
@@ -155,7 +155,17 @@ def test_kept_lines_need_their_files_once(spark, tmp_path):
     assert rows_of(lines.collect()) == [("a.tsv", 1, "a\t1\tx"), ("a.tsv", 2, "b\t2\ty"), ("b.tsv", 1, "c\t3\tz")]
 
 
-# The lines are made up, the bad ones on purpose.
+# The lines of both tests are made up, the bad ones on purpose.
+def test_lines_are_numbered_only_where_the_numbers_are_used(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("s\t1\tq\nbad\n")
+    (tmp_path / "b.tsv").write_text("bad\nt\t2\tq\n")
+    lines = read_log_files(spark, str(tmp_path))
+    good = parse_log(lines, on_error="drop").select("sid", "time")
+    assert "Join" not in good._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(good.collect()) == [("s", 1), ("t", 2)]
+    assert rows_of(bad_lines(lines).select("file", "line_no").collect()) == [("a.tsv", 2), ("b.tsv", 1)]
+
+
 def test_the_quick_judgement_of_a_line_agrees_with_its_reason(spark):
     times = ["1", "-1", "", "-", "+1", " 1", "1 ", "1\n", "1.0", "--1", "٣", "9" * 18, "9" * 19, "9223372036854775807", "9223372036854775808", "-9223372036854775808", "-9223372036854775809", "0" * 30 + "7"]
     texts = [None, "", "\t", "\t\t", "a\t1", "a\t1\tq\t", "a\n\t1\tq\n", "\t1\t", "a\t1\tq\r"] + [f"a\t{t}\tq" for t in times]
